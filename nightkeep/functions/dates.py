@@ -23,6 +23,12 @@ def week_of(timestamp: str | Column) -> Column:
     return F.trunc(day_of(timestamp), "week")
 
 
+def loose_date(text: str) -> Column:
+    """The day in ``20240131``, ``2024-01-31`` or ``2024-01-31T23:59:59``; null if there is none."""
+    dashed = F.regexp_replace(text, r"(?s)\A(\d{4})[-./]?(\d\d)[-./]?(\d\d).*|.+", "$1-$2-$3")
+    return dashed.try_cast("date")
+
+
 class Period(NamedTuple):
     """The time from ``start`` up to but excluding ``end``."""
 

@@ -76,16 +76,23 @@ def _quote_every_second(piece: Column, index: Column) -> Column:
 
 
 def _respelled_values(text_fields: Sequence[str], number_fields: Sequence[str]) -> str:
-    """A pattern whose two groups are a field's name with its colon, and its value."""
+    """A pattern whose two groups are the colon after one of these fields' names, and the value.
+
+    It starts at the colon and looks back for the name last, which makes scanning cheap.
+    """
     flat = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
     nested = rf"[\[{{](?:{flat})*+[\]}}]"
     for _ in range(_VERBATIM_DEPTH - 1):
         nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
-    colon = r'"\s*+:\s*+'
-    unquoted = rf"(?=\w++{colon}[-\d\[{{])"
-    as_text = rf"(?:{'|'.join(text_fields)}){colon}(?=[\[{{]|-0|-?\d++[.eE])"
-    as_number = rf"(?:{'|'.join(number_fields)}){colon}(?=[-.\d]{{16}}|[-.\d]++[eE])"
-    return rf'("{unquoted}(?:{as_text}|{as_number}))({nested}|[-+.\deE]++)'
+    cases = (
+        rf'(?=\s*+(?:{value}))(?<="(?:{"|".join(names)})"\s{{0,16}}:)'
+        for names, value in (
+            (text_fields, r"[\[{]|-0|-?\d++[.eE]"),
+            (number_fields, r"[-.\d]{16}|[-.\d]++[eE]"),
+        )
+        if names
+    )
+    return rf'(:(?!\s?")(?:{"|".join(cases)})\s*+)({nested}|[-+.\deE]++)'
 
 
 def to_number(text: Column, kind: DataType) -> Column:
@@ -97,4 +104,5 @@ def to_number(text: Column, kind: DataType) -> Column:
     # Rounding an exact decimal such as 1e-999999999 would take minutes or throw.
     negligible = F.abs(text.try_cast("double")) < 1e-40
     number = F.when(negligible, "0").otherwise(text).try_cast(exact).try_cast(kind)
-    return F.when(text.rlike(_DECIMAL_TEXT), number)
+    is_plain = text.rlike(r"\A[0-9]{1,9}\z")
+    return F.when(is_plain, text.try_cast(kind)).when(text.rlike(_DECIMAL_TEXT), number)

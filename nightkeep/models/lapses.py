@@ -24,6 +24,7 @@ def situations(activity: DataFrame, forecast_day: date) -> DataFrame:
     """One row per user and posting day before ``forecast_day``, and whether a lapse followed."""
     posts = activity.where(F.col("uid").isNotNull() & (F.col("reg_dt") < wall_clock(forecast_day)))
     in_order = Window.partitionBy("uid").orderBy("day_no")
+    since_first_post = F.col("day_no") - F.min("day_no").over(in_order)
 
     def posting_days(n_before: int) -> Column:
         return F.count("*").over(in_order.rangeBetween(-n_before, -1))
@@ -34,7 +35,7 @@ def situations(activity: DataFrame, forecast_day: date) -> DataFrame:
         .withColumn("day_no", F.unix_date("day"))
         .withColumns(
             {
-                "days_known": F.least(F.col("day_no") - F.min("day_no").over(in_order), F.lit(MONTH)),
+                "days_known": F.least(since_first_post, F.lit(MONTH)),
                 "days_in_month": posting_days(MONTH),
                 "days_in_week": posting_days(WEEK),
                 "posted_day_before": posting_days(1),

@@ -64,7 +64,8 @@ def recommend(likes: DataFrame, readers: DataFrame, ranks: DataFrame, top: int)
         readers.withColumn("last", F.col("n_likes") + top)
         .selectExpr("uid", "taste", "last", f"explode(sequence(1L, last, {page}L)) AS first")
         .repartition("uid", "first")
-        .selectExpr("uid", "taste", f"explode(sequence(first, least(last, first + {page - 1}))) rank")
+        .withColumn("last", F.least("last", F.col("first") + (page - 1)))
+        .selectExpr("uid", "taste", "explode(sequence(first, last)) AS rank")
     )
     offered = lookup(wanted, ranks, ["taste", "rank"], "inner")
     unseen = offered.join(likes, ["uid", "content_id"], "left_anti")

@@ -4,12 +4,12 @@ Codes compare exactly. The nightly steps follow SQL's ``NOT IN``: one null code
 stops the step, and an empty other side selects every row.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightkeep.functions.dates import wall_clock
+from nightkeep.functions.dates import loose_date, wall_clock
 from nightkeep.functions.flags import NO, YES, is_live
 from nightkeep.operators.joins import flag_not_in, lookup, stack
 from nightkeep.operators.ranking import top_per_key
@@ -143,6 +143,50 @@ def relist_candidates(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
     )
 
 
+def lookalike_codes(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
+    """The catalog codes that the feed lacks, yet lists in another case or with other end spaces.
+
+    Each comes with its rows, those on sale, and the least such ``listed_code``.
+    """
+
+    def folded(code: str) -> Column:
+        return F.upper(F.rtrim(code)).alias("folded")
+
+    listed = feed_products.select(F.col("goodsCode").alias("goods_code"), F.lit(1).alias("listed"))
+    vanished = (
+        stack(goods.select("goods_code", "sale_yn"), listed)
+        .groupBy("goods_code")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("sale_yn") == YES).alias("n_on_sale"),
+            F.count("listed").alias("n_listings"),
+        )
+        .where("n_listings = 0")
+        .select("*", folded("goods_code"))
+    )
+    spellings = listed.groupBy(folded("goods_code")).agg(F.min("goods_code").alias("listed_code"))
+    return lookup(vanished, spellings, "folded", "inner").select(
+        "goods_code", "listed_code", "n_rows", "n_on_sale"
+    )
+
+
+def expiring_goods(
+    goods: DataFrame, feed_products: DataFrame, as_of: date, within_days: int
+) -> DataFrame:
+    """The goods on sale whose last listing ends within so many days of ``as_of``, or has ended."""
+    ends = feed_products.groupBy(F.col("goodsCode").alias("goods_code")).agg(
+        F.max(loose_date("endDate")).alias("end_day")
+    )
+    soon = ends.withColumn("days_left", F.datediff("end_day", F.lit(as_of)))
+    on_sale = goods.where(is_live() & (F.col("sale_yn") == YES))
+    return lookup(
+        on_sale.select("goods_code", "goods_name", "buy_cnt"),
+        soon.where(F.col("days_left") <= within_days),
+        "goods_code",
+        "inner",
+    )
+
+
 def _flag_missing(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
     return flag_not_in(goods, "goods_code", feed_products.select("goodsCode"), "_missing")
 

@@ -76,7 +76,8 @@ def true_counts(parent: DataFrame, children: Children) -> DataFrame:
         _if_parent_allows(counter, _count(slot)).alias(counter.column)
         for slot, counter in enumerate(counters)
     )
-    return stack(_distinct_children(children), live_parents).groupBy(key).agg(*counts)
+    counted = stack(_distinct_children(children), live_parents).groupBy(key).agg(*counts)
+    return counted.where(" OR ".join(f"{counter.column} > 0" for counter in counters))
 
 
 def counts_per_parent(

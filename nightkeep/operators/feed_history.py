@@ -39,6 +39,41 @@ def sound_runs(summary: DataFrame) -> DataFrame:
     return summary.groupBy("run_id").agg(*totals).where(is_sound()).select("run_id")
 
 
+def run_health(summary: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """One row per run: its totals, and the codes it drops from the latest of ``runs`` before it.
+
+    A run can be sound and still drop far too many, when the vendor's list was silently cut short.
+    """
+    earlier = F.array_max(F.filter(_run_ids(runs), lambda run_id: run_id < F.col("run_id")))
+    in_order = Window.partitionBy("goods_code").orderBy("run_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_listed = F.max(F.when(F.col("run_id").isin(*runs), F.col("run_id"))).over(before)
+    is_coded = F.col("goods_code").isNotNull()
+    totals = (
+        summary.withColumns({"compared_with": earlier, "last_listed": last_listed})
+        .groupBy("run_id", "compared_with")
+        .agg(
+            *(F.sum(c).alias(c) for c in ("invalid_responses", "empty_responses", "n_products")),
+            F.zeroifnull(F.sum(F.when(~is_coded, F.col("n_products")))).alias("n_codeless"),
+            F.count_if(is_coded).alias("n_codes"),
+            F.count_if(is_coded & F.expr("last_listed = compared_with")).alias("n_kept"),
+        )
+    )
+    sizes = totals.selectExpr("run_id AS compared_with", "n_codes AS n_before")
+    return totals.join(sizes, "compared_with", "left").select(
+        "run_id",
+        is_sound().alias("is_sound"),
+        "invalid_responses",
+        "empty_responses",
+        "n_products",
+        "n_codeless",
+        "n_codes",
+        "compared_with",
+        F.expr("n_before - n_kept").alias("n_dropped"),
+        F.expr("try_divide(n_before - n_kept, n_before)").alias("dropped_share"),
+    )
+
+
 def price_history(summary: DataFrame, runs: Sequence[str]) -> DataFrame:
     """One row per code and unbroken stretch of ``runs`` that list it at the same prices."""
     in_order = Window.partitionBy("goods_code").orderBy("run_no")

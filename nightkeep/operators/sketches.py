@@ -10,8 +10,8 @@ from nightkeep.functions.flags import is_live
 from nightkeep.operators.engagement import live_posts
 from nightkeep.operators.joins import lookup, stack
 
-# 2^14 HyperLogLog buckets give a standard error of 0.8%; small sets stay small and near exact.
-HLL_LOG_BUCKETS = 14
+# 2^13 HyperLogLog buckets give a standard error near 1%; small sets stay small and near exact.
+HLL_LOG_BUCKETS = 13
 # A quantile's rank is off by at most 1 / 4000 of the values.
 QUANTILE_ACCURACY = 4000
 # A key's estimated rows are off by less than 0.1% of all rows.
@@ -93,16 +93,15 @@ def hot_keys(name: str, table: DataFrame, column: str, share: float) -> DataFram
             F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
             F.count("*").alias("n_rows"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS n_rows")
+        .groupBy(F.lit(f"{name}.{column}").alias("child_column"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("n_rows").alias("n_rows"),
+        )
     )
-    frequent = f"if(n_rows > 0, approx_top_k_estimate(sketch, {round(2 / share)}), NULL)"
+    frequent = f"approx_top_k_estimate(sketch, {round(2 / share)})"
     return (
-        merged.selectExpr("n_rows", f"inline({frequent})")
+        merged.selectExpr("child_column", "n_rows", f"inline({frequent})")
         .where(F.col("count") >= F.col("n_rows") * (0.75 * share))
-        .selectExpr(
-            f"'{name}.{column}' AS child_column",
-            "item AS key_value",
-            "count AS estimated_rows",
-            "n_rows",
-        )
+        .selectExpr("child_column", "item AS key_value", "count AS estimated_rows", "n_rows")
     )

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from nightkeep.functions.dates import Period, day_before, day_of, wall_clock, week_of
 from nightkeep.operators.joins import stack
 from nightkeep.operators.updates import KeyedUpdate, update_from
-
-DAY_FOLDER = "reg_day"
+from nightkeep.schemas import POST_DAY
 
 
 def active_days(activity: DataFrame) -> DataFrame:
@@ -24,9 +23,9 @@ def active_days(activity: DataFrame) -> DataFrame:
 
 def posts_during(activity: DataFrame, period: Period) -> DataFrame:
     """The posts of a period. If they are stored in day folders, only those days are read."""
-    if DAY_FOLDER in activity.columns:
+    if POST_DAY in activity.columns:
         last_day = (period.end - timedelta.resolution).date()
-        activity = activity.where(F.col(DAY_FOLDER).between(period.start.date(), last_day))
+        activity = activity.where(F.col(POST_DAY).between(period.start.date(), last_day))
     return activity.where(period.covers("reg_dt"))
 
 

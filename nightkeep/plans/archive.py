@@ -66,5 +66,5 @@ def _confirmed_archive(warehouse: Warehouse) -> Version | None:
     """The newest archive version whose rows have really left the likes table."""
     for likes in warehouse.history(LIKES):
         if number := likes.notes.get("archive_version"):
-            return next(v for v in warehouse.history(ARCHIVE) if v.number == number)
+            return warehouse.version(ARCHIVE, number)
     return None

@@ -1,6 +1,6 @@
 """Jobs that keep the shop's catalog in line with the vendor, and reports on where it is not."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,6 +163,27 @@ def relist_candidates(
     return catalog.relist_candidates(*_goods_and_staging(spark, data_dir, output_dir))
 
 
+def lookalike_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the codes that look vanished only because of their case or a trailing space.
+
+    A sync delists these goods and inserts them again under the vendor's spelling.
+    """
+    return catalog.lookalike_codes(*_goods_and_staging(spark, data_dir, output_dir))
+
+
+def expiring_goods(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = defaults.AS_OF,
+    within_days: int = 180,
+) -> DataFrame:
+    """List goods on sale that the vendor will soon stop selling. The catalog has no end date."""
+    tables = _goods_and_staging(spark, data_dir, output_dir)
+    return catalog.expiring_goods(*tables, as_of, within_days)
+
+
 def match_recoded_goods(
     spark: SparkSession,
     data_dir: str,

@@ -130,6 +130,25 @@ RELIST_CANDIDATES = """
     FROM goods
     WHERE sale_yn = 'N' AND del_yn = 'N' AND goods_code IN (SELECT goodsCode FROM feed_products)"""
 
+LOOKALIKE_CODES = """
+    SELECT goods_code,
+           (SELECT min(goodsCode) FROM feed_products
+            WHERE upper(rtrim(goodsCode, ' ')) = upper(rtrim(goods_code, ' '))) AS listed_code,
+           n_rows, n_on_sale
+    FROM (
+        SELECT goods_code, count(*) AS n_rows, count(*) FILTER (sale_yn = 'Y') AS n_on_sale
+        FROM goods ANTI JOIN feed_products ON goodsCode = goods_code GROUP BY goods_code)
+    WHERE listed_code IS NOT NULL"""
+
+EXPIRING_GOODS = r"""
+    SELECT goods_code, goods_name, buy_cnt, end_day, (end_day - DATE '2024-01-16')::INT AS days_left
+    FROM goods JOIN (
+        SELECT goodsCode, max(try_strptime(
+            translate(regexp_extract(endDate, '^\d{4}[-./]?\d\d[-./]?\d\d'), '-./', ''), '%Y%m%d'
+        ))::DATE AS end_day
+        FROM feed_products GROUP BY goodsCode) ON goodsCode = goods_code
+    WHERE sale_yn = 'Y' AND del_yn = 'N' AND days_left <= 180"""
+
 
 def _grams(name: str) -> str:
     letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"

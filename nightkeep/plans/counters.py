@@ -47,6 +47,20 @@ def recount_follows(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWING, counters.FOLLOWERS)
 
 
+def recount_following(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set only ``following_num``, the distinct accounts that each user follows."""
+    return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWING)
+
+
+def recount_followers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set only ``follower_num``, the distinct accounts that follow each user."""
+    return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWERS)
+
+
 def recount_activity_incremental(
     spark: SparkSession,
     data_dir: str,

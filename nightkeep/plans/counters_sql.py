@@ -27,6 +27,12 @@ CONTENT_WITH_LIKES_RECOUNTED = f"SELECT * REPLACE ({TRUE_LIKERS} AS like_cnt) FR
 
 USERS_WITH_POSTS_RECOUNTED = f"SELECT * REPLACE ({TRUE_POSTS} AS activity_num) FROM users p"
 
+USERS_WITH_FOLLOWING_RECOUNTED = f"""
+    SELECT * REPLACE ({TRUE_FOLLOWING} AS following_num) FROM users p"""
+
+USERS_WITH_FOLLOWERS_RECOUNTED = f"""
+    SELECT * REPLACE ({TRUE_FOLLOWERS} AS follower_num) FROM users p"""
+
 USERS_WITH_FOLLOWS_RECOUNTED = f"""
     SELECT * REPLACE ({TRUE_FOLLOWING} AS following_num, {TRUE_FOLLOWERS} AS follower_num)
     FROM users p"""

@@ -17,8 +17,8 @@ AUTHOR_ENGAGEMENT = f"""
 
 TOP_POSTS_BY_DAY = f"""
     SELECT post_day,
-           (row_number() OVER (PARTITION BY post_day ORDER BY n_likes DESC, n_replies DESC, id))::INT
-               AS place,
+           (row_number() OVER (
+               PARTITION BY post_day ORDER BY n_likes DESC, n_replies DESC, id))::INT AS place,
            id AS activity_id, n_likes, n_replies
     FROM (
         SELECT *, {TRUE_LIKES} AS n_likes, {TRUE_REPLIES} AS n_replies

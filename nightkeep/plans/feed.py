@@ -39,6 +39,11 @@ def feed_field_quality(
     return feed.field_quality(_responses(Warehouse(spark, data_dir, output_dir)))
 
 
+def feed_run_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Summarise each run, with the share of the previous sound run's codes that it drops."""
+    return feed_history.run_health(*_prices_of_sound_runs(Warehouse(spark, data_dir, output_dir)))
+
+
 def feed_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the products added, removed or repriced from one sound run to the next."""
     return feed_history.changes(*_prices_of_sound_runs(Warehouse(spark, data_dir, output_dir)))
@@ -73,6 +78,14 @@ def scan_feed_files(
     )
 
 
+def import_response_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str
+) -> DataFrame:
+    """Publish the tree of response files under ``folder`` as the table ``feed_responses``."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    return warehouse.open(warehouse.overwrite("feed_responses", read_response_files(spark, folder)))
+
+
 def _responses(warehouse: Warehouse) -> DataFrame:
     return spread(warehouse.read("feed_responses"))
 

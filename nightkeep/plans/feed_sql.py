@@ -116,6 +116,31 @@ PRICE_HISTORY = f"""
            discount_rate, n_runs
     FROM stretches LEFT JOIN sound ON run_no = last_no + 1"""
 
+RUN_HEALTH = f"""
+    WITH runs AS MATERIALIZED ({RUNS}),
+    listed AS MATERIALIZED (SELECT run_id, goodsCode FROM ({LISTINGS})),
+    codes AS (SELECT DISTINCT * FROM listed WHERE goodsCode IS NOT NULL),
+    counted AS (
+        SELECT run_id, is_sound, invalid_responses,
+               (SELECT count(*) FROM ({RESPONSE_STATUS}) s
+                WHERE s.run_id = r.run_id AND status = 'empty') AS empty_responses,
+               n_products,
+               (SELECT count(*) - count(goodsCode) FROM listed WHERE run_id = r.run_id)
+                   AS n_codeless,
+               (SELECT count(*) FROM codes WHERE run_id = r.run_id) AS n_codes,
+               compared_with,
+               (SELECT count(*) FROM codes WHERE run_id = compared_with) AS n_before,
+               (SELECT count(*) FROM codes a JOIN codes b USING (goodsCode)
+                WHERE a.run_id = compared_with AND b.run_id = r.run_id) AS n_kept
+        FROM (
+            SELECT *, (SELECT max(run_id) FROM runs WHERE is_sound AND run_id < own.run_id)
+                AS compared_with
+            FROM runs own) r)
+    SELECT * EXCLUDE (n_before, n_kept),
+           if(compared_with IS NULL, NULL, n_before - n_kept) AS n_dropped,
+           n_dropped / nullif(n_before, 0) AS dropped_share
+    FROM counted"""
+
 RESPONSE_CHECKSUMS = """
     SELECT response_id, run_id, strlen(body) AS n_bytes, sha256(body) AS body_sha256
     FROM feed_responses WHERE body <> ''"""

@@ -76,9 +76,10 @@ def recommend_content(
         ranks = tastes.rank_articles(likes, readers, scratch)
         returning = readers.join(later.select("uid").distinct(), "uid", "left_semi")
         plain_readers = returning.withColumn("taste", F.lit(tastes.MOST_LIKED))
+        recommended = tastes.recommend(likes, readers, ranks, top)
         staged, most_liked_hits = run_together(
             spark,
-            lambda: warehouse.stage("recommendations", tastes.recommend(likes, readers, ranks, top)),
+            lambda: warehouse.stage("recommendations", recommended),
             lambda: tastes.count_hits(tastes.recommend(likes, plain_readers, ranks, top), later),
         )
         hits = tastes.count_hits(warehouse.open(staged), later)

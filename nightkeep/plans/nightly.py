@@ -41,7 +41,7 @@ class NightStopped(Exception):
     """An attempt was asked to stop inside a job, before that job published."""
 
 
-def _recount_job(*wanted: counters.Counter) -> Job:
+def _recount_job(wanted: tuple[counters.Counter, ...]) -> Job:
     return Job(wanted[0].parent, lambda warehouse, _: steps.recount(warehouse, *wanted))
 
 
@@ -52,17 +52,21 @@ def _load_guarded_feed(warehouse: Warehouse, night: Night) -> Version:
     return steps.with_comparison(warehouse, staged_feed.products)
 
 
+RECOUNTS = {
+    "recount_activity_likes": (counters.LIKES,),
+    "recount_activity_replies": (counters.REPLIES,),
+    "recount_content_likes": (counters.ARTICLE_LIKERS,),
+    "recount_user_activity": (counters.POSTS,),
+    "recount_follows": (counters.FOLLOWING, counters.FOLLOWERS),
+}
+# The ten jobs, in the order of the night.
 JOBS = {
     "clear_push_fatigue": Job("push_fatigue", lambda w, _: steps.clear_push_fatigue(w)),
     "reset_streaks": Job("users", steps.reset_streaks),
     "load_feed": Job("feed_products", _load_guarded_feed),
     "delist_missing_goods": Job("goods", lambda w, _: steps.delist_missing_goods(w), True),
     "insert_new_goods": Job("goods", steps.insert_new_goods, True),
-    "recount_activity_likes": _recount_job(counters.LIKES),
-    "recount_activity_replies": _recount_job(counters.REPLIES),
-    "recount_content_likes": _recount_job(counters.ARTICLE_LIKERS),
-    "recount_user_activity": _recount_job(counters.POSTS),
-    "recount_follows": _recount_job(counters.FOLLOWING, counters.FOLLOWERS),
+    **{name: _recount_job(wanted) for name, wanted in RECOUNTS.items()},
 }
 
 # The columns that the counter and streak jobs assign. None reads a column that another assigns,
@@ -218,6 +222,18 @@ def rehearse_restart(
     return resume_nightly(spark, data_dir, output_dir, **night)
 
 
+def restore_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str, version: int
+) -> DataFrame:
+    """Undo later changes by publishing an earlier version again; version 0 is the snapshot.
+
+    No job puts goods back on sale, so this is the way back after a bad feed was propagated.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    restored = warehouse.version(table, version).unchanged().noting(restored_version=version)
+    return steps.publish_and_read(warehouse, restored)
+
+
 def change_report(
     spark: SparkSession,
     data_dir: str,
@@ -268,7 +284,7 @@ def _run_table(warehouse: Warehouse, table: str, night: Night) -> DataFrame:
 
 
 def _stage_catalog(warehouse: Warehouse, night: Night) -> list[Version]:
-    """The next staging table and catalog. The feed is judged before the catalog is touched."""
+    """The next staging table and catalog. The feed is checked before the catalog is touched."""
     staged_feed = steps.load_feed(warehouse, night.run_id)
     if staged_feed.is_refused_by(night):
         return [_skipped(warehouse, "feed_products"), _skipped(warehouse, "goods")]
@@ -311,7 +327,9 @@ def _finished_jobs(
 
 def _dry_run(table: str, tables: Mapping[str, DataFrame], night: Night) -> DataFrame:
     jobs = ASSIGNED_BY[table]
-    update = TrackedUpdate(tables[table], lambda rows: _apply_jobs(table, rows, tables, night), jobs)
+    update = TrackedUpdate(
+        tables[table], lambda rows: _apply_jobs(table, rows, tables, night), jobs
+    )
     return _lines(update.counts(), **{job: f"rows_before, rows_after, {job}" for job in jobs})
 
 

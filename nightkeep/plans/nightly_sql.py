@@ -28,6 +28,15 @@ USERS_AFTER_NIGHT = f"""
 ACTIVITY_AFTER_NIGHT = f"""
     SELECT * REPLACE ({TRUE_LIKES} AS like_cnt, {TRUE_REPLIES} AS reply_cnt) FROM activity p"""
 
+TABLES_AFTER_NIGHT = {
+    "push_fatigue": "FROM push_fatigue LIMIT 0",
+    "users": USERS_AFTER_NIGHT,
+    "feed_products": feed_sql.LATEST_PRODUCTS,
+    "goods": catalog_sql.GOODS_AFTER_SYNC,
+    "activity": ACTIVITY_AFTER_NIGHT,
+    "app_content": counters_sql.CONTENT_WITH_LIKES_RECOUNTED,
+}
+
 # Each table as it stands after the job of that name, with the jobs run in turn.
 _JOBS_IN_TURN = f"""
     verdict AS MATERIALIZED (SELECT {catalog_sql.LATEST_RUN_IS_SOUND} AS is_sound),

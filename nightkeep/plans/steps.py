@@ -84,9 +84,10 @@ def clear_push_fatigue(warehouse: Warehouse) -> Version:
     return emptied.noting(rows_before=n_rows, rows_after=0, rows_changed=0)
 
 
-def reset_streaks(warehouse: Warehouse, night: Night) -> Version:
-    """``users`` with lapsed streaks at 0."""
-    activity = warehouse.read_many("users", "activity")["activity"]
+def reset_streaks(warehouse: Warehouse, night: Night, activity: DataFrame | None = None) -> Version:
+    """``users`` with lapsed streaks at 0, judged by ``activity`` or else the warehouse's posts."""
+    if activity is None:
+        activity = warehouse.read_many("users", "activity")["activity"]
     return stage_update(
         warehouse,
         "users",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightkeep import defaults
 from nightkeep.operators import streaks
 from nightkeep.plans import steps
+from nightkeep.sources.day_folders import read_posts_by_day
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -37,10 +38,16 @@ def reset_streaks(
     output_dir: str | None = None,
     *,
     as_of: date = defaults.AS_OF,
+    posts_dir: str | None = None,
 ) -> DataFrame:
-    """Zero the streak of every user who posted nothing on the calendar day before ``as_of``."""
+    """Zero the streak of every user who posted nothing on the calendar day before ``as_of``.
+
+    Given the day folders of ``stream_activity_ingest`` as ``posts_dir``, it reads only one of them.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    return steps.publish_and_read(warehouse, steps.reset_streaks(warehouse, steps.Night(as_of)))
+    posts = read_posts_by_day(spark, posts_dir) if posts_dir else None
+    staged = steps.reset_streaks(warehouse, steps.Night(as_of), posts)
+    return steps.publish_and_read(warehouse, staged)
 
 
 def reset_streaks_zoned(

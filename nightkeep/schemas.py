@@ -46,6 +46,9 @@ CONTENT_LIKE = _table(content_id=LONG, uid=LONG, del_yn=TEXT, reg_dt=TIME, del_d
 PUSH_FATIGUE = _table(uid=LONG, sent_at=TIME)
 FEED_RESPONSES = _table(response_id=LONG, run_id=TEXT, fetched_at=TIME, body=TEXT)
 
+# The column that names the folders of posts that are stored by day.
+POST_DAY = "reg_day"
+
 # The vendor's product fields, in the column order of the staging table.
 FEED_PRODUCTS = _table(
     rmIdBuyCntFlagCd=TEXT,

@@ -3,9 +3,11 @@
 import logging
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ KEYS_PER_TRANSACTION = 50_000
 
 
 class Database:
-    """A database and the number of ``connections`` that a job may hold to it at once.
+    """A database and the number of ``connections`` that a scan or load may hold to it.
 
-    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``.
+    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``. ``names``
+    gives the database's own name for any table that it calls differently.
     """
 
     def __init__(
@@ -30,15 +33,23 @@ class Database:
         url: str,
         options: Mapping[str, str] | None = None,
         connections: int = 8,
+        names: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._url = url
         self._options = dict(options or {})
+        self._names = dict(names or {})
         self.connections = connections
+        zones = spark._jvm.java.util.TimeZone
+        if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+            log.warning("JDBC passes times through the JVM's zone; run with -Duser.timezone=UTC")
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """The database in ``spark.nightkeep.jdbc.url``, with the options set beside it."""
+        """The database in ``spark.nightkeep.jdbc.url``, if that is set.
+
+        Beside ``url`` stand ``connections``, ``table.<name>`` and any further options.
+        """
         options = {
             name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
             for name in spark.conf.getAll
@@ -46,78 +57,104 @@ class Database:
         }
         if "url" not in options:
             return None
+        renamed = [name for name in options if name.startswith("table.")]
+        names = {name.removeprefix("table."): options.pop(name) for name in renamed}
         url, connections = options.pop("url"), int(options.pop("connections", 8))
-        return cls(spark, url, options, connections)
+        return cls(spark, url, options, connections, names)
 
-    def read(self, table: str, schema: StructType, split_by: str | None) -> DataFrame:
+    def read(self, table: str, schema: StructType, split_by: str) -> DataFrame:
         """Scan a table, with one connection per range of the numeric column ``split_by``.
 
         The outer ranges are open and the first takes the nulls, so each row is read exactly once.
         """
+        table, column = self._own_name(table), self._quote(split_by)
         reader = self._reader(table).option("customSchema", schema.toDDL())
-        if split_by:
-            with self._statements() as (_, quote):
-                column = quote(split_by)
-            bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
-            low, high = self._reader(bounds).load().first()
-            if low is not None:
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.load().select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
-
-    def replace_rows(self, table: str, rows: DataFrame) -> int:
+        low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
+        if low is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return reader.load().select(*(F.col(c).alias(c, metadata={}) for c in schema.names))
+
+    def replace_rows(self, table: str, rows: DataFrame, **options: str) -> int:
         """Replace a table's rows and keep its definition, or create it. Returns the row count.
 
         A task that commits and then loses its executor is run again and inserts its rows twice.
         The load is therefore counted afterwards, and repeated if the count is off.
         """
-        expected = rows.count()
+        table, expected = self._own_name(table), rows.count()
         for _ in range(LOAD_ATTEMPTS):
-            self._write(table, rows, "overwrite")
-            stored = self._reader(f"(SELECT COUNT(*) AS n FROM {table}) total").load().first()[0]
+            self._write(table, rows, "overwrite", **options)
+            stored = self._count(table)
             if stored == expected:
                 return stored
             log.warning("%s holds %d rows after loading %d", table, stored, expected)
         raise RuntimeError(f"{table} could not be loaded exactly in {LOAD_ATTEMPTS} attempts")
 
+    def append_rows(self, table: str, rows: DataFrame) -> int:
+        """Add all of ``rows`` or none, in one statement from a work table. Returns their number."""
+        columns = ", ".join(map(self._quote, rows.columns))
+        with self._work_table(rows) as work:
+            target = self._own_name(table)
+            return self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work}")
+
+    def truncate(self, table: str) -> int:
+        """Empty a table. Returns the number of rows it had."""
+        n_rows = self._count(self._own_name(table))
+        self._execute(f"TRUNCATE TABLE {self._own_name(table)}")
+        return n_rows
+
     def update_by_key(self, table: str, key: str, values: DataFrame) -> int:
         """Set the other columns of ``values`` on the rows with each key. Returns the rows updated.
 
         Executors load the values into a work table, and the database applies them in short
         transactions. No other row or column is written, and applying a value twice is harmless.
+        Keys compare by the database's rules, which may ignore case and trailing spaces.
         """
-        n_batches = math.ceil(values.count() / KEYS_PER_TRANSACTION)
-        if not n_batches:
+        texts = [name for name, kind in values.dtypes if kind == "string"]
+        longest = (F.max(F.octet_length(name)) for name in texts)
+        n_keys, *widths = values.agg(F.count("*"), *longest).first()
+        if not n_keys:
             return 0
-        work = f"nightkeep_{uuid.uuid4().hex[:16]}"
-        with self._statements() as (execute, quote):
-            try:
-                batch_no = F.pmod(F.hash(key), F.lit(n_batches))
-                self._write(work, values.withColumn("batch_no", batch_no), "errorifexists")
-                key_column, batch_column = quote(key), quote("batch_no")
-                execute(f"CREATE INDEX {work}_key ON {work} ({batch_column}, {key_column})")
-                updated = 0
-                for batch in range(n_batches):
-                    of_batch = f"FROM {work} w WHERE w.{batch_column} = {batch}"
-                    assignments = ", ".join(
-                        f"{column} = (SELECT MAX(w.{column}) {of_batch}"
-                        f" AND w.{key_column} = {table}.{key_column})"
-                        for column in map(quote, values.drop(key).columns)
-                    )
-                    updated += execute(
-                        f"UPDATE {table} SET {assignments}"
-                        f" WHERE {key_column} IN (SELECT w.{key_column} {of_batch})"
-                    )
-                return updated
-            finally:
-                with suppress(Py4JJavaError):
-                    execute(f"DROP TABLE {work}")
-
-    def zero_without_key(self, table: str, key: str, columns: list[str]) -> int:
+        n_batches = math.ceil(n_keys / KEYS_PER_TRANSACTION)
+        batched = values.withColumn("batch_no", F.pmod(F.hash(key), F.lit(n_batches)))
+        # Spark's default for text is a large object, which can be neither indexed nor compared.
+        types = ", ".join(f"{name} VARCHAR({width or 1})" for name, width in zip(texts, widths))
+        options = {"createTableColumnTypes": types} if types else {}
+        columns = [self._quote(name) for name in values.columns if name != key]
+        table, key, batch_no = self._own_name(table), self._quote(key), self._quote("batch_no")
+        updated = 0
+        with self._work_table(batched, **options) as work:
+            self._execute(f"CREATE INDEX {work}_key ON {work} ({batch_no}, {key})")
+            for batch in range(n_batches):
+                of_batch = f"FROM {work} w WHERE w.{batch_no} = {batch}"
+                assignments = ", ".join(
+                    f"{column} = (SELECT MAX(w.{column}) {of_batch} AND w.{key} = {table}.{key})"
+                    for column in columns
+                )
+                updated += self._execute(
+                    f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT w.{key} {of_batch})"
+                )
+        return updated
+
+    def zero_without_key(self, table: str, key: str, columns: Sequence[str]) -> int:
         """Set ``columns`` to 0 where the key is null and they are not. Returns the rows updated."""
-        with self._statements() as (execute, quote):
-            zeroed = ", ".join(f"{quote(column)} = 0" for column in columns)
-            wrong = " OR ".join(f"COALESCE({quote(column)}, 1) <> 0" for column in columns)
-            return execute(f"UPDATE {table} SET {zeroed} WHERE {quote(key)} IS NULL AND ({wrong})")
+        quoted = [self._quote(column) for column in columns]
+        zeroed = ", ".join(f"{column} = 0" for column in quoted)
+        wrong = " OR ".join(f"COALESCE({column}, 1) <> 0" for column in quoted)
+        return self._execute(
+            f"UPDATE {self._own_name(table)} SET {zeroed}"
+            f" WHERE {self._quote(key)} IS NULL AND ({wrong})"
+        )
+
+    def _own_name(self, table: str) -> str:
+        return self._names.get(table, table)
+
+    def _quote(self, column: str) -> str:
+        return f"{self._quote_mark}{column}{self._quote_mark}"
+
+    @cached_property
+    def _quote_mark(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
 
     def _source_options(self, table: str) -> dict[str, str]:
         tuning = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
@@ -127,20 +164,42 @@ class Database:
     def _reader(self, table: str) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(**self._source_options(table))
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, truncate="true", **self._source_options(table))
+    def _first(self, query: str) -> tuple:
+        return self._reader(f"({query}) answer").load().first()
+
+    def _count(self, table: str) -> int:
+        return self._first(f"SELECT COUNT(*) AS n FROM {table}")[0]
+
+    def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.options(**self._source_options(table) | options)
+        writer.save(format="jdbc", mode=mode, truncate="true")
+
+    def _execute(self, statement: str) -> int:
+        with self._connection() as connection:
+            return connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _work_table(self, rows: DataFrame, **options: str) -> Iterator[str]:
+        """A new table with exactly ``rows``, dropped on leaving."""
+        work = f"nightkeep_{uuid.uuid4().hex[:16]}"
+        try:
+            self.replace_rows(work, rows, **options)
+            yield work
+        finally:
+            try:
+                self._execute(f"DROP TABLE {work}")
+            except Py4JJavaError:
+                log.warning("the work table %s could not be dropped", work)
 
     @contextmanager
-    def _statements(self) -> Iterator[tuple[Callable[[str], int], Callable[[str], str]]]:
-        """On one connection: a function that runs and commits a statement, and one that quotes."""
+    def _connection(self) -> Iterator[JavaObject]:
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._options.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self._url, properties)
         try:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-            yield connection.createStatement().executeUpdate, lambda name: f"{mark}{name}{mark}"
+            yield connection
         finally:
             connection.close()
 

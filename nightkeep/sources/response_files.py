@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from nightkeep.sources.folders import Folder
 
-# How Spark spells an empty value in a folder name.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 def save_response_files(responses: DataFrame, folder: str) -> int:
     """Save each body that is not empty as its own file, byte for byte. Returns their number.
@@ -27,15 +24,12 @@ def save_response_files(responses: DataFrame, folder: str) -> int:
     scheme, _, location = re.sub(r"^s3[an]:", "s3:", tree.uri).partition(":")
     target = f"{scheme}:{quote(location, safe='/:@')}"
 
-    def escape(run_id: str) -> str:
-        return "".join(quote(c, safe="") if c.isascii() else c for c in run_id) or _EMPTY_VALUE
-
     def save(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(target)
         created = set()
         for batch in batches:
             for run_id, response_id, body in zip(*batch.columns):
-                run_folder = f"{root}/run_id={escape(run_id.as_py())}"
+                run_folder = f"{root}/run_id={quote(run_id.as_py(), safe='')}"
                 if run_folder not in created:
                     files.create_dir(run_folder)
                     created.add(run_folder)
@@ -53,12 +47,15 @@ def save_response_files(responses: DataFrame, folder: str) -> int:
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """The tree as ``feed_responses`` rows: one per file, however many lines it has.
 
-    ``fetched_at`` is the time of the file's last change. A filter on ``run_id`` skips folders.
+    ``fetched_at`` is the time of the file's last change. A filter on ``run_id`` opens only the
+    files of that run.
     """
-    files = spark.read.schema("value string, run_id string").text(folder, wholetext=True)
-    return files.selectExpr(
-        "bigint(substring_index(_metadata.file_name, '.', 1)) AS response_id",
-        "coalesce(run_id, '') AS run_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
-        "value AS body",
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # The run is escaped once in its folder's name, and once more in the file's URL.
+    escaped_run = F.regexp_extract("_metadata.file_path", r"/run_id=([^/]*)/[^/]+$", 1)
+    return files.select(
+        F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("response_id"),
+        F.url_decode(F.url_decode(escaped_run)).alias("run_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
     )

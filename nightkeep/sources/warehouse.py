@@ -130,7 +130,18 @@ class Warehouse:
             return latest
         if latest and latest.notes["snapshot"] == self.data_dir:
             return latest
-        return Version(table, self._snapshot_of(table).schema, includes_snapshot=True)
+        return self.version(table, 0)
+
+    def version(self, table: str, number: int) -> Version:
+        """A published version by its number, or the snapshot for 0."""
+        if number == 0:
+            return Version(table, self._snapshot_of(table).schema, includes_snapshot=True)
+        for version in self.history(table):
+            if version.number == number:
+                if version.includes_snapshot and version.notes["snapshot"] != self.data_dir:
+                    raise ValueError(f"that version extends {version.notes['snapshot']}")
+                return version
+        raise LookupError(f"{self.path_of(table)} has no version {number}")
 
     def stage(
         self, table: str, rows: DataFrame, partition_by: str | None = None, **options: Any

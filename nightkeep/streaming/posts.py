@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from nightkeep import schemas
 from nightkeep.functions.dates import day_of
 from nightkeep.operators import early_likes, streaks
 from nightkeep.operators.joins import stack
+from nightkeep.schemas import ACTIVITY, POST_DAY
+from nightkeep.sources.day_folders import read_posts_by_day
 from nightkeep.sources.folders import Folder
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming.runtime import Arrivals, StreamJob
@@ -46,20 +46,17 @@ def stream_activity_ingest(
     job = StreamJob(warehouse, "activity_ingest", arrivals)
     posts = job.sources("activity")["activity"]
     is_complete = F.expr("id IS NOT NULL AND uid IS NOT NULL AND reg_dt IS NOT NULL")
-    day = streaks.DAY_FOLDER
-    landed = posts.where(is_complete).dropDuplicates().withColumn(day, day_of("reg_dt"))
+    landed = posts.where(is_complete).dropDuplicates().withColumn(POST_DAY, day_of("reg_dt"))
+    rejected = posts.where(~is_complete)
     by_day, quarantine = warehouse.path_of(POSTS_BY_DAY), warehouse.path_of(POSTS_QUARANTINE)
     job.run(
-        by_day=landed.writeStream.format("parquet").partitionBy(day).option("path", by_day),
-        quarantine=posts.where(~is_complete).writeStream.format("parquet").option("path", quarantine),
+        by_day=landed.writeStream.format("parquet").partitionBy(POST_DAY).option("path", by_day),
+        quarantine=rejected.writeStream.format("parquet").option("path", quarantine),
     )
 
-    dated = StructType([*schemas.ACTIVITY.fields, StructField(day, DateType())])
-    stored = stack(
-        spark.read.schema(dated).parquet(by_day),
-        spark.read.schema(schemas.ACTIVITY).parquet(quarantine),
-    )
-    destination = F.coalesce(F.col(day).cast("string"), F.lit("quarantine"))
+    quarantined = spark.read.schema(ACTIVITY).parquet(quarantine)
+    stored = stack(read_posts_by_day(spark, by_day), quarantined)
+    destination = F.coalesce(F.col(POST_DAY).cast("string"), F.lit("quarantine"))
     return stored.groupBy(destination.alias("destination")).agg(
         F.count("*").alias("n_rows"), F.count_distinct("uid").alias("n_users")
     )
