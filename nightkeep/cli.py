@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, time
 from types import ModuleType
 from typing import get_args
@@ -95,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save_to = JOBS[options.pop("job")], options.pop("save")
     if "inbox_dir" in options:
-        options["arrivals"] = Arrivals(options.pop("inbox_dir"), options.pop("files_per_batch"))
+        options["arrivals"] = Arrivals(*(options.pop(field.name) for field in fields(Arrivals)))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightkeep").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -110,6 +111,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Arrivals:
         command.add_argument("--inbox-dir", help="default: backfill from the data folder")
         command.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
+        command.add_argument("--backfill", action="store_true", help="stream the data folder too")
     elif kind in _PARSERS:
         required = parameter.default is parameter.empty or isinstance(parameter.default, date)
         command.add_argument(

@@ -98,6 +98,7 @@ def _features() -> list[Column]:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted log odds of a lapse as an expression; even odds if there is nothing to learn."""
+    # There are fewer than 30,000 situations, however many users there are.
     counted = (
         examples.groupBy(*SITUATION)
         .agg(F.count_if("lapsed").alias("n_lapsed"), F.count("*").alias("n_days"))
@@ -107,6 +108,7 @@ def _fit(examples: DataFrame) -> Column:
             "label",
             (F.col("n") + PSEUDO_COUNT).alias("weight"),
         )
+        .coalesce(1)
         .persist()
     )
     try:

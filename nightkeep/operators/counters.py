@@ -54,37 +54,41 @@ def children_of(counters: Iterable[Counter], tables: Mapping[str, DataFrame]) ->
     return {counter: tables[counter.child] for counter in counters}
 
 
+def key_of(counters: Iterable[Counter]) -> str:
+    """The key of the parent table that these counters share."""
+    (key,) = {counter.key for counter in counters}
+    return key
+
+
 def tally(children: Children) -> DataFrame:
     """One row per key with live children and a column per counter. Also takes streams.
 
     Repeats are dropped by key *and* value, which spreads a hot key over all tasks; what then
     meets in one task is a partial count from each.
     """
-    counters = list(children)
-    counts = (_count(slot).alias(counter.column) for slot, counter in enumerate(counters))
-    return _distinct_children(children).groupBy(counters[0].key).agg(*counts)
+    counts = (_count(slot).alias(counter.column) for slot, counter in enumerate(children))
+    return _distinct_children(children).groupBy(key_of(children)).agg(*counts)
 
 
 def true_counts(parent: DataFrame, children: Children) -> DataFrame:
     """As ``tally``, with 0 where a counter needs a live parent row and the key has none."""
-    counters = list(children)
-    key = counters[0].key
-    if not any(counter.needs_live_parent for counter in counters):
+    if not any(counter.needs_live_parent for counter in children):
         return tally(children)
+    key = key_of(children)
     live_parents = parent.where(is_live()).select(key, F.lit(True).alias("parent_is_live"))
     counts = (
         _if_parent_allows(counter, _count(slot)).alias(counter.column)
-        for slot, counter in enumerate(counters)
+        for slot, counter in enumerate(children)
     )
     counted = stack(_distinct_children(children), live_parents).groupBy(key).agg(*counts)
-    return counted.where(" OR ".join(f"{counter.column} > 0" for counter in counters))
+    return counted.where(" OR ".join(f"{counter.column} > 0" for counter in children))
 
 
 def counts_per_parent(
     parent: DataFrame, tallies: DataFrame, counters: Sequence[Counter]
 ) -> DataFrame:
     """One row per non-null parent key with its true counters, given their ``tally``."""
-    key = counters[0].key
+    key = key_of(counters)
     parents = parent.select(key, F.coalesce(is_live(), F.lit(False)).alias("parent_is_live"))
     counts = (
         _if_parent_allows(counter, F.zeroifnull(F.max(counter.column))).alias(counter.column)
@@ -110,39 +114,42 @@ def counter_update(parent: DataFrame, children: Children) -> KeyedUpdate:
 
 def recount(parent: DataFrame, children: Children) -> DataFrame:
     """``parent`` with the given counters recomputed on every row."""
-    return update_from(parent, next(iter(children)).key, counter_update(parent, children))
-
+    return update_from(parent, key_of(children), counter_update(parent, children))
 
-def recount_touched(parent: DataFrame, children: Children, since: datetime) -> DataFrame:
-    """Recompute a counter only for keys with a child row added or deleted at or after ``since``.
 
-    Such a key is counted in full, over children of any age. Every other counter stays as stored.
-    """
-    counters = list(children)
-    key = counters[0].key
+def touched_keys(children: Children, since: datetime) -> DataFrame:
+    """The keys with a child row added or deleted at or after ``since``, and a flag per counter."""
     is_recent = (F.col("reg_dt") >= wall_clock(since)) | (F.col("del_dt") >= wall_clock(since))
-    marks, affected, counts = [], {}, []
-    for slot, (counter, child) in enumerate(children.items()):
-        touched = child.where(is_recent).select(counter.foreign_key).dropna().distinct()
-        marks.append(touched.toDF(key).withColumn("touched_slot", F.lit(slot)))
-        affected[counter] = lookup(child, touched, counter.foreign_key, "left_semi")
-        is_touched = F.bool_or(F.col("touched_slot") == slot)
-        count = F.when(is_touched, _if_parent_allows(counter, _count(slot)))
-        counts.append(count.alias(f"_true_{counter.column}"))
-    live_parents = parent.where(is_live()).select(key, F.lit(True).alias("parent_is_live"))
-    fresh = (
-        stack(_distinct_children(affected), live_parents, *marks)
-        .groupBy(key)
-        .agg(*counts)
-        .dropna(how="all", subset=[f"_true_{counter.column}" for counter in counters])
+    marks = (
+        child.where(is_recent).select(c.foreign_key, F.lit(True)).toDF(c.key, c.column).dropna()
+        for c, child in children.items()
     )
-    assignments = {c.column: F.coalesce(f"_true_{c.column}", c.column) for c in counters}
-    return update_from(parent, key, KeyedUpdate(fresh, assignments))
+    flags = (F.bool_or(counter.column).alias(counter.column) for counter in children)
+    return stack(*marks).groupBy(key_of(children)).agg(*flags)
+
+
+def touched_counts(parent: DataFrame, children: Children, touched: DataFrame) -> DataFrame:
+    """``touched_keys`` with the true count, over children of any age, in place of each flag."""
+    key = key_of(children)
+    affected = {}
+    for counter, child in children.items():
+        keys = touched.where(counter.column).select(F.col(key).alias(counter.foreign_key))
+        affected[counter] = lookup(child, keys, counter.foreign_key, "left_semi")
+    source, values = counter_update(lookup(parent, touched.select(key), key, "left_semi"), affected)
+    counts = (F.when(F.col(column), value).alias(column) for column, value in values.items())
+    return touched.join(source, key, "left").select(key, *counts)
+
+
+def merge_counts(parent: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """``parent`` with the values that ``counts`` holds. Every other counter stays as stored."""
+    fresh = {column: f"_true_{column}" for column in counts.columns if column != key}
+    assignments = {column: F.coalesce(name, column) for column, name in fresh.items()}
+    return update_from(parent, key, KeyedUpdate(counts.withColumnsRenamed(fresh), assignments))
 
 
 def drift(parent: DataFrame, children: Children) -> DataFrame:
     """One row per parent row and counter whose stored value is not the true one."""
-    key = next(iter(children)).key
+    key = key_of(children)
     stored = parent.withColumns({f"_stored_{c.column}": F.col(c.column) for c in children})
     readings = (
         F.struct(
@@ -163,7 +170,7 @@ def drift(parent: DataFrame, children: Children) -> DataFrame:
 
 def corrections(parent: DataFrame, children: Children) -> DataFrame:
     """The true counters of each non-null key that has a row with a wrong one."""
-    key = next(iter(children)).key
+    key = key_of(children)
     columns = [counter.column for counter in children]
     stored = parent.dropna(subset=key).withColumn("_stored", F.struct(*columns))
     wrong = recount(stored, children).where(F.struct(*columns) != F.col("_stored"))

@@ -1,8 +1,8 @@
 """The likes that a post gets in its first hour.
 
 Posts and likes meet on post *and* clock hour, which spreads a popular post's likes over its whole
-life. A post's first hour touches two clock hours, and one row describes each of them however
-often the post's id repeats, so a like is never paired with more than that row.
+life. However often a post's id repeats, at most two rows describe any one of its clock hours, so
+repeats multiply no like.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -10,19 +10,21 @@ from nightkeep.operators.joins import lookup, stack
 from nightkeep.operators.propagation import propagate
 from nightkeep.sources.scratch import local_table, materialize, temporary_scratch
 
+POINTER_JUMPS = 2
+
 
 def connected_components(members: DataFrame, ties: DataFrame) -> DataFrame:
     """Each member's component, named by its smallest uid, and the component's size.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into
-    whichever of itself and its neighbours hashes lowest, and the ties between merged vertices
-    form the next, smaller graph. The number of steps is logarithmic even for one long chain.
+    Every vertex merges into a nearby one that hashes low, and the ties between merged vertices
+    form the next, smaller graph. Ordering by hash rather than by uid keeps the number of steps
+    logarithmic even for one long chain of consecutive uids.
     """
     with temporary_scratch(members.sparkSession, "components") as scratch:
         remaining, n_ties = scratch.save_counted(ties.select("low", "high"))
         merges = []
         while n_ties:
-            merge = scratch.save(_lowest_neighbour(remaining, seed=len(merges)))
+            merge = scratch.save(_merges(remaining))
             merges.append(merge)
             remaining, n_ties = scratch.save_counted(_contract(remaining, merge))
 
@@ -105,20 +107,25 @@ def label_circles(members: DataFrame, friendships: DataFrame, iterations: int) -
         return materialize(lookup(circles, sizes, "circle_id").fillna(1, "circle_size"), "circles")
 
 
-def _lowest_neighbour(ties: DataFrame, seed: int) -> DataFrame:
-    """For each ``uid`` with a tie, the vertex it merges ``into``, which may be itself."""
-
-    def draw(vertex: str) -> str:
-        return f"xxhash64({seed}, {vertex})"
+def _merges(ties: DataFrame) -> DataFrame:
+    """For each ``uid`` with a tie, the vertex it merges ``into``, which may be itself.
 
-    return (
+    A vertex points to whichever of itself and its neighbours hashes lowest. Following a few such
+    pointers costs joins of vertices and saves whole steps over the far more numerous ties.
+    """
+    pointers = (
         ties.selectExpr(
             "explode(array(low, high)) AS uid",
-            f"if({draw('low')} <= {draw('high')}, low, high) AS lower",
+            "if(xxhash64(low) <= xxhash64(high), low, high) AS lower",
         )
         .groupBy("uid")
-        .agg(F.expr(f"min_by(lower, {draw('lower')})").alias("into"))
+        .agg(F.min_by("lower", F.xxhash64("lower")).alias("into"))
     )
+    merges = pointers
+    for _ in range(POINTER_JUMPS):
+        onward = lookup(merges, pointers.toDF("into", "next"), "into")
+        merges = onward.select("uid", F.col("next").alias("into"))
+    return merges
 
 
 def _contract(ties: DataFrame, merge: DataFrame) -> DataFrame:

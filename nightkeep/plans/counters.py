@@ -8,6 +8,7 @@ from nightkeep import defaults
 from nightkeep.operators import counters
 from nightkeep.operators.joins import stack
 from nightkeep.plans import steps
+from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -78,12 +79,16 @@ def recount_activity_incremental(
     since = since or _stored_since(warehouse) or defaults.PREVIOUS_RECOUNT
     tables = warehouse.read_many("activity", "activity_like", "reply")
     children = counters.children_of(counters.COUNTERS_OF["activity"], tables)
-    staged = steps.stage_update(
-        warehouse,
-        "activity",
-        lambda activity: counters.recount_touched(activity, children, since),
-        {f"{counter.column}_changed": [counter.column] for counter in children},
-    )
+    with temporary_scratch(spark, "touched") as scratch:
+        # Once saved, their true sizes tell the planner whether the large tables need a shuffle.
+        touched = scratch.save(counters.touched_keys(children, since))
+        counts = scratch.save(counters.touched_counts(tables["activity"], children, touched))
+        staged = steps.stage_update(
+            warehouse,
+            "activity",
+            lambda activity: counters.merge_counts(activity, counts, "id"),
+            {f"{counter.column}_changed": [counter.column] for counter in children},
+        )
     return steps.publish_and_read(warehouse, staged.noting(next_since=run_ts.isoformat()))
 
 

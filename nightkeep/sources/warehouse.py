@@ -26,9 +26,14 @@ from nightkeep.threads import run_each
 log = logging.getLogger(__name__)
 
 
+def snapshot_path(data_dir: str, table: str) -> str:
+    """Where a snapshot holds a table, as one file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    path = f"{data_dir}/{table}.parquet"
+    """Read a table of a snapshot with its declared schema, having checked the stored one."""
+    path = snapshot_path(data_dir, table)
     stored = spark.read.parquet(path)
     declared = schemas.checked_schema(table, stored.schema)
     return stored if declared == stored.schema else spark.read.schema(declared).parquet(path)

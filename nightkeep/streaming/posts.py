@@ -86,7 +86,7 @@ def stream_early_likes(
             lambda batch, _: early_likes.first_hours(batch).write.parquet(hours_folder, "append")
         )
     )
-    hours = spark.readStream.schema(early_likes.first_hours(posts).schema).parquet(hours_folder)
+    hours = job.files(hours_folder, early_likes.first_hours(posts).schema)
     matches = early_likes.match(hours, likes)
     stored = UpsertTable(warehouse, "early_likes", matches.schema, early_likes.one_per_like)
     job.run(matches=matches.writeStream.foreachBatch(stored.upsert))

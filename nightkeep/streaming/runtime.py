@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from nightkeep import schemas
-from nightkeep.sources.warehouse import Warehouse
+from nightkeep.operators.joins import stack
+from nightkeep.sources.folders import Folder, Journal
+from nightkeep.sources.warehouse import Version, Warehouse, snapshot_path
 from nightkeep.threads import run_each
 
 # No row is ever too late, so state is never evicted. It belongs on disk, not on the heap.
@@ -27,11 +30,12 @@ BACKFILL_BATCHES = 3
 class Arrivals:
     """Where a job's rows come from: Parquet files that appear in ``<inbox_dir>/<table>/``.
 
-    Without an ``inbox_dir`` the job backfills: it streams the tables of the snapshot.
+    With ``backfill``, or without an ``inbox_dir``, the tables of the snapshot are streamed too.
     """
 
     inbox_dir: str | None = None
     files_per_batch: int = 1000
+    backfill: bool = False
 
 
 class StreamJob:
@@ -46,11 +50,21 @@ class StreamJob:
         self._spark = warehouse.spark
         self._name = name
         self._arrivals = arrivals
+        self._backfills = arrivals.backfill or not arrivals.inbox_dir
 
     def sources(self, *tables: str) -> dict[str, DataFrame]:
         """A stream for each table, with its declared schema."""
         opened = run_each(self._spark, self._source, tables)
-        return {table: outcome.result() for table, outcome in opened.items()}
+        streams = {table: outcome.result() for table, outcome in opened.items()}
+        self._pin_origins()
+        return streams
+
+    def files(self, folder: str, schema: StructType, per_batch: int | None = None) -> DataFrame:
+        """The stream of Parquet files in a folder. None is passed over for its age."""
+        reader = self._spark.readStream.schema(schema).options(
+            maxFilesPerTrigger=per_batch or self._arrivals.files_per_batch, maxFileAge="36500d"
+        )
+        return reader.parquet(folder).select(*schema.names)
 
     def path_of(self, name: str) -> str:
         """A folder for this job's own state."""
@@ -71,26 +85,47 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _pin_origins(self) -> None:
+        """A checkpoint is only good for the sources it was made with, so refuse any others."""
+        inbox_dir = self._arrivals.inbox_dir
+        origins = {
+            "inbox": inbox_dir and Folder(self._spark, inbox_dir).uri,
+            "backfill": self._backfills,
+        }
+        journal = Journal(self._spark, self.path_of("_origins"))
+        _, pinned = next(journal.newest_first(), (0, None))
+        if pinned is None:
+            journal.add(origins)
+        elif pinned != origins:
+            raise ValueError(f"this stream was begun with {pinned}; use a new output folder")
+
     def _source(self, table: str) -> DataFrame:
-        folder, per_batch = f"{self._arrivals.inbox_dir}/{table}", self._arrivals.files_per_batch
-        if self._arrivals.inbox_dir is None:
-            folder, n_files = self._backfill_files(table)
-            per_batch = min(per_batch, max(1, n_files // BACKFILL_BATCHES))
-        reader = self._spark.readStream.schema(schemas.TABLES[table])
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
-
-    def _backfill_files(self, table: str) -> tuple[str, int]:
-        """The table as files small enough for several batches, written once and then reused."""
-        name = f"backfill_{table}"
-        files = self.warehouse.latest(name)
-        if files is None:
-            rows = self.warehouse.read(table)
-            per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
-            staged = self.warehouse.stage(name, rows, maxRecordsPerFile=per_file)
-            files = self.warehouse.publish(staged)
-        elif files.notes["snapshot"] != self.warehouse.data_dir:
-            raise ValueError(f"{name} came from {files.notes['snapshot']}; use a new output folder")
-        return files.folders[0], len(self.warehouse.open(files).inputFiles())
+        streams, schema = [], schemas.TABLES[table]
+        if self._backfills:
+            backfill = self._backfill(table)
+            n_files = len(self.warehouse.open(backfill).inputFiles())
+            per_batch = min(self._arrivals.files_per_batch, max(1, n_files // BACKFILL_BATCHES))
+            streams.append(self.files(backfill.folders[0], schema, per_batch))
+        if self._arrivals.inbox_dir:
+            streams.append(self.files(f"{self._arrivals.inbox_dir}/{table}", schema))
+        return stack(*streams)
+
+    def _backfill(self, table: str) -> Version:
+        """The files to stream a table from, chosen once so that a restart finds the same.
+
+        A snapshot of many files is streamed in place. Any other table is first cut into files.
+        """
+        warehouse, name = self.warehouse, f"backfill_{table}"
+        if chosen := warehouse.latest(name):
+            if chosen.notes["snapshot"] != warehouse.data_dir:
+                raise ValueError(f"this backfill was begun from {chosen.notes['snapshot']}")
+            return chosen
+        rows = warehouse.read(table)
+        if not warehouse.current(table).number and len(rows.inputFiles()) >= BACKFILL_BATCHES:
+            in_place = snapshot_path(warehouse.data_dir, table)
+            return warehouse.publish(Version(name, rows.schema, (in_place,)))
+        per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
+        return warehouse.publish(warehouse.stage(name, rows, maxRecordsPerFile=per_file))
 
 
 @contextmanager

@@ -28,8 +28,10 @@ UPDATES = {
     "reset": lambda t: streaks.reset_streaks(t["users"], t["activity"], AS_OF),
     "rebuild": lambda t: streaks.rebuild_streaks(t["users"], t["activity"], AS_OF),
     "recount": lambda t: counters.recount(t["activity"], {counters.LIKES: t["activity_like"]}),
-    "recount_touched": lambda t: counters.recount_touched(
-        t["activity"], {counters.REPLIES: t["reply"]}, at("2024-01-15")
+    "touched_counts": lambda t: counters.touched_counts(
+        t["activity"],
+        {counters.REPLIES: t["reply"]},
+        counters.touched_keys({counters.REPLIES: t["reply"]}, at("2024-01-15")),
     ),
     "reset_and_recount": lambda t: update_from(
         t["users"],
@@ -74,7 +76,8 @@ def skewed_table(spark, name):
         "mod_dt": F.lit(None),
         "del_dt": F.lit(None),
         "following_uid": number + 1,
-        **dict.fromkeys(("id", "uid", "activity_id", "goods_code", "goodsCode"), key),
+        "id": key if name == "activity" else F.xxhash64(number),
+        **dict.fromkeys(("uid", "activity_id", "goods_code", "goodsCode"), key),
     }
     columns = [
         values.get(f.name, F.xxhash64(number, F.lit(f.name))).try_cast(f.dataType).alias(f.name)

@@ -1,7 +1,10 @@
 """Streaming jobs across arrivals, stops and replays."""
 
+import os
 import random
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet
 import pytest
@@ -103,6 +106,28 @@ def test_a_backfill_in_batches_quarantines_each_response_once(spark, messy_dir,
     assert_matches_sql(warehouse.read(RESPONSES_QUARANTINE), messy_dir, expected)
 
 
+def test_an_inbox_can_take_over_from_a_backfill_in_place(
+    spark, tmp_path, output_dir, arrivals, deliver
+):
+    pushes = [{"uid": 1, "sent_at": at(f"2024-01-15 0{hour}:00")} for hour in range(5)]
+    snapshot = tmp_path / "snapshot" / "push_fatigue.parquet"
+    snapshot.mkdir(parents=True)
+    for number, push in enumerate(pushes[:3]):
+        pyarrow.parquet.write_table(arrow_table("push_fatigue", [push]), snapshot / f"{number}")
+    count_pushes = partial(JOBS["stream_push_fatigue"], spark, str(snapshot.parent), output_dir)
+    both = replace(arrivals, backfill=True)
+    deliver("push_fatigue", [])
+    assert count_pushes(arrivals=both).first().n_pushes == 3
+    assert not list((tmp_path / "output").glob("backfill_*/write=*"))
+
+    deliver("push_fatigue", pushes[2:])
+    long_ago = at("2001-01-01").timestamp()
+    os.utime(tmp_path / "inbox" / "push_fatigue" / "1.parquet", (long_ago, long_ago))
+    assert count_pushes(arrivals=both).first().n_pushes == 5
+    with pytest.raises(ValueError, match="was begun with"):
+        count_pushes(arrivals=arrivals)
+
+
 def test_a_late_post_joins_the_runs_on_both_sides(spark, empty_dir, output_dir, arrivals, deliver):
     def after_posts_on(*days):
         deliver("activity", [{"uid": 1, "reg_dt": at(f"2024-01-0{day} 12:00")} for day in days])
