@@ -60,6 +60,11 @@ def load_feed(responses: DataFrame) -> DataFrame:
     return listings(responses).where("place IS NOT NULL").select(*PRODUCT_FIELDS)
 
 
+def severity() -> Column:
+    """How a response is reported: an invalid one as an error, an empty one as a warning."""
+    return F.when(F.col("status") == INVALID, "error").when(F.col("status") == EMPTY, "warning")
+
+
 def run_totals() -> list[Column]:
     """Aggregates over ``listings`` that tell whether a run is sound."""
     return [

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPLITS_PER_CORE = 4
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name, with null where a frame lacks a column."""
@@ -47,6 +49,10 @@ def flag_not_in(rows: DataFrame, key: str, values: DataFrame, flag: str) -> Data
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores before costly per-row work, if it has fewer splits."""
+    """Even out a scan before costly per-row work, if it is too small to keep all cores busy.
+
+    A scan with many splits per core balances itself, and is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = rows.rdd.getNumPartitions() < SPLITS_PER_CORE * cores
+    return rows.hint("rebalance") if is_small else rows

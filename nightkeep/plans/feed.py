@@ -69,7 +69,7 @@ def scan_feed_files(
     if folder is None:
         warehouse = Warehouse(spark, data_dir, output_dir)
         folder = warehouse.path_of(f"response_files/{uuid.uuid4().hex}")
-        save_response_files(warehouse.read("feed_responses"), folder)
+        save_response_files(_responses(warehouse), folder)
     return read_response_files(spark, folder).selectExpr(
         "response_id",
         "run_id",

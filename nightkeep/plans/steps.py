@@ -6,22 +6,24 @@ A step publishes nothing itself. Its version's notes hold ``rows_before``, ``row
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from nightkeep import defaults, schemas
 from nightkeep.operators import catalog, counters, feed, streaks
 from nightkeep.operators.changes import TrackedUpdate, compare_tables
 from nightkeep.operators.feed import OnBadFeed
+from nightkeep.operators.joins import spread
 from nightkeep.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
 FEED_ISSUES = "feed_issues"
+ISSUES_SCHEMA = StructType([*schemas.FEED_RESPONSES, StructField("severity", schemas.TEXT)])
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def responses_of_run(responses: DataFrame, run_id: str | None) -> DataFrame:
     """The responses of one run, by default the latest. As a literal, its id prunes the scan."""
     if run_id is None:
         run_id = responses.agg(F.max("run_id")).first()[0]
-    return responses.where(F.col("run_id") == run_id).select(*schemas.FEED_RESPONSES.names)
+    return spread(responses.where(F.col("run_id") == run_id).select(*schemas.FEED_RESPONSES.names))
 
 
 def load_feed(warehouse: Warehouse, run_id: str | None) -> StagedFeed:
@@ -121,43 +123,26 @@ def load_feed(warehouse: Warehouse, run_id: str | None) -> StagedFeed:
     One pass parses the run and writes both, side by side.
     """
     responses = responses_of_run(warehouse.read("feed_responses"), run_id)
-    totals = Observation()
-    status = F.col("status")
-    rows = (
-        feed.listings(responses)
-        .observe(totals, F.max("run_id").alias("run_id"), *feed.run_totals())
-        .withColumns(
-            {
-                "severity": F.when(status == feed.INVALID, "error").when(
-                    status == feed.EMPTY, "warning"
-                ),
-                "kind": F.when(status == feed.OK, "products").otherwise("issues"),
-            }
-        )
+    observation = Observation()
+    listings = feed.listings(responses).observe(
+        observation, F.max("run_id").alias("run_id"), *feed.run_totals()
     )
-    (folder,) = warehouse.stage("feed_products", rows, partition_by="kind").folders
-    notes = totals.get
-    n_invalid, n_empty = notes["invalid_responses"], notes["empty_responses"]
-
-    issue_columns = [*schemas.FEED_RESPONSES.names, "status", "severity"]
-    issues = Version(FEED_ISSUES, StructType([rows.schema[c] for c in issue_columns]), notes=notes)
-    if n_invalid or n_empty:
-        issues = replace(issues, folders=(f"{folder}/kind=issues",))
-    warehouse.publish(issues)
+    rows = listings.withColumns({"severity": feed.severity(), "is_product": F.isnotnull("place")})
+    (folder,) = warehouse.stage("feed_products", rows, partition_by="is_product").folders
+    totals = observation.get
+    n_invalid, n_empty = totals["invalid_responses"], totals["empty_responses"]
+    products = (f"{folder}/is_product=true",) if totals["n_products"] else ()
+    issues = (f"{folder}/is_product=false",) if n_invalid or n_empty else ()
+
+    warehouse.publish(Version(FEED_ISSUES, ISSUES_SCHEMA, issues, notes=totals))
     if n_invalid:
-        log.error(
-            "run %s has %d invalid responses; their bodies are in %s",
-            notes["run_id"],
-            n_invalid,
-            issues.folders[0],
-        )
+        log.error("run %s has %d invalid responses; see %s", totals["run_id"], n_invalid, *issues)
     if n_empty:
-        log.warning("run %s has %d responses without products", notes["run_id"], n_empty)
-
-    products = Version("feed_products", schemas.FEED_PRODUCTS, notes=notes)
-    if notes["n_products"]:
-        products = replace(products, folders=(f"{folder}/kind=products",))
-    return StagedFeed(products, is_sound=not n_invalid and notes["n_products"] > 0)
+        log.warning("run %s has %d responses without products", totals["run_id"], n_empty)
+    return StagedFeed(
+        Version("feed_products", schemas.FEED_PRODUCTS, products, notes=totals),
+        is_sound=bool(products) and not n_invalid,
+    )
 
 
 def delist_missing_goods(warehouse: Warehouse) -> Version:

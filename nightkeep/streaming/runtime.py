@@ -15,13 +15,14 @@ from nightkeep.sources.folders import Folder, Journal
 from nightkeep.sources.warehouse import Version, Warehouse, snapshot_path
 from nightkeep.threads import run_each
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # No row is ever too late, so state is never evicted. It belongs on disk, not on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 BACKFILL_BATCHES = 3
 
@@ -130,8 +131,10 @@ class StreamJob:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves unset. A query copies them."""
+    """Apply ``STATE_SETTINGS`` while queries start, unless the session has chosen a store."""
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    if STATE_PROVIDER not in unset:
+        unset = []
     for name in unset:
         spark.conf.set(name, STATE_SETTINGS[name])
     try:
