@@ -1,12 +1,26 @@
-"""Finding vanished goods that the vendor lists again under a new code and a similar name."""
+"""Finding vanished goods that the vendor lists again under a new code and a similar name.
 
+This is an exact set-similarity join (after Xiao et al., 2008). A name's trigrams are ordered from
+rare to common within its brand, and names meet in a *block* for each trigram that could be the
+first they share. From there on they can share no more than either has ``left``, so the common
+trigrams at the end, which would form large blocks, can never start a match. A block that is
+crowded all the same is split by the next shared trigram.
+"""
+
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightkeep.functions.names import squeeze, trigrams
-from nightkeep.operators.joins import lookup
+from nightkeep.operators.joins import lookup, stack
+from nightkeep.sources.scratch import Scratch
+
+# A block is split when it holds this many pairs for each row that splitting it would make.
+CROWDING = 8
+# Names that still meet after so many splits are mostly true matches, and are all compared.
+MAX_SPLITS = 3
 
 
 def unmatched_names(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
@@ -19,19 +33,19 @@ def unmatched_names(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
     return lookup(named, one_sided.where("alone"), "code", "left_semi").distinct()
 
 
-def match_recoded(unmatched: DataFrame, threshold: Fraction) -> DataFrame:
+def match_recoded(unmatched: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Every old and new code of one brand whose names' trigrams have Jaccard >= ``threshold``.
 
-    ``unmatched`` comes from ``unmatched_names`` and is read several times. Codes that share a
-    name are compared once, and only with names that share a rare trigram. No match is missed.
+    ``unmatched`` comes from ``unmatched_names``. Codes that share a name are compared once.
     """
-    coded = unmatched.withColumn("name_id", F.xxhash64("brand", "name"))
+    unmatched = scratch.save(unmatched)
     names = (
-        coded.groupBy("name_id", "brand", "name")
+        unmatched.groupBy("brand", "name")
         .agg(F.bool_or("is_old").alias("is_old"), F.expr("bool_or(NOT is_old) AS is_new"))
-        .withColumn("grams", trigrams("name"))
+        .withColumns({"name_id": F.xxhash64("brand", "name"), "grams": trigrams("name")})
     )
-    pairs = _candidates(names, threshold)
+    grams = scratch.save(_ordered_grams(names, threshold))
+    pairs = stack(*_candidates(grams, threshold, scratch)).distinct()
     for side in ("old", "new"):
         named = names.where(f"is_{side}").selectExpr(
             f"name_id AS {side}_id", f"struct(brand, name) AS {side}_name", f"grams AS {side}_grams"
@@ -40,7 +54,7 @@ def match_recoded(unmatched: DataFrame, threshold: Fraction) -> DataFrame:
     matches = (
         pairs.withColumn("shared", F.size(F.array_intersect("old_grams", "new_grams")))
         .withColumn("either", F.expr("size(old_grams) + size(new_grams) - shared"))
-        .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
+        .where(F.col("shared") >= _share_of(F.col("either"), threshold))
         .selectExpr("old_name", "new_name", "shared / either AS similarity")
     )
     for side, test in (("old", "is_old"), ("new", "NOT is_old")):
@@ -49,32 +63,67 @@ def match_recoded(unmatched: DataFrame, threshold: Fraction) -> DataFrame:
     return matches.groupBy("old_code", "new_code").agg(F.max("similarity").alias("similarity"))
 
 
-def _candidates(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``old_id`` and ``new_id`` of all names that could match (Xiao et al., 2008).
+def _share_of(count: Column, share: Fraction) -> Column:
+    """``share`` of a count, rounded up without floating point."""
+    scaled = count.cast("long") * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))
+
 
-    Trigrams are ordered from rare to common within their brand. Two names share at most as many
-    as either has left from their first shared one on. So a name's common trigrams, with too few
-    left, can never start a match, and the large groups that they would form are never joined.
+def _ordered_grams(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each name's hashed trigrams with how many are ``left``, the trigram itself included.
+
+    ``slack`` is how many of those a match that starts at this trigram could still do without.
     """
-    t, scale = threshold.numerator, threshold.denominator
     grams = names.select(
         "name_id",
         "is_old",
         "is_new",
-        F.size("grams").cast("long").alias("size"),
+        F.size("grams").alias("size"),
         F.explode(F.transform("grams", lambda gram: F.xxhash64("brand", gram))).alias("gram"),
     )
     commonest_first = Window.partitionBy("name_id").orderBy(F.desc("count"), "gram")
-    rare = (
+    return (
         lookup(grams, grams.groupBy("gram").count(), "gram")
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .where(F.col("left") * scale >= F.col("size") * t)
+        .withColumn("left", F.row_number().over(commonest_first))
+        .withColumn("slack", F.col("left") - _share_of(F.col("size"), threshold))
+        .where(F.col("slack") >= -MAX_SPLITS)
+        .drop("count")
     )
+
+
+def _candidates(grams: DataFrame, threshold: Fraction, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables of ``old_id`` and ``new_id`` that together hold every pair that could match."""
+    members = grams.where("slack >= 0").withColumnRenamed("gram", "block")
+    for n_splits in range(MAX_SPLITS + 1):
+        n_pairs = F.expr("double(count_if(is_old)) * count_if(is_new)")
+        is_crowded = n_pairs > CROWDING * F.sum(F.col("slack") + (n_splits + 1))
+        sizes = members.groupBy("block").agg(is_crowded.alias("is_crowded"))
+        crowded = sizes.where("is_crowded")
+        if n_splits == MAX_SPLITS or crowded.isEmpty():
+            yield _pairs_within(members, n_splits, threshold)
+            return
+        marked = lookup(members, crowded, "block")
+        # Short names can match on the block's trigrams alone, and have no next one to share.
+        is_short = _share_of(F.col("size"), threshold) <= n_splits + 1
+        yield _pairs_within(marked.where(F.isnull("is_crowded") | is_short), n_splits, threshold)
+        members = scratch.save(
+            marked.where("is_crowded")
+            .selectExpr("name_id", "block", "left AS left_before")
+            .join(grams.where(F.col("slack") >= -(n_splits + 1)), "name_id")
+            .where("left < left_before")
+            .withColumn("block", F.xxhash64("block", "gram"))
+            .drop("gram", "left_before")
+        )
+
+
+def _pairs_within(members: DataFrame, n_splits: int, threshold: Fraction) -> DataFrame:
+    """The old and new names of each block that have enough trigrams left to match."""
     old, new = (
-        rare.where(f"is_{side}")
-        .select("gram", "name_id", "size", "left")
-        .toDF("gram", f"{side}_id", f"{side}_size", f"{side}_left")
+        members.where(f"is_{side}")
+        .select("block", "name_id", "size", "left")
+        .toDF("block", f"{side}_id", f"{side}_size", f"{side}_left")
         for side in ("old", "new")
     )
-    can_share_enough = f"least(old_left, new_left) * {scale + t} >= (old_size + new_size) * {t}"
-    return old.join(new, "gram").where(can_share_enough).select("old_id", "new_id").distinct()
+    needed = _share_of(F.col("old_size") + F.col("new_size"), threshold / (1 + threshold))
+    can_match = F.least("old_left", "new_left") + n_splits >= needed
+    return old.join(new, "block").where(can_match).select("old_id", "new_id")

@@ -194,7 +194,8 @@ def match_recoded_goods(
     """Pair vanished goods with new products of the same brand and a similar name."""
     unmatched = recoding.unmatched_names(*_goods_and_staging(spark, data_dir, output_dir))
     threshold = Fraction(min_similarity).limit_denominator(10_000)
-    return recoding.match_recoded(materialize(unmatched, "unmatched-names"), threshold)
+    with temporary_scratch(spark, "recoding") as scratch:
+        return materialize(recoding.match_recoded(unmatched, threshold, scratch), "recoded")
 
 
 def _sync(warehouse: Warehouse, night: steps.Night) -> DataFrame:

@@ -131,12 +131,14 @@ class StreamJob:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_SETTINGS`` while queries start, unless the session has chosen a store."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    if STATE_PROVIDER not in unset:
-        unset = []
+    """While queries start, fill in what the session leaves unset. Each query keeps a copy."""
+    settings = {} if spark.conf.get(STATE_PROVIDER, None) else dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every state partition is a store of its own, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -9,6 +9,7 @@ import pytest
 from nightkeep.operators import catalog, recoding
 from nightkeep.plans import catalog as jobs
 from nightkeep.plans import catalog_sql
+from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -153,8 +154,12 @@ def test_null_codes_block_no_upsert(spark, in_feed, expected):
     assert bag(merged.select("goods_code", "sale_yn")) == bag(expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)])
-def test_recoded_goods_equal_a_comparison_of_all_pairs(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "crowding"),
+    [(Fraction(3, 5), 1000), (Fraction(3, 5), 0), (Fraction(1, 3), 1), (Fraction(1), 0)],
+)
+def test_recoded_goods_equal_a_comparison_of_all_pairs(spark, monkeypatch, threshold, crowding):
+    monkeypatch.setattr(recoding, "CROWDING", crowding)
     rng = random.Random(2)
 
     def named(side):
@@ -177,6 +182,6 @@ def test_recoded_goods_equal_a_comparison_of_all_pairs(spark, threshold):
         frame(spark, "feed_products", records("goodsCode brandName goodsName", *new)),
     )
     assert expected
-    assert bag(recoding.match_recoded(unmatched, threshold)) == bag(
-        (*codes, similarity) for codes, similarity in expected.items()
-    )
+    with temporary_scratch(spark, "recoding") as scratch:
+        found = bag(recoding.match_recoded(unmatched, threshold, scratch))
+    assert found == bag((*codes, similarity) for codes, similarity in expected.items())
