@@ -12,8 +12,9 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_after`` and ``rows_changed``.
 
     A row has changed if ``after`` has it and ``before`` does not, counting repeats and with null
-    equal to null. Removed rows are no change. Both tables are scanned and shuffled once.
+    equal to null. Removed rows and columns are no change. Each table is scanned and shuffled once.
     """
+    before = before.drop(*set(before.columns) - set(after.columns))
     names = [f"c{position}" for position in range(len(before.columns))]
     sides = before.withColumn("_is_after", F.lit(False)).unionByName(
         after.withColumn("_is_after", F.lit(True))

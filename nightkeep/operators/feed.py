@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from nightkeep.functions.json_text import parse_object, parse_object_verbatim, to_number
-from nightkeep.schemas import FEED_PRODUCTS, TEXT
+from nightkeep.schemas import FEED_PRODUCTS, FEED_RESPONSES, TEXT
 
 # The vendor's status code for a successful call.
 SUCCESS_CODE = "0000"
@@ -52,7 +52,7 @@ def listings(responses: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> Da
         "*", F.posexplode_outer("products").alias("place", "product")
     )
     typed = (_typed(F.col(f"product.{name}"), name).alias(name) for name in fields)
-    return flat.select(*responses.columns, "status", "place", *typed)
+    return flat.select(*FEED_RESPONSES.names, "status", "place", *typed)
 
 
 def load_feed(responses: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def _parse(responses: DataFrame, product: DataType, verbatim: Sequence[str]) ->
     )
     size = F.zeroifnull(F.array_size(listed))
     return (
-        responses.withColumn("page", page)
+        responses.select(*FEED_RESPONSES.names, page.alias("page"))
         .withColumns(
             {
                 "status": F.when(~is_valid, INVALID).when(size > 0, OK).otherwise(EMPTY),

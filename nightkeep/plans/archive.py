@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightkeep import defaults
 from nightkeep.functions.dates import day_of, wall_clock
 from nightkeep.functions.flags import YES
-from nightkeep.sources.warehouse import Version, Warehouse
+from nightkeep.plans.steps import stage_counted
+from nightkeep.sources.warehouse import Warehouse
 from nightkeep.threads import run_together
 
 LIKES = "activity_like"
@@ -25,46 +26,34 @@ def archive_deleted_likes(
 ) -> DataFrame:
     """Move likes withdrawn before ``cutoff`` to an archive with a folder per day of deletion.
 
-    The archive is published first, and the likes table then names the archive version that holds
-    its missing rows. A rerun builds on the last version so named, so a stop between the two steps
-    neither loses a row nor archives one twice. Returns the stored rows per destination.
+    The likes table is replaced only after the archive is published. Rows that the archive already
+    holds, after a stop between the two or from an earlier snapshot, are not added again. Returns
+    the stored rows per destination.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     likes = warehouse.read(LIKES)
     moves = ((F.col("del_yn") == YES) & (F.col("del_dt") < wall_clock(cutoff))).eqNullSafe(True)
-    # Rebalancing gathers each day into few files, and splits a day that is too large for a task.
     moving = likes.where(moves).withColumn(DAY_FOLDER, day_of("del_dt"))
-    moving = moving.hint("rebalance", DAY_FOLDER)
-    archived, kept, n_likes = run_together(
+    n_held = 0
+    if earlier := warehouse.latest(ARCHIVE):
+        first_day = moving.agg(F.min(DAY_FOLDER)).first()[0]
+        held = warehouse.open(earlier).where(F.col(DAY_FOLDER) >= F.lit(first_day))
+        n_held, moving = moving.intersectAll(held).count(), moving.exceptAll(held)
+
+    # Rebalancing gathers each day into few files, and splits a day that is too large for a task.
+    by_day = moving.hint("rebalance", DAY_FOLDER)
+    (archived, n_archived), (kept, n_kept), n_likes = run_together(
         spark,
-        lambda: _stage_counted(warehouse, ARCHIVE, moving, DAY_FOLDER),
-        lambda: _stage_counted(warehouse, LIKES, likes.where(~moves)),
+        lambda: stage_counted(warehouse, ARCHIVE, by_day, DAY_FOLDER),
+        lambda: stage_counted(warehouse, LIKES, likes.where(~moves)),
         likes.count,
     )
-    n_archived, n_kept = archived.notes["rows_written"], kept.notes["rows_written"]
-    if n_archived + n_kept != n_likes:
-        raise RuntimeError(f"{n_archived} archived and {n_kept} kept likes are not {n_likes}")
-
-    earlier = _confirmed_archive(warehouse)
-    archive = warehouse.publish(earlier.plus(archived) if earlier else archived)
-    warehouse.publish(kept.noting(archive_version=archive.number))
+    if n_held + n_archived + n_kept != n_likes:
+        raise RuntimeError(f"{n_held + n_archived} archived and {n_kept} kept are not {n_likes}")
+    archived = archived.noting(rows_added=n_archived)
+    warehouse.publish(earlier.plus(archived) if earlier else archived)
+    warehouse.publish(kept.noting(rows_before=n_likes, rows_after=n_kept))
 
     per_day = warehouse.read(ARCHIVE).groupBy(F.col(DAY_FOLDER).cast("string")).count()
     remaining = warehouse.read(LIKES).selectExpr("'kept'", "count(*)")
     return per_day.union(remaining).toDF("destination", "n_rows")
-
-
-def _stage_counted(
-    warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None = None
-) -> Version:
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows_written"))
-    return warehouse.stage(table, counted, partition_by).noting(**written.get)
-
-
-def _confirmed_archive(warehouse: Warehouse) -> Version | None:
-    """The newest archive version whose rows have really left the likes table."""
-    for likes in warehouse.history(LIKES):
-        if number := likes.notes.get("archive_version"):
-            return warehouse.version(ARCHIVE, number)
-    return None

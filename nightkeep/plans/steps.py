@@ -1,7 +1,7 @@
 """The ten nightly jobs as steps that stage the next version of a table.
 
-A step publishes nothing itself. Its version's notes hold ``rows_before``, ``rows_after`` and
-``rows_changed``, so whoever publishes it records the rows and the report in one move.
+A step leaves publishing to its caller. The version's notes hold ``rows_before``, ``rows_after``
+and ``rows_changed``, so the rows and the report are recorded in one move.
 """
 
 import logging
@@ -19,6 +19,7 @@ from nightkeep.operators.changes import TrackedUpdate, compare_tables
 from nightkeep.operators.feed import OnBadFeed
 from nightkeep.operators.joins import spread
 from nightkeep.sources.warehouse import Version, Warehouse
+from nightkeep.threads import run_together
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,15 @@ def stage_update(
     return warehouse.stage(table, after).noting(**counts.get)
 
 
+def stage_counted(
+    warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None = None
+) -> tuple[Version, int]:
+    """Stage ``rows``, counting them while they are written."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("n_rows"))
+    return warehouse.stage(table, counted, partition_by), written.get["n_rows"]
+
+
 def with_comparison(warehouse: Warehouse, staged: Version) -> Version:
     """Note how the staged rows, read back, differ from the table as it stands."""
     counts = compare_tables(warehouse.read(staged.table), warehouse.open(staged))
@@ -87,7 +97,7 @@ def clear_push_fatigue(warehouse: Warehouse) -> Version:
 
 
 def reset_streaks(warehouse: Warehouse, night: Night, activity: DataFrame | None = None) -> Version:
-    """``users`` with lapsed streaks at 0, judged by ``activity`` or else the warehouse's posts."""
+    """``users`` with lapsed streaks at 0, going by ``activity`` or else the warehouse's posts."""
     if activity is None:
         activity = warehouse.read_many("users", "activity")["activity"]
     return stage_update(
@@ -114,7 +124,7 @@ def responses_of_run(responses: DataFrame, run_id: str | None) -> DataFrame:
     """The responses of one run, by default the latest. As a literal, its id prunes the scan."""
     if run_id is None:
         run_id = responses.agg(F.max("run_id")).first()[0]
-    return spread(responses.where(F.col("run_id") == run_id).select(*schemas.FEED_RESPONSES.names))
+    return spread(responses.where(F.col("run_id") == run_id))
 
 
 def load_feed(warehouse: Warehouse, run_id: str | None) -> StagedFeed:
@@ -159,20 +169,13 @@ def delist_missing_goods(warehouse: Warehouse) -> Version:
 def insert_new_goods(warehouse: Warehouse, night: Night) -> Version:
     """``goods`` with the new codes of staging appended. Only the new rows are written."""
     goods, products = warehouse.read_many("goods", "feed_products").values()
-    added = Observation()
     new_rows = catalog.goods_to_insert(goods, products, night.run_ts)
-    staged = warehouse.stage("goods", new_rows.observe(added, F.count("*").alias("n_rows")))
-    n_before, n_added = goods.count(), added.get["n_rows"]
-    return (
-        warehouse.current("goods")
-        .plus(staged)
-        .noting(
-            rows_before=n_before,
-            rows_after=n_before + n_added,
-            rows_added=n_added,
-            rows_changed=n_added,
-        )
+    (staged, n_added), n_before = run_together(
+        warehouse.spark, lambda: stage_counted(warehouse, "goods", new_rows), goods.count
     )
+    appended = warehouse.current("goods").plus(staged).noting(rows_added=n_added)
+    n_after = n_before + n_added
+    return appended.noting(rows_before=n_before, rows_after=n_after, rows_changed=n_added)
 
 
 def sync_goods(warehouse: Warehouse, staged_feed: StagedFeed, night: Night) -> Version:

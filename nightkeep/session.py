@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes products and issues side by side, which then needs no sort of the wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A night generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for each column expression dominates the time to build a plan.

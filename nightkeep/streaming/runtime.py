@@ -1,6 +1,7 @@
 """What all streaming jobs share: where rows arrive, where progress is kept and how they run."""
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
 }
 BACKFILL_BATCHES = 3
 
+# Settings belong to the session, so jobs in several threads take turns to start.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -75,7 +79,7 @@ class StreamJob:
         """Run queries side by side until they have caught up. Each name has its own checkpoint."""
         queries = []
         try:
-            with _state_settings(self._spark):
+            with _STARTING, _state_settings(self._spark):
                 for name, writer in writers.items():
                     checkpoint = self.path_of(f"checkpoints/{name}")
                     writer = writer.option("checkpointLocation", checkpoint)

@@ -100,8 +100,11 @@ def test_a_night_in_the_database_equals_one_on_parquet(spark, messy_dir, output_
     for table, rows in Warehouse(spark, messy_dir).read_many(*schemas.TABLES).items():
         if table == "goods":
             database.replace_rows(table, rows, createTableColumnTypes="goods_code VARCHAR(20)")
+        elif table == "users":
+            types = "continue_num INT, follower_num INT"
+            database.replace_rows(table, rows, createTableColumnTypes=types)
         else:
-            database.replace_rows(table, rows)
+            database.replace_rows(table, rows.drop("del_dt"))
 
     def run():
         report = jobs.run_nightly_in_database(spark, messy_dir, output_dir, database=database)

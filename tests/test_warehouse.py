@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from nightkeep.plans import archive, archive_sql, catalog, counters
 from nightkeep.plans.audits import scan_tables
-from nightkeep.schemas import SchemaError
+from nightkeep.plans.nightly import run_nightly
+from nightkeep.schemas import TABLES, SchemaError
 from nightkeep.sources.folders import Folder, Journal
 from nightkeep.sources.scratch import new_scratch_dir, temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
@@ -18,6 +19,8 @@ from tests.support import (
     at,
     bag,
     frame,
+    page,
+    responses,
     session_settings,
     write_tables,
 )
@@ -42,13 +45,21 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
         scan_tables(spark, data_dir)
 
 
-def test_undeclared_columns_survive_a_job(spark, tmp_path, output_dir):
-    data_dir = write_tables(tmp_path, feed_products=[{"goodsCode": "B"}])
-    goods = arrow_table("goods", [{"goods_code": "A"}]).add_column(0, "id", pyarrow.array([7]))
-    pyarrow.parquet.write_table(goods, tmp_path / "goods.parquet")
-    catalog.insert_new_goods(spark, data_dir, output_dir)
-    after = catalog.delist_missing_goods(spark, data_dir, output_dir)
-    assert bag(after.select("goods_code", "id")) == bag([("A", 7), ("B", None)])
+def test_undeclared_columns_survive_the_jobs(spark, tmp_path, output_dir):
+    tables = {
+        "goods": [{"goods_code": "A"}],
+        "feed_products": [{"goodsCode": "B"}],
+        "feed_responses": responses({"2024-01-16": [page({"goodsCode": "C"})]}),
+    }
+    for name in TABLES:
+        wider = arrow_table(name, tables.get(name, [{}])).add_column(0, "status", [[7]])
+        pyarrow.parquet.write_table(wider, tmp_path / f"{name}.parquet")
+    for job in (catalog.insert_new_goods, run_nightly, catalog.replay_catalog):
+        job(spark, str(tmp_path), output_dir)
+    after = Warehouse(spark, str(tmp_path), output_dir).read_many("goods", "users")
+    statuses = dict(after["goods"].select("goods_code", "status").collect())
+    assert statuses == {"A": 7, "B": None, "C": None}
+    assert after["users"].first().status == 7
 
 
 def test_overwrite_append_and_truncate(spark, warehouse):
@@ -127,3 +138,11 @@ def test_a_stopped_archiving_is_completed_exactly(spark, messy_dir, output_dir,
     assert bag(archived) + bag(warehouse.read(archive.LIKES)) == likes_before
     recounted = counters.recount_activity_likes(spark, messy_dir, output_dir)
     assert bag(recounted) == bag(counters.recount_activity_likes(spark, messy_dir))
+
+
+def test_a_newer_snapshot_archives_only_its_further_rows(spark, tmp_path, output_dir):
+    withdrawn = {"id": 1, "del_yn": "Y", "del_dt": at("2023-12-01 10:00")}
+    for copies in (2, 3):
+        data_dir = write_tables(tmp_path / f"{copies}", activity_like=[withdrawn] * copies + [{}])
+        report = archive.archive_deleted_likes(spark, data_dir, output_dir)
+        assert bag(report) == bag([("2023-12-01", copies), ("kept", 1)])
