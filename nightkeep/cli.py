@@ -27,6 +27,7 @@ from nightkeep.plans import (
     learning,
     nightly,
     streaks,
+    versions,
 )
 from nightkeep.session import build_session
 from nightkeep.streaming import counters as counter_streams
@@ -63,6 +64,7 @@ JOBS = _jobs_in(
     feed,
     catalog,
     archive,
+    versions,
     database,
     audits,
     engagement,

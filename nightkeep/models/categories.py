@@ -13,7 +13,9 @@ from nightkeep.functions.dates import wall_clock
 from nightkeep.operators.joins import lookup
 
 # Each feature starts with this many imagined goods, spread over the categories by their size.
-SMOOTHING = 2.0
+SMOOTHING = 1.0
+# Terms of use and prices mostly repeat what the brand says, so each counts as this much of a word.
+WEAK_FIELD_WEIGHT = 0.3
 
 
 def mark_targets(goods: DataFrame, recent_from: date) -> DataFrame:
@@ -59,9 +61,10 @@ def predict_categories(sorted_goods: DataFrame, targets: DataFrame) -> DataFrame
 
 def accuracy(targets: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row: how many target rows have a category already, and the share predicted right."""
-    judged = lookup(targets.where(_is_labelled()), predictions, "goods_code")
-    return judged.selectExpr(
-        "count(*) AS held_back_rows", "avg(int(predicted_category <=> category_id)) AS accuracy"
+    labels = targets.where(_is_labelled()).groupBy("goods_code", "category_id").count()
+    return labels.join(predictions, "goods_code", "left").selectExpr(
+        "zeroifnull(sum(count)) AS held_back_rows",
+        "sum(if(predicted_category = category_id, count, 0)) / sum(count) AS accuracy",
     )
 
 
@@ -72,9 +75,8 @@ def _is_labelled() -> Column:
 def _features(goods: DataFrame, keep: str) -> DataFrame:
     """One row per goods row and hashed ``feature``, with its ``weight``.
 
-    The terms of use are long and repeat within a brand, so all their words together weigh as much
-    as one word of the name. Every row has the feature ``any``, and so gets a score for every
-    category even if all else is null.
+    Every row has the feature ``any``, and so gets a score for every category even if all else is
+    null.
     """
 
     def words(column: str) -> Column:
@@ -89,14 +91,11 @@ def _features(goods: DataFrame, keep: str) -> DataFrame:
         "price": F.expr("array(string(floor(log2(coalesce(sale_price, discount_price)))))"),
     }
     by_field = F.create_map(*(part for name, v in fields.items() for part in (F.lit(name), v)))
+    is_weak = F.col("field").isin("terms", "price")
+    weight = F.when(is_weak, F.try_divide(F.lit(WEAK_FIELD_WEIGHT), F.size("tokens"))).otherwise(1)
     return (
         goods.select(keep, F.explode(by_field).alias("field", "tokens"))
-        .selectExpr(
-            keep,
-            "field",
-            "if(field = 'terms', try_divide(1, size(tokens)), 1) AS weight",
-            "tokens",
-        )
+        .withColumn("weight", weight)
         .selectExpr(keep, "field", "weight", "explode(tokens) AS token")
         .where("token IS NOT NULL")
         .select(keep, F.xxhash64("field", "token").alias("feature"), "weight")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import wall_clock
 from nightkeep.functions.flags import is_live
+from nightkeep.operators.combiners import distinct
 from nightkeep.operators.joins import lookup, stack
 from nightkeep.operators.updates import KeyedUpdate, update_from
 
@@ -179,7 +180,7 @@ def corrections(parent: DataFrame, children: Children) -> DataFrame:
 
 def _distinct_children(children: Children) -> DataFrame:
     """One row per key, counter and counted value; ``slot`` is the counter's position."""
-    return stack(
+    counted = stack(
         *(
             child.where(is_live())
             .where(f"{counter.foreign_key} IS NOT NULL AND {counter.counted} IS NOT NULL")
@@ -190,7 +191,8 @@ def _distinct_children(children: Children) -> DataFrame:
             )
             for slot, (counter, child) in enumerate(children.items())
         )
-    ).dropDuplicates()
+    )
+    return distinct(counted)
 
 
 def _count(slot: int) -> Column:

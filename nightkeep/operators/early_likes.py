@@ -1,14 +1,15 @@
 """The likes that a post gets in its first hour.
 
 Posts and likes meet on post *and* clock hour, which spreads a popular post's likes over its whole
-life. However often a post's id repeats, at most two rows describe any one of its clock hours, so
-repeats multiply no like.
+life, and likes travel in bundles, which keeps even a viral hour to few rows. However often a
+post's id repeats, at most two rows describe any one of its clock hours.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.functions.flags import is_live
+from nightkeep.operators.combiners import bundle
 
 
 def first_hours(activity: DataFrame) -> DataFrame:
@@ -36,8 +37,9 @@ def match(hours: DataFrame, likes: DataFrame) -> DataFrame:
         F.col("reg_dt").alias("liked_at"),
     )
     return (
-        given.dropna()
+        bundle(given.dropna(), ["activity_id", "hour"])
         .join(hours, ["activity_id", "hour"])
+        .selectExpr("activity_id", "opens_at", "closes_at", "inline(arrays_zip(like_id, liked_at))")
         .where("liked_at >= opens_at OR liked_at < closes_at")
         .select("activity_id", "like_id", "liked_at")
     )

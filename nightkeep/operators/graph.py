@@ -113,11 +113,13 @@ def _merges(ties: DataFrame) -> DataFrame:
     A vertex points to whichever of itself and its neighbours hashes lowest. Following a few such
     pointers costs joins of vertices and saves whole steps over the far more numerous ties.
     """
+    # With the filter that a lookup adds, all uses of the pointers share one shuffle.
     pointers = (
         ties.selectExpr(
             "explode(array(low, high)) AS uid",
             "if(xxhash64(low) <= xxhash64(high), low, high) AS lower",
         )
+        .where("uid IS NOT NULL")
         .groupBy("uid")
         .agg(F.min_by("lower", F.xxhash64("lower")).alias("into"))
     )

@@ -29,7 +29,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_matched_{key}" for key in keys}
-    other = per_key.dropna(subset=keys).withColumnsRenamed(renamed)
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    other = per_key.where(has_key).withColumnsRenamed(renamed)
     same = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(other, same, how).drop(*renamed.values())
 

@@ -222,18 +222,6 @@ def rehearse_restart(
     return resume_nightly(spark, data_dir, output_dir, **night)
 
 
-def restore_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str, version: int
-) -> DataFrame:
-    """Undo later changes by publishing an earlier version again; version 0 is the snapshot.
-
-    No job puts goods back on sale, so this is the way back after a bad feed was propagated.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    restored = warehouse.version(table, version).unchanged().noting(restored_version=version)
-    return steps.publish_and_read(warehouse, restored)
-
-
 def change_report(
     spark: SparkSession,
     data_dir: str,

@@ -91,9 +91,10 @@ def publish_and_read(warehouse: Warehouse, staged: Version) -> DataFrame:
 
 def clear_push_fatigue(warehouse: Warehouse) -> Version:
     """An empty ``push_fatigue``."""
-    n_rows = warehouse.read("push_fatigue").count()
-    emptied = warehouse.current("push_fatigue").emptied()
-    return emptied.noting(rows_before=n_rows, rows_after=0, rows_changed=0)
+    pushes = warehouse.read("push_fatigue")
+    emptied = warehouse.stage("push_fatigue", pushes.limit(0))
+    n_before, n_after = run_together(warehouse.spark, pushes.count, warehouse.open(emptied).count)
+    return emptied.noting(rows_before=n_before, rows_after=n_after, rows_changed=0)
 
 
 def reset_streaks(warehouse: Warehouse, night: Night, activity: DataFrame | None = None) -> Version:

@@ -64,10 +64,6 @@ class Version:
         """A new version with the same rows and no notes."""
         return replace(self, notes={}, number=0)
 
-    def emptied(self) -> "Version":
-        """A new version with the same columns and no rows."""
-        return Version(self.table, self.schema)
-
 
 class Warehouse:
     """A snapshot in ``data_dir`` and the versions that jobs publish over it in ``output_dir``.
@@ -184,8 +180,8 @@ class Warehouse:
         return self.publish(earlier.plus(staged) if earlier else staged)
 
     def truncate(self, table: str, **notes: Any) -> Version:
-        """Empty the table and keep its columns. No row is read or written."""
-        return self.publish(self.current(table).emptied().noting(**notes))
+        """Empty the table and keep its columns."""
+        return self.overwrite(table, self.read(table).limit(0), **notes)
 
     def path_of(self, name: str) -> str:
         """The folder for a table or other stored state."""

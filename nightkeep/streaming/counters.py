@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
 from nightkeep.operators import counters
+from nightkeep.operators.combiners import distinct
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming.runtime import Arrivals, StreamJob
 from nightkeep.streaming.upserts import keep_latest
@@ -56,10 +57,9 @@ def stream_push_fatigue(
 ) -> DataFrame:
     """Count each user's distinct pushes per calendar day. A late push counts for its own day."""
     job = StreamJob(Warehouse(spark, data_dir, output_dir), "push_fatigue", arrivals)
+    pushes = job.sources("push_fatigue")["push_fatigue"]
     per_day = (
-        job.sources("push_fatigue")["push_fatigue"]
-        .dropna()
-        .dropDuplicates()
+        distinct(pushes.dropna())
         .groupBy("uid", day_of("sent_at").alias("push_day"))
         .agg(
             F.count("*").alias("n_pushes"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
 from nightkeep.operators import early_likes, streaks
+from nightkeep.operators.combiners import distinct
 from nightkeep.operators.joins import stack
 from nightkeep.schemas import ACTIVITY, POST_DAY
 from nightkeep.sources.day_folders import read_posts_by_day
@@ -46,7 +47,7 @@ def stream_activity_ingest(
     job = StreamJob(warehouse, "activity_ingest", arrivals)
     posts = job.sources("activity")["activity"]
     is_complete = F.expr("id IS NOT NULL AND uid IS NOT NULL AND reg_dt IS NOT NULL")
-    landed = posts.where(is_complete).dropDuplicates().withColumn(POST_DAY, day_of("reg_dt"))
+    landed = distinct(posts.where(is_complete)).withColumn(POST_DAY, day_of("reg_dt"))
     rejected = posts.where(~is_complete)
     by_day, quarantine = warehouse.path_of(POSTS_BY_DAY), warehouse.path_of(POSTS_QUARANTINE)
     job.run(

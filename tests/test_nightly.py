@@ -1,11 +1,12 @@
 """Running, stopping and resuming a whole night."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from nightkeep.operators import counters
-from nightkeep.plans import catalog_sql, feed_sql, nightly, nightly_sql
+from nightkeep.plans import catalog_sql, feed_sql, nightly, nightly_sql, versions
 from nightkeep.plans.catalog import insert_new_goods, sync_catalog_unguarded
 from nightkeep.plans.nightly_sql import TABLES_AFTER_NIGHT
 from nightkeep.sources.warehouse import Warehouse
@@ -94,12 +95,16 @@ def test_the_jobs_started_by_name_add_up_to_a_night(spark, messy_dir, output_dir
 
 def test_an_earlier_version_can_be_restored(spark, messy_dir, output_dir):
     def restore(version):
-        return nightly.restore_table(spark, messy_dir, output_dir, table="goods", version=version)
+        return versions.restore_table(spark, messy_dir, output_dir, table="goods", version=version)
 
     good = bag(insert_new_goods(spark, messy_dir, output_dir))
     assert bag(sync_catalog_unguarded(spark, messy_dir, output_dir)) != good
     assert_matches_sql(restore(0), messy_dir, "FROM goods")
-    assert bag(restore(1)) == bag(Warehouse(spark, messy_dir, output_dir).read("goods")) == good
+    assert bag(restore(1)) == good
+    assert bag(versions.show_table(spark, messy_dir, output_dir, table="goods")) == good
+    history = versions.table_history(spark, messy_dir, output_dir, table="goods", last=2)
+    restored = {row.version: json.loads(row.notes)["restored_version"] for row in history.collect()}
+    assert restored == {4: 1, 3: 0}
     with pytest.raises(LookupError):
         restore(9)
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from nightkeep.cli import JOBS
-from nightkeep.operators import early_likes
+from nightkeep.operators import combiners, early_likes
 from nightkeep.plans import feed_sql
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming import results_sql, upserts
@@ -176,6 +176,18 @@ def test_the_first_hour_includes_its_start_but_not_its_end(spark):
     assert {row.liked_at for row in matches.collect()} == {at(t) for t in is_early if is_early[t]}
 
 
+def test_a_hot_key_leaves_each_batch_as_one_bundle_of_distinct_rows(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr(
+        "nullif(id % 7, 0) AS value", "if(id % 3 = 0, NULL, 1) AS key", "string(id % 2) AS other"
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        bundles = combiners.bundle(rows, ["key"]).collect()
+    assert len(bundles) == 2 * 6
+    assert {len(row.value) for row in bundles} == {7 * 2}
+    unpacked = {(v, row.key, other) for row in bundles for v, other in zip(row.value, row.other)}
+    assert unpacked == set(bag(rows))
+
+
 def test_merging_upserted_folders_loses_no_key(spark, empty_dir, output_dir, monkeypatch):
     monkeypatch.setattr(upserts, "FOLDERS_PER_MERGE", 3)
     warehouse = Warehouse(spark, empty_dir, output_dir)
