@@ -16,6 +16,7 @@ from nightkeep.operators.catalog import as_goods, new_products
 from nightkeep.operators.feed import OnBadFeed, is_sound, run_totals
 from nightkeep.operators.joins import lookup, stack
 from nightkeep.operators.updates import KeyedUpdate, update_from
+from nightkeep.sources.scratch import local_table
 
 PRICE_FIELDS = ("goodsCode", "salePrice", "discountPrice", "discountRate")
 
@@ -49,14 +50,21 @@ def run_health(summary: DataFrame, runs: Sequence[str]) -> DataFrame:
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     last_listed = F.max(F.when(F.col("run_id").isin(*runs), F.col("run_id"))).over(before)
     is_coded = F.col("goods_code").isNotNull()
-    totals = (
-        summary.withColumns({"compared_with": earlier, "last_listed": last_listed})
-        .groupBy("run_id", "compared_with")
+    parts = (
+        summary.withColumn("last_listed", last_listed)
+        .groupBy("run_id", "last_listed")
         .agg(
             *(F.sum(c).alias(c) for c in ("invalid_responses", "empty_responses", "n_products")),
-            F.zeroifnull(F.sum(F.when(~is_coded, F.col("n_products")))).alias("n_codeless"),
+            F.sum(F.when(is_coded, 0).otherwise(F.col("n_products"))).alias("n_codeless"),
             F.count_if(is_coded).alias("n_codes"),
-            F.count_if(is_coded & F.expr("last_listed = compared_with")).alias("n_kept"),
+        )
+    )
+    totals = (
+        parts.withColumn("compared_with", earlier)
+        .groupBy("run_id", "compared_with")
+        .agg(
+            *(F.sum(c).alias(c) for c in parts.drop("run_id", "last_listed").columns),
+            F.expr("sum(if(last_listed = compared_with, n_codes, 0))").alias("n_kept"),
         )
     )
     sizes = totals.selectExpr("run_id AS compared_with", "n_codes AS n_before")
@@ -221,6 +229,6 @@ def _run_ids(runs: Sequence[str]) -> Column:
 
 def _numbered(summary: DataFrame, runs: Sequence[str]) -> DataFrame:
     """The coded rows of ``runs``, with ``run_no`` as the run's position among them."""
-    run_no = (F.array_position(_run_ids(runs), F.col("run_id")) - 1).cast("int")
-    numbered = summary.select("goods_code", run_no.alias("run_no"), "prices")
-    return numbered.where("goods_code IS NOT NULL AND run_no >= 0")
+    numbers = local_table(summary.sparkSession, list(enumerate(runs)), "run_no int, run_id string")
+    numbered = summary.where("goods_code IS NOT NULL").join(numbers, "run_id")
+    return numbered.select("goods_code", "run_no", "prices")

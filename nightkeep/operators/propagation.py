@@ -51,13 +51,14 @@ def propagate(
         .sortWithinPartitions("sender")
         .persist()
     )
+    each_shard = F.explode(F.sequence(F.lit(0), n_shards(F.col("uid")) - 1))
+    own_sender = sender("uid", F.col("shard"))
     try:
         placed.count()
         state = start(links)
         for step in range(1, iterations + 1):
-            copies = state.withColumn("shard", F.explode(F.sequence(F.lit(1), n_shards(state.uid))))
-            outgoing = copies.withColumn("sender", sender("uid", F.col("shard") - 1))
-            state = receive(placed.join(outgoing.drop("uid", "shard"), "sender"))
+            outgoing = state.withColumn("shard", each_shard).withColumn("sender", own_sender)
+            state = receive(placed.join(outgoing, "sender"))
             if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 state = scratch.save(state)
         return state

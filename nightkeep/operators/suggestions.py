@@ -12,7 +12,7 @@ followers that also follows very many. Paths through hubs are therefore counted,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.operators.joins import lookup, stack
@@ -65,36 +65,49 @@ def _scores_around_hubs(
     if len(hubs) > MAX_HUBS:
         raise ValueError(f"at most {MAX_HUBS} hubs fit in a mask")
     via_hub = F.col("via").isin(*hubs)
-    bits = F.map_from_arrays(F.lit(list(hubs)), F.lit([1 << n for n in range(len(hubs))]))
-    mask = F.bit_or(bits[F.col("via")].cast("long"))
-    hubs_followed = follows.where(via_hub).groupBy("uid").agg(mask.alias("hubs"))
+    bits = F.lit([1 << position for position in range(len(hubs))]).cast("array<long>")
+    mask = F.bit_or(F.when(via_hub, F.map_from_arrays(F.lit(list(hubs)), bits)[F.col("via")]))
     followed_by = onward.where(via_hub).groupBy("suggested_uid").agg(mask.alias("hub_fans"))
-
-    def per_hub(rows: DataFrame, column: str) -> DataFrame:
-        in_mask = F.filter(F.map_values(bits), lambda bit: F.col(column).bitwiseAND(bit) != 0)
-        return rows.withColumn("hub", F.explode(in_mask))
-
-    # Among candidates that the same hubs follow, only the smallest uids can be shortlisted.
-    length = top + SHORTLIST_MARGIN
-    contenders = top_per_key(followed_by, "hub_fans", ["suggested_uid"], length)
-    by_hubs_alone = (
-        per_hub(hubs_followed.select("hubs").distinct(), "hubs")
-        .join(per_hub(contenders, "hub_fans"), "hub")
-        .groupBy("hubs", "suggested_uid")
-        .count()
+    hub_followers = (
+        follows.groupBy("uid")
+        .agg(mask.alias("hubs"), F.count("*").alias("n_following"))
+        .where("hubs IS NOT NULL")
     )
-    shortlists = top_per_key(by_hubs_alone, "hubs", [F.desc("count"), "suggested_uid"], length)
-    offered = _not_followed(
-        lookup(hubs_followed, shortlists.select("hubs", "suggested_uid"), "hubs", "inner"), follows
+    shortlists = _shortlists(hub_followers, followed_by, bits, top + SHORTLIST_MARGIN)
+    # Only the user and the accounts they follow can be struck off, so later ranks cannot matter.
+    offered = lookup(hub_followers, shortlists, "hubs", "inner").where(
+        F.col("rank") <= F.col("n_following") + 1 + top
     )
-    served = offered.groupBy("uid", "hubs").count().where(F.col("count") >= top).drop("count")
+    best_offered = top_per_key(_not_followed(offered, follows), "uid", ["rank"], top)
+    served = best_offered.where(F.col("place") == top).select("uid", "hubs")
 
     listed = lookup(follows, served, "uid").where(F.isnull("hubs") | ~via_hub).join(onward, "via")
     pairs = (
-        stack(listed, offered.join(served, ["uid", "hubs"], "left_semi"))
+        stack(listed, best_offered.join(served, "uid", "left_semi"))
         .groupBy("uid", "suggested_uid")
         .agg(F.count("via").alias("n_listed"), F.max("hubs").alias("hubs"))
     )
     return lookup(pairs, followed_by, "suggested_uid").selectExpr(
         "uid", "suggested_uid", "n_listed + zeroifnull(bit_count(hubs & hub_fans)) AS n_shared"
     )
+
+
+def _shortlists(
+    hub_followers: DataFrame, followed_by: DataFrame, bits: Column, length: int
+) -> DataFrame:
+    """For each set of ``hubs`` that someone follows, its best candidates and their ``rank``."""
+
+    def per_hub(rows: DataFrame, mask: str) -> DataFrame:
+        in_mask = F.filter(bits, lambda bit: F.col(mask).bitwiseAND(bit) != 0)
+        return rows.withColumn("hub", F.explode(in_mask))
+
+    # Among candidates that the same hubs follow, only the smallest uids can be shortlisted.
+    contenders = top_per_key(followed_by, "hub_fans", ["suggested_uid"], length)
+    scores = (
+        per_hub(hub_followers.select("hubs").distinct(), "hubs")
+        .join(per_hub(contenders, "hub_fans"), "hub")
+        .groupBy("hubs", "suggested_uid")
+        .count()
+    )
+    best = top_per_key(scores, "hubs", [F.desc("count"), "suggested_uid"], length)
+    return best.selectExpr("hubs", "suggested_uid", "place AS rank")

@@ -122,7 +122,8 @@ class StreamJob:
         """
         warehouse, name = self.warehouse, f"backfill_{table}"
         if chosen := warehouse.latest(name):
-            if chosen.notes["snapshot"] != warehouse.data_dir:
+            # Beside an inbox, a newer snapshot only supplies the tables that are at rest.
+            if chosen.notes["snapshot"] != warehouse.data_dir and not self._arrivals.inbox_dir:
                 raise ValueError(f"this backfill was begun from {chosen.notes['snapshot']}")
             return chosen
         rows = warehouse.read(table)

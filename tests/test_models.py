@@ -86,6 +86,21 @@ def test_lapses_are_ranked_and_calibrated(spark, medium_dir, output_dir):
     assert notes["area_under_roc"] == pytest.approx(area)
 
 
+def test_steady_posters_are_at_less_risk_than_occasional_ones(spark, tmp_path):
+    rng = random.Random(8)
+    steady, occasional = range(40), range(40, 160)
+    posts = [
+        {"uid": uid, "reg_dt": at("2024-01-14 23:59:59") - timedelta(days=days_ago)}
+        for uid in (*steady, *occasional)
+        for days_ago in range(40)
+        if rng.random() < (0.9 if uid in steady else 0.2)
+    ]
+    data_dir = write_tables(tmp_path, activity=[*posts, *posts[::7], {}, {"uid": 1}])
+    risk = dict(learning.predict_streak_lapse(spark, data_dir).collect())
+    assert mean(risk[uid] for uid in steady if uid in risk) == pytest.approx(0.1, abs=0.08)
+    assert mean(risk[uid] for uid in occasional if uid in risk) == pytest.approx(0.8, abs=0.08)
+
+
 def test_posts_from_the_forecast_day_on_do_not_reach_the_model(spark, messy_dir, tmp_path):
     posts = messy_tables(seed=1)["activity"]
     earlier = [post for post in posts if post["reg_dt"] and post["reg_dt"] < at("2024-01-15")]
@@ -132,6 +147,23 @@ def test_recommendations_are_unseen_articles_that_beat_the_most_liked(
     assert (notes["hits"], notes["most_liked_hits"]) == (hits, plain_hits)
 
 
+def test_planted_tastes_are_found_and_a_reader_of_nearly_all_gets_the_rest(spark, tmp_path):
+    rng = random.Random(9)
+    shelves = [range(start, start + 20) for start in (0, 20, 40)]
+    likes = [(uid, article) for uid in range(600) for article in rng.sample(shelves[uid % 3], 8)]
+    likes += [(600, article) for article in range(1500)] + [(601, 1500), (601, 1501), (None, 1502)]
+    given = {"del_yn": "N", "reg_dt": at("2024-01-01")}
+    rows = [row | given for row in records("uid content_id", *likes)]
+    data_dir = write_tables(
+        tmp_path,
+        app_content=[{"id": article, "del_yn": "N"} for article in range(1503)],
+        content_like=[*rows, *rows[::5], {}],
+    )
+    offers = learning.recommend_content(spark, data_dir).collect()
+    assert mean(row.content_id in shelves[row.uid % 3] for row in offers if row.uid < 600) > 0.95
+    assert sorted(row[1:] for row in offers if row.uid == 600) == [(1, 1500), (2, 1501)]
+
+
 def test_ranks_run_on_across_partitions(spark):
     rows = spark.range(3000).selectExpr("id", "id % 3 AS key")
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -72,6 +72,7 @@ def test_order_batches_and_stops_do_not_change_the_result(
     tables, sql = STREAMS[job]
     rows = messy_tables(seed=1)
     upsert = upserts.UpsertTable.upsert
+    monkeypatch.setattr(upserts, "FOLDERS_PER_MERGE", 2)
 
     def stop_after_storing(self, changes, batch_id):
         upsert(self, changes, batch_id)
