@@ -179,20 +179,25 @@ def corrections(parent: DataFrame, children: Children) -> DataFrame:
 
 
 def _distinct_children(children: Children) -> DataFrame:
-    """One row per key, counter and counted value; ``slot`` is the counter's position."""
-    counted = stack(
-        *(
-            child.where(is_live())
-            .where(f"{counter.foreign_key} IS NOT NULL AND {counter.counted} IS NOT NULL")
-            .select(
-                F.col(counter.foreign_key).alias(counter.key),
-                F.lit(slot).alias("slot"),
-                F.col(counter.counted).alias("counted"),
-            )
-            for slot, (counter, child) in enumerate(children.items())
-        )
+    """The key and ``slot``, a counter's position, once for each value that the counter counts.
+
+    The two follow counters count the same pairs from either end, so those are shuffled only once.
+    """
+    key, slots = key_of(children), {counter: slot for slot, counter in enumerate(children)}
+    both_ends = FOLLOWING in children and FOLLOWERS in children
+    pairs = (
+        child.where(is_live())
+        .selectExpr(f"{c.foreign_key} AS {key}", f"{slots[c]} AS slot", f"{c.counted} AS counted")
+        .where(f"{key} IS NOT NULL AND counted IS NOT NULL")
+        for c, child in children.items()
+        if not (both_ends and c == FOLLOWERS)
     )
-    return distinct(counted)
+    counted = distinct(stack(*pairs))
+    if not both_ends:
+        return counted.drop("counted")
+    other_slot = f"if(slot = {slots[FOLLOWING]}, {slots[FOLLOWERS]}, NULL)"
+    ends = counted.selectExpr(f"stack(2, {key}, slot, counted, {other_slot}) AS ({key}, slot)")
+    return ends.where("slot IS NOT NULL")
 
 
 def _count(slot: int) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +109,10 @@ def run_nightly(
             return [steps.clear_push_fatigue(warehouse)]
         if table == "goods":
             return _stage_catalog(warehouse, night)
-        updated = _apply_jobs(table, tables[table], tables, night)
-        return [steps.with_comparison(warehouse, warehouse.stage(table, updated))]
+        staged = warehouse.stage(table, _apply_jobs(table, tables[table], tables, night))
+        key = counters.key_of(counters.COUNTERS_OF[table])
+        assigned = chain.from_iterable(ASSIGNED_BY[table].values())
+        return [steps.with_comparison(warehouse, staged, [key, *assigned])]
 
     published, failures = [], {}
     for table, outcome in run_each(spark, stage, ("goods", *ASSIGNED_BY, "push_fatigue")).items():
@@ -260,7 +262,7 @@ def _apply_jobs(
     updates = [counters.counter_update(rows, counters.children_of(wanted, tables))]
     if table == "users":
         updates.append(streaks.streak_reset(rows, tables["activity"], night.as_of, night.zone))
-    return update_from(rows, wanted[0].key, *updates)
+    return update_from(rows, counters.key_of(wanted), *updates)
 
 
 def _run_table(warehouse: Warehouse, table: str, night: Night) -> DataFrame:
@@ -276,10 +278,13 @@ def _stage_catalog(warehouse: Warehouse, night: Night) -> list[Version]:
     staged_feed = steps.load_feed(warehouse, night.run_id)
     if staged_feed.is_refused_by(night):
         return [_skipped(warehouse, "feed_products"), _skipped(warehouse, "goods")]
+
+    def stage_goods() -> Version:
+        synced = steps.sync_goods(warehouse, staged_feed, night)
+        return steps.with_comparison(warehouse, synced, ["goods_code", "sale_yn"])
+
     return run_together(
-        warehouse.spark,
-        lambda: steps.with_comparison(warehouse, staged_feed.products),
-        lambda: steps.with_comparison(warehouse, steps.sync_goods(warehouse, staged_feed, night)),
+        warehouse.spark, lambda: steps.with_comparison(warehouse, staged_feed.products), stage_goods
     )
 
 

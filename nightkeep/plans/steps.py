@@ -78,9 +78,16 @@ def stage_counted(
     return warehouse.stage(table, counted, partition_by), written.get["n_rows"]
 
 
-def with_comparison(warehouse: Warehouse, staged: Version) -> Version:
-    """Note how the staged rows, read back, differ from the table as it stands."""
-    counts = compare_tables(warehouse.read(staged.table), warehouse.open(staged))
+def with_comparison(
+    warehouse: Warehouse, staged: Version, columns: Sequence[str] = ("*",)
+) -> Version:
+    """Note how the staged rows, read back, differ from the table as it stands.
+
+    For an update by key, the key and the assigned ``columns`` give the same counts as whole rows,
+    since all rows of a key get the same values and the other columns stay.
+    """
+    before, after = warehouse.read(staged.table), warehouse.open(staged)
+    counts = compare_tables(before.select(*columns), after.select(*columns))
     return staged.noting(**counts.first().asDict())
 
 

@@ -24,7 +24,8 @@ class Database:
     """A database and the number of ``connections`` that a scan or load may hold to it.
 
     ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``. ``names``
-    gives the database's own name for any table that it calls differently.
+    gives the database's own name for any table that it calls differently. ``writers`` lowers the
+    connections of a load, for a database in which concurrent inserts get in each other's way.
     """
 
     def __init__(
@@ -34,11 +35,13 @@ class Database:
         options: Mapping[str, str] | None = None,
         connections: int = 8,
         names: Mapping[str, str] | None = None,
+        writers: int | None = None,
     ) -> None:
         self._spark = spark
         self._url = url
         self._options = dict(options or {})
         self._names = dict(names or {})
+        self._writers = writers
         self.connections = connections
         zones = spark._jvm.java.util.TimeZone
         if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
@@ -172,7 +175,8 @@ class Database:
 
     def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.write.options(**self._source_options(table) | options)
-        writer.save(format="jdbc", mode=mode, truncate="true")
+        writers = self._writers or self.connections
+        writer.save(format="jdbc", mode=mode, truncate="true", numPartitions=writers)
 
     def _execute(self, statement: str) -> int:
         with self._connection() as connection:
@@ -217,7 +221,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:nightkeep_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url, connections=4)
+        yield Database(spark, url, connections=4, writers=1)
     finally:
         # Derby confirms a drop by throwing.
         with suppress(Py4JJavaError):
