@@ -80,10 +80,12 @@ def _respelled_values(text_fields: Sequence[str], number_fields: Sequence[str])
 
     It starts at the colon and looks back for the name last, which makes scanning cheap.
     """
+    # A nested value is brackets around strings, other plain text and further nested values.
     flat = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
     nested = rf"[\[{{](?:{flat})*+[\]}}]"
     for _ in range(_VERBATIM_DEPTH - 1):
         nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
+    # Text suffers from any respelling, a number only if a double might not hold it exactly.
     cases = (
         rf'(?=\s*+(?:{value}))(?<="(?:{"|".join(names)})"\s{{0,16}}:)'
         for names, value in (

@@ -57,6 +57,7 @@ def page_rank(members: DataFrame, edges: DataFrame, iterations: int, damping: fl
         from_pool = members.select(F.col("uid").alias("dst"), F.lit(1 / max(n_members, 1)))
         to_members = stack(lookup(edges, following, "src"), from_pool.toDF("dst", "weight"))
         stranded = lookup(to_members, following.selectExpr("src AS dst"), "dst", "left_anti")
+        # A weightless link from the pool to itself keeps it there if everyone follows someone.
         to_pool = (
             stack(stranded, local_table(spark, [(0.0,)], "weight double"))
             .groupBy("src")

@@ -199,6 +199,7 @@ def match_recoded_goods(
 
 
 def _sync(warehouse: Warehouse, night: steps.Night) -> DataFrame:
+    # Both schemas are checked before anything is written.
     warehouse.read_many("goods", "feed_responses")
     staged_feed = steps.load_feed(warehouse, night.run_id)
     if staged_feed.is_refused_by(night):

@@ -148,6 +148,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str | None = None, **options: Any
     ) -> Version:
         """Write ``rows`` where no reader looks yet. They may derive from the table itself."""
+        # The leading letter keeps partition discovery from reading the id as a number.
         folder = f"{self.path_of(table)}/write=w{uuid.uuid4().hex}"
         rows.write.options(**options).parquet(folder, partitionBy=partition_by)
         return Version(table, rows.schema, (folder,), partition_by=partition_by)
