@@ -114,6 +114,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--inbox-dir", help="default: backfill from the data folder")
         command.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
         command.add_argument("--backfill", action="store_true", help="stream the data folder too")
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     elif kind in _PARSERS:
         required = parameter.default is parameter.empty or isinstance(parameter.default, date)
         command.add_argument(

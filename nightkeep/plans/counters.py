@@ -73,7 +73,8 @@ def recount_activity_incremental(
     """Refresh only the post counters whose likes or replies changed at or after ``since``.
 
     ``run_ts`` is published with the table as the next run's ``since``, so a failed write moves
-    nothing forward. It must not be later than the moment the snapshot was taken.
+    nothing forward. It must not be later than the moment the snapshot was taken. Rows that arrive
+    later with an older stamp are left to the full recount.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     since = since or _stored_since(warehouse) or defaults.PREVIOUS_RECOUNT

@@ -79,16 +79,18 @@ def stream_early_likes(
     job = StreamJob(warehouse, "early_likes", arrivals)
     posts, likes = job.sources("activity", "activity_like").values()
 
-    # A replayed batch may append its hours twice, which matches no further like.
     hours_folder = job.path_of("first_hours")
     Folder(spark, hours_folder).create()
-    job.run(
-        first_hours=posts.writeStream.foreachBatch(
-            lambda batch, _: early_likes.first_hours(batch).write.parquet(hours_folder, "append")
-        )
-    )
+
+    def store_hours(batch: DataFrame, _: int) -> None:
+        """A replayed batch may append its hours twice, which matches no further like."""
+        early_likes.first_hours(batch).write.parquet(hours_folder, mode="append")
+
     hours = job.files(hours_folder, early_likes.first_hours(posts).schema)
     matches = early_likes.match(hours, likes)
     stored = UpsertTable(warehouse, "early_likes", matches.schema, early_likes.one_per_like)
-    job.run(matches=matches.writeStream.foreachBatch(stored.upsert))
+    job.run_chained(
+        first_hours=posts.writeStream.foreachBatch(store_hours),
+        matches=matches.writeStream.foreachBatch(stored.upsert),
+    )
     return early_likes.per_post(stored.read())

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -36,18 +37,20 @@ class Arrivals:
     """Where a job's rows come from: Parquet files that appear in ``<inbox_dir>/<table>/``.
 
     With ``backfill``, or without an ``inbox_dir``, the tables of the snapshot are streamed too.
+    With ``every``, such as ``"1 minute"``, the job keeps looking for files until it is stopped.
     """
 
     inbox_dir: str | None = None
     files_per_batch: int = 1000
     backfill: bool = False
+    every: str | None = None
 
 
 class StreamJob:
     """The sources and checkpoints of one streaming job.
 
-    A run takes all files that have arrived, batch by batch, and ends. Running the job again with
-    the same ``output_dir`` goes on from the last finished batch, after a failure too.
+    By default a run takes all files that have arrived, batch by batch, and ends. Running the job
+    again with the same ``output_dir`` goes on from the last finished batch, after a failure too.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, arrivals: Arrivals) -> None:
@@ -76,20 +79,29 @@ class StreamJob:
         return self.warehouse.path_of(f"streams/{self._name}/{name}")
 
     def run(self, **writers: DataStreamWriter) -> None:
-        """Run queries side by side until they have caught up. Each name has its own checkpoint."""
-        queries = []
+        """Run queries side by side until all end or one fails. Each name has its own checkpoint."""
+        every, queries = self._arrivals.every, []
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         try:
             with _STARTING, _state_settings(self._spark):
                 for name, writer in writers.items():
                     checkpoint = self.path_of(f"checkpoints/{name}")
-                    writer = writer.option("checkpointLocation", checkpoint)
-                    queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
 
+    def run_chained(self, **writers: DataStreamWriter) -> None:
+        """Run queries of which each reads what the one before writes, so that all catch up."""
+        if self._arrivals.every:
+            self.run(**writers)
+        else:
+            for name, writer in writers.items():
+                self.run(**{name: writer})
+
     def _pin_origins(self) -> None:
         """A checkpoint is only good for the sources it was made with, so refuse any others."""
         inbox_dir = self._arrivals.inbox_dir
@@ -112,9 +124,19 @@ class StreamJob:
             per_batch = min(self._arrivals.files_per_batch, max(1, n_files // BACKFILL_BATCHES))
             streams.append(self.files(backfill.folders[0], schema, per_batch))
         if self._arrivals.inbox_dir:
-            streams.append(self.files(f"{self._arrivals.inbox_dir}/{table}", schema))
+            inbox = f"{self._arrivals.inbox_dir}/{table}"
+            self._check_files(table, inbox)
+            streams.append(self.files(inbox, schema))
         return stack(*streams)
 
+    def _check_files(self, table: str, inbox: str) -> None:
+        """Check one of the files that have arrived, if any, against the declared schema."""
+        try:
+            schemas.checked_schema(table, self._spark.read.parquet(inbox).schema)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+
     def _backfill(self, table: str) -> Version:
         """The files to stream a table from, chosen once so that a restart finds the same.
 

@@ -1,10 +1,13 @@
 """Starting jobs from the command line."""
 
+import shutil
+
 import pytest
 
 from nightkeep import cli
 from nightkeep.plans import nightly, streaks_sql
 from nightkeep.sources.warehouse import Warehouse
+from nightkeep.streaming import results_sql
 from tests.support import assert_matches_sql
 
 
@@ -25,3 +28,12 @@ def test_the_night_must_be_named(messy_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run_nightly", messy_dir])
     assert "required: --as-of, --run-ts" in capsys.readouterr().err
+
+
+def test_a_stream_gets_its_inbox(spark, messy_dir, tmp_path):
+    inbox = tmp_path / "inbox" / "push_fatigue"
+    inbox.mkdir(parents=True)
+    shutil.copy(f"{messy_dir}/push_fatigue.parquet", inbox)
+    result = str(tmp_path / "result")
+    cli.main(["stream_push_fatigue", "unused", "--inbox-dir", str(inbox.parent), "--save", result])
+    assert_matches_sql(spark.read.parquet(result), messy_dir, results_sql.DAILY_PUSHES)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from nightkeep.cli import JOBS
 from nightkeep.operators import combiners, early_likes
 from nightkeep.plans import feed_sql
+from nightkeep.schemas import SchemaError
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming import results_sql, upserts
 from nightkeep.streaming.feed import RESPONSES_QUARANTINE
-from nightkeep.streaming.posts import POSTS_BY_DAY
+from nightkeep.streaming.posts import POSTS_BY_DAY, stream_early_likes
 from nightkeep.streaming.runtime import STATE_SETTINGS, Arrivals
 from tests.messy import messy_tables
 from tests.support import (
@@ -129,6 +132,40 @@ def test_an_inbox_can_take_over_from_a_backfill_in_place(
         count_pushes(arrivals=arrivals)
 
 
+def test_a_running_job_matches_a_like_that_came_before_its_post(
+    spark, empty_dir, output_dir, arrivals, deliver
+):
+    row = {"id": 1, "activity_id": 1, "del_yn": "N", "reg_dt": at("2024-01-15 09:00")}
+    deliver("activity_like", [row])
+    deliver("activity", [])
+    keep_running = replace(arrivals, every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_early_likes, spark, empty_dir, output_dir, arrivals=keep_running)
+        try:
+            while len(queries := spark.streams.active) < 2 and not job.done():
+                time.sleep(0.1)
+            for query in queries:
+                query.processAllAvailable()
+            deliver("activity", [row])
+            for query in queries * 2:
+                query.processAllAvailable()
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(job.result()) == bag([(1, 1, row["reg_dt"])])
+
+
+def test_an_inbox_may_be_empty_but_not_lack_a_column(spark, tmp_path, empty_dir, arrivals):
+    inbox = tmp_path / "inbox" / "content_like"
+    inbox.mkdir(parents=True)
+    assert JOBS["stream_content_likes"](spark, empty_dir, arrivals=arrivals).isEmpty()
+    flagless = arrow_table("content_like", [{"uid": 1}]).drop_columns("del_yn")
+    pyarrow.parquet.write_table(flagless, inbox / "0.parquet")
+    with pytest.raises(SchemaError, match="content_like.del_yn is missing"):
+        JOBS["stream_content_likes"](spark, empty_dir, arrivals=arrivals)
+
+
 def test_a_late_post_joins_the_runs_on_both_sides(spark, empty_dir, output_dir, arrivals, deliver):
     def after_posts_on(*days):
         deliver("activity", [{"uid": 1, "reg_dt": at(f"2024-01-0{day} 12:00")} for day in days])
