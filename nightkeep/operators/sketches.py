@@ -10,8 +10,10 @@ from nightkeep.functions.flags import is_live
 from nightkeep.operators.engagement import live_posts
 from nightkeep.operators.joins import lookup, stack
 
-# 2^13 HyperLogLog buckets give a standard error near 1%; small sets stay small and near exact.
-HLL_LOG_BUCKETS = 13
+# HyperLogLog with 2^13 buckets has a standard error near 1%, and with 2^15 half of that. There is
+# a sketch for every post but only one for each day. Small sets stay small and near exact.
+POST_LOG_BUCKETS = 13
+DAY_LOG_BUCKETS = 15
 # A quantile's rank is off by at most 1 / 4000 of the values.
 QUANTILE_ACCURACY = 4000
 # A key's estimated rows are off by less than 0.1% of all rows.
@@ -25,7 +27,7 @@ def author_reach(activity: DataFrame, likes: DataFrame, replies: DataFrame) -> D
     audiences = (
         reactions.dropna()
         .groupBy(F.col("activity_id").alias("id"))
-        .agg(F.hll_sketch_agg("uid", HLL_LOG_BUCKETS).alias("audience"))
+        .agg(F.hll_sketch_agg("uid", POST_LOG_BUCKETS).alias("audience"))
     )
     return (
         lookup(live_posts(activity), audiences, "id", "inner")
@@ -39,7 +41,7 @@ def active_users(activity: DataFrame, windows: Sequence[int]) -> DataFrame:
     daily = (
         activity.where("uid IS NOT NULL AND reg_dt IS NOT NULL")
         .groupBy(day_of("reg_dt").alias("day"))
-        .agg(F.hll_sketch_agg("uid", HLL_LOG_BUCKETS).alias("posters"))
+        .agg(F.hll_sketch_agg("uid", DAY_LOG_BUCKETS).alias("posters"))
     )
     estimates = (
         F.expr(f"hll_sketch_estimate(hll_union_agg(posters) FILTER (WHERE age < {days}))").alias(
