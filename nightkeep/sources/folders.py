@@ -38,11 +38,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """As ``create_file``, for text in UTF-8."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all. An existing one is an error."""
         pending = self._new_path(self._path, f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(pending, self._new_path(self._path, name)):
