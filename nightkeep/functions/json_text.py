@@ -1,9 +1,11 @@
 """Strict and lossless reading of loosely typed JSON."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+import pyarrow
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -14,6 +16,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from nightkeep.functions.exact_json import read_document
+from nightkeep.shipping import ship_package
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,80 +26,76 @@ _STRICT = {
 }
 _END_MARK = "_end_7f3a9c51d2e8"
 _DECIMAL_TEXT = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+# No encoder needs to escape a letter or digit, but a field name could hide behind that.
+_ESCAPED_LETTER = r"\\u00(?:3[0-9]|[46][1-9a-fA-F]|[57][0-9aA]|5[fF])"
+
+
+def parse_objects(
+    rows: DataFrame,
+    text: str,
+    into: str,
+    schema: StructType,
+    text_fields: Sequence[str] = (),
+    number_fields: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``text`` as a struct, or null unless it is exactly one JSON object that fits ``schema``.
+
+    The named fields hold exactly what was written. Spark's parser respells a value that it reads as
+    a string (``1.50`` becomes ``1.5``, an object loses its layout) and refuses very long or deep
+    ones. Only the documents where that may have happened leave the JVM, to be read again.
+    """
+    ship_package(rows.sparkSession)
+    marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
+
+    @F.arrow_udf(schema)
+    def read_exactly(texts: pyarrow.Array) -> pyarrow.Array:
+        documents = [read_document(body, schema) if body else None for body in texts.to_pylist()]
+        return pyarrow.array(documents, to_arrow_type(schema))
+
+    body, quick, is_doubtful = F.col(text), F.col("_quick"), F.col("_is_doubtful")
+    exact = read_exactly(F.when(is_doubtful, body))
+    return (
+        rows.withColumn("_quick", _parse_whole(body, marked))
+        .withColumn("_is_doubtful", quick.isNull() | may_mislead(body, text_fields, number_fields))
+        .withColumn(into, F.when(is_doubtful, exact).otherwise(quick.dropFields(_END_MARK)))
+        .drop("_quick", "_is_doubtful")
+    )
 
-# Deeper values are still read whole, but in Spark's compact spelling.
-_VERBATIM_DEPTH = 16
-# Well-formed JSON holds no raw control character, so this one can mark places in it.
-_CUT = "\x01"
 
+def may_mislead(text: Column, text_fields: Sequence[str], number_fields: Sequence[str]) -> Column:
+    """Whether Spark's parser might accept ``text`` and yet not give what was written.
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    The search starts at colons and looks back for a name last, which makes it cheap. Where white
+    space hides the name, the value's shape alone decides.
+    """
+    # Text suffers from any respelling, a number only if a double might not hold it exactly.
+    cases = [
+        rf'(?=\s*+(?:{value}))(?<=(?:"(?:{"|".join(names)})"\s?|\s\s):)'
+        for names, value in (
+            (text_fields, r"[\[{]|-0|-?\d++[.eE]"),
+            (number_fields, r"[-.\d]{16}|[-.\d]++[eE]"),
+        )
+        if names
+    ]
+    is_disguised = text.contains(_END_MARK) | (text.contains("\\u00") & text.rlike(_ESCAPED_LETTER))
+    return is_disguised | text.rlike(rf':(?!\s?")(?:{"|".join(cases)})') if cases else is_disguised
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct, or null unless it is exactly one JSON object that fits ``schema``.
+def _parse_whole(text: Column, item: StructType) -> Column:
+    """``from_json``, but null if anything follows the first value, which that alone ignores.
 
-    ``from_json`` alone ignores whatever follows the first value. The text is therefore parsed as
-    the head of a list whose second item, a mark, is found in its place only if nothing follows.
+    The text is parsed as the head of a list whose second and last item must be a mark.
     """
-    item = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
     wrapper = StructType().add("items", ArrayType(item)).add("malformed", StringType())
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["malformed"].isNull() & F.get(parsed["items"], 1)[_END_MARK]
-        return F.when(whole, F.get(parsed["items"], 0))
-
-    return _once(F.from_json(wrapped, wrapper, _STRICT), unwrap)
-
-
-def parse_object_verbatim(
-    text: Column, schema: StructType, text_fields: Sequence[str], number_fields: Sequence[str]
-) -> Column:
-    """As ``parse_object``, with the named fields read as strings of exactly what was written.
-
-    Spark respells a non-string value that it reads as a string: ``1.50`` becomes ``1.5``, a long
-    number passes through a double and an object loses its layout. The rare well-formed document
-    in which that would show is parsed again with such values quoted.
-    """
-    respelled = _respelled_values(text_fields, number_fields)
-    pieces = F.split(F.regexp_replace(text, respelled, f"$1{_CUT}$2{_CUT}"), _CUT)
-    quoted = F.array_join(F.transform(pieces, _quote_every_second), "")
+        items = parsed["items"]
+        whole = parsed["malformed"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
+        return F.when(whole, F.get(items, 0))
 
-    def exact(parsed: Column) -> Column:
-        lossy = parsed.isNotNull() & text.rlike(respelled)
-        return F.when(lossy, parse_object(quoted, schema)).otherwise(parsed)
-
-    return _once(parse_object(text, schema), exact)
-
-
-def _quote_every_second(piece: Column, index: Column) -> Column:
-    as_string = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
-    return F.when(index.bitwiseAND(1) == 1, as_string).otherwise(piece)
-
-
-def _respelled_values(text_fields: Sequence[str], number_fields: Sequence[str]) -> str:
-    """A pattern whose two groups are the colon after one of these fields' names, and the value.
-
-    It starts at the colon and looks back for the name last, which makes scanning cheap.
-    """
-    # A nested value is brackets around strings, other plain text and further nested values.
-    flat = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
-    nested = rf"[\[{{](?:{flat})*+[\]}}]"
-    for _ in range(_VERBATIM_DEPTH - 1):
-        nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
-    # Text suffers from any respelling, a number only if a double might not hold it exactly.
-    cases = (
-        rf'(?=\s*+(?:{value}))(?<="(?:{"|".join(names)})"\s{{0,16}}:)'
-        for names, value in (
-            (text_fields, r"[\[{]|-0|-?\d++[.eE]"),
-            (number_fields, r"[-.\d]{16}|[-.\d]++[eE]"),
-        )
-        if names
-    )
-    return rf'(:(?!\s?")(?:{"|".join(cases)})\s*+)({nested}|[-+.\deE]++)'
+    # As the argument of a lambda, the parse is evaluated once however often it is mentioned.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap)[0]
 
 
 def to_number(text: Column, kind: DataType) -> Column:
@@ -104,7 +105,7 @@ def to_number(text: Column, kind: DataType) -> Column:
     """
     exact = kind if isinstance(kind, DecimalType) else DecimalType(19, 0)
     # Rounding an exact decimal such as 1e-999999999 would take minutes or throw.
-    negligible = F.abs(text.try_cast("double")) < 1e-40
-    number = F.when(negligible, "0").otherwise(text).try_cast(exact).try_cast(kind)
+    size = F.abs(text.try_cast("double"))
+    number = F.when(size < 1e-40, "0").when(size < 1e40, text).try_cast(exact).try_cast(kind)
     is_plain = text.rlike(r"\A[0-9]{1,9}\z")
     return F.when(is_plain, text.try_cast(kind)).when(text.rlike(_DECIMAL_TEXT), number)

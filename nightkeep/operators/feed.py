@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from nightkeep.functions.json_text import parse_object, parse_object_verbatim, to_number
+from nightkeep.functions.json_text import parse_objects, to_number
 from nightkeep.schemas import FEED_PRODUCTS, FEED_RESPONSES, TEXT
 
 # The vendor's status code for a successful call.
@@ -32,13 +32,13 @@ class OnBadFeed(StrEnum):
 
 
 def with_status(responses: DataFrame) -> DataFrame:
-    """Add ``status`` and ``n_products``, without building any product.
+    """Add ``status`` and ``n_products``, without building whole products.
 
     A response is valid if its body is a JSON object with the success code and an object
     ``result`` whose ``goodsList`` is absent, null or an array of objects only. It is then
     ``ok`` if it has products and ``empty`` if not.
     """
-    return _parse(responses, StructType(), ()).drop("products")
+    return _parse(responses, StructType([FEED_PRODUCTS["goodsCode"]]), ()).drop("products")
 
 
 def listings(responses: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> DataFrame:
@@ -124,12 +124,8 @@ def _parse(responses: DataFrame, product: DataType, verbatim: Sequence[str]) ->
     """Add ``status``, ``n_products`` and ``products``, which is null for an invalid response."""
     result = StructType([StructField("goodsList", ArrayType(product))])
     envelope = StructType([StructField("code", TEXT), StructField("result", result)])
-    if verbatim:
-        numbers = [name for name in verbatim if name in NUMBER_FIELDS]
-        texts = [name for name in verbatim if name not in NUMBER_FIELDS]
-        page = parse_object_verbatim(F.col("body"), envelope, texts, numbers)
-    else:
-        page = parse_object(F.col("body"), envelope)
+    numbers = [name for name in verbatim if name in NUMBER_FIELDS]
+    texts = [name for name in verbatim if name not in NUMBER_FIELDS]
     listed = F.col("page.result.goodsList")
     is_valid = (
         F.col("page.code").eqNullSafe(SUCCESS_CODE)
@@ -137,8 +133,9 @@ def _parse(responses: DataFrame, product: DataType, verbatim: Sequence[str]) ->
         & (listed.isNull() | F.forall(listed, lambda item: item.isNotNull()))
     )
     size = F.zeroifnull(F.array_size(listed))
+    declared = responses.select(*FEED_RESPONSES.names)
     return (
-        responses.select(*FEED_RESPONSES.names, page.alias("page"))
+        parse_objects(declared, "body", "page", envelope, texts, numbers)
         .withColumns(
             {
                 "status": F.when(~is_valid, INVALID).when(size > 0, OK).otherwise(EMPTY),
