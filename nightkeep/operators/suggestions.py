@@ -3,111 +3,197 @@
 Listing every path user -> via -> candidate is quadratic in a *hub*, an account with very many
 followers that also follows very many. Paths through hubs are therefore counted, not listed:
 
-* Users who follow the same hubs get the same counts from them, so the best candidates by hubs
-  alone are found once for each such set. That is its *shortlist*.
-* A candidate that is neither shortlisted nor reached by an ordinary path ranks below everything on
-  the shortlist. It cannot matter if the user is free to follow enough shortlisted accounts.
-* For any other user, all paths are listed after all. The result is exact either way.
+* A candidate whom no ordinary path reaches matters only if it is among the user's best by hubs
+  alone. Users who follow the same hubs share one *shortlist* of those.
+* Shortlists are worked out tile by tile, a block of hub sets against a block of candidates, by
+  counting in memory. Only the best few of a tile become rows.
+* A user who already follows most of the shortlist gets one of their own. The result is exact.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
 
+import numpy as np
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.operators.joins import lookup, stack
 from nightkeep.operators.ranking import top_per_key
+from nightkeep.shipping import ship_package
+from nightkeep.sources.scratch import Scratch
+from nightkeep.threads import run_together
 
-# A set of hubs is a bit mask in one 64-bit integer. Paths through further accounts are listed.
-MAX_HUBS = 63
-SHORTLIST_MARGIN = 25
+SHORTLIST_MARGIN = 10
+SETS_PER_TILE = 1024
+CANDIDATES_PER_TILE = 32_768
+# The paths through an ordinary account are listed in cells of at most this many squared.
+CELL_SIDE = 1024
+PAIR = ["uid", "suggested_uid"]
 
 
-def find_hubs(edges: DataFrame, min_paths: int) -> list[int]:
-    """The accounts through which most paths run, if more than ``min_paths`` do."""
-    busiest = (
-        edges.selectExpr("stack(2, src, true, dst, false) AS (uid, outgoing)")
-        .groupBy("uid")
-        .agg(F.count_if("outgoing").alias("n_out"), F.expr("count_if(NOT outgoing) AS n_in"))
-        .withColumn("n_paths", F.expr("double(n_in) * n_out"))
-        .where((F.col("n_out") > SHORTLIST_MARGIN) & (F.col("n_paths") > min_paths))
-        .orderBy(F.desc("n_paths"), "uid")
-    )
-    return [row.uid for row in busiest.take(MAX_HUBS)]
-
-
-def suggest_follows(edges: DataFrame, top: int, hubs: Sequence[int] = ()) -> DataFrame:
+def suggest_follows(edges: DataFrame, top: int, hub_paths: int, scratch: Scratch) -> DataFrame:
     """Each user's ``top`` candidates by the number of followed accounts that follow them.
 
-    ``edges`` are distinct and are read several times. ``hubs`` changes the cost, never the result.
+    ``edges`` are distinct and are read several times. An account with more than ``hub_paths`` paths
+    through it is a hub, which changes the cost and never the result. With the number of edges as
+    that limit, there are fewer hubs than its square root.
     """
     follows, onward = edges.toDF("uid", "via"), edges.toDF("via", "suggested_uid")
-    if hubs:
-        scores = _scores_around_hubs(follows, onward, top, hubs)
+    busy = scratch.save(_busy_accounts(edges, hub_paths))
+    n_hubs, n_wide = busy.selectExpr("count_if(is_hub)", "count_if(NOT is_hub)").first()
+    hubs = busy.where("is_hub").select("via")
+    ordinary = lookup(follows, hubs, "via", "left_anti") if n_hubs else follows
+    paths = _paths_by_cell(ordinary, onward, busy) if n_wide else ordinary.join(onward, "via")
+    if n_hubs:
+        scores = _scores_around_hubs(paths, follows, onward, hubs, top, scratch)
     else:
-        paths = follows.join(onward, "via")
-        scores = paths.groupBy("uid", "suggested_uid").agg(F.count("*").alias("n_shared"))
-    best_first = [F.desc("n_shared"), "suggested_uid"]
-    return top_per_key(_not_followed(scores, follows), "uid", best_first, top).select(
-        "uid", "place", "suggested_uid", "n_shared"
-    )
+        scores = paths.groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
+    best = _best(_not_followed(scores, follows), "uid", top)
+    return best.select("uid", "place", "suggested_uid", "n_shared")
+
+
+def _best(scores: DataFrame, key: str, length: int) -> DataFrame:
+    return top_per_key(scores, key, [F.desc("n_shared"), "suggested_uid"], length)
 
 
 def _not_followed(pairs: DataFrame, follows: DataFrame) -> DataFrame:
-    pair = ["uid", "suggested_uid"]
-    return pairs.where("uid != suggested_uid").join(follows.toDF(*pair), pair, "left_anti")
+    return pairs.where("uid != suggested_uid").join(follows.toDF(*PAIR), PAIR, "left_anti")
+
+
+def _busy_accounts(edges: DataFrame, hub_paths: int) -> DataFrame:
+    """The hubs, and the other accounts whose paths need a grid of more than one cell."""
+    return (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (via, outgoing)")
+        .groupBy("via")
+        .agg(F.count_if("outgoing").alias("n_out"), F.expr("count_if(NOT outgoing) AS n_in"))
+        .selectExpr(
+            "via",
+            f"n_out > {SHORTLIST_MARGIN} AND double(n_in) * n_out > {hub_paths} AS is_hub",
+            f"ceil(n_in / {CELL_SIDE}) AS n_rows",
+            f"ceil(n_out / {CELL_SIDE}) AS n_columns",
+            f"double(n_in) * n_out > {CELL_SIDE**2} AS is_wide",
+        )
+        .where("is_hub OR is_wide")
+    )
+
+
+def _dealt(
+    rows: DataFrame, key: str, own: dict[str, Column], other: dict[str, Column]
+) -> DataFrame:
+    """Give each row one position on its own axis of a grid, and every position on the other."""
+    places = {name: F.pmod(F.xxhash64(key), size) for name, size in own.items()}
+    first = F.lit(0).cast("long")
+    every = {name: F.explode(F.sequence(first, size - 1)) for name, size in other.items()}
+    return rows.withColumns(places | every)
+
+
+def _paths_by_cell(follows: DataFrame, onward: DataFrame, busy: DataFrame) -> DataFrame:
+    """The join on ``via``, split by the size of its output, which Spark's planner cannot see."""
+    row, column = ({axis: F.coalesce(f"n_{axis}s", F.lit(1))} for axis in ("row", "column"))
+    cell = ["via", "row", "column"]
+    tasks = int(follows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(ends: DataFrame, key: str, own: dict, other: dict) -> DataFrame:
+        sized = lookup(ends, busy.where("NOT is_hub"), "via")
+        return _dealt(sized, key, own, other).select(key, *cell).repartition(tasks, *cell)
+
+    followers = in_cells(follows, "uid", row, column)
+    return followers.join(in_cells(onward, "suggested_uid", column, row), cell)
 
 
 def _scores_around_hubs(
-    follows: DataFrame, onward: DataFrame, top: int, hubs: Sequence[int]
+    paths: DataFrame,
+    follows: DataFrame,
+    onward: DataFrame,
+    hubs: DataFrame,
+    top: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Exact ``n_shared`` for a set of pairs that includes every user's ``top``."""
-    if len(hubs) > MAX_HUBS:
-        raise ValueError(f"at most {MAX_HUBS} hubs fit in a mask")
-    via_hub = F.col("via").isin(*hubs)
-    bits = F.lit([1 << position for position in range(len(hubs))]).cast("array<long>")
-    mask = F.bit_or(F.when(via_hub, F.map_from_arrays(F.lit(list(hubs)), bits)[F.col("via")]))
-    followed_by = onward.where(via_hub).groupBy("suggested_uid").agg(mask.alias("hub_fans"))
-    hub_followers = (
-        follows.groupBy("uid")
-        .agg(mask.alias("hubs"), F.count("*").alias("n_following"))
-        .where("hubs IS NOT NULL")
-    )
-    shortlists = _shortlists(hub_followers, followed_by, bits, top + SHORTLIST_MARGIN)
-    # Only the user and the accounts they follow can be struck off, so later ranks cannot matter.
-    offered = lookup(hub_followers, shortlists, "hubs", "inner").where(
-        F.col("rank") <= F.col("n_following") + 1 + top
+
+    def hubs_of(ends: DataFrame, key: str, name: str) -> DataFrame:
+        own = lookup(ends, hubs, "via", "left_semi").groupBy(key)
+        return scratch.save(own.agg(F.sort_array(F.collect_list("via")).alias(name)))
+
+    followers, candidates = run_together(
+        paths.sparkSession,
+        lambda: hubs_of(follows, "uid", "hubs"),
+        lambda: hubs_of(onward, "suggested_uid", "hub_fans"),
     )
-    best_offered = top_per_key(_not_followed(offered, follows), "uid", ["rank"], top)
-    served = best_offered.where(F.col("place") == top).select("uid", "hubs")
-
-    listed = lookup(follows, served, "uid").where(F.isnull("hubs") | ~via_hub).join(onward, "via")
-    pairs = (
-        stack(listed, best_offered.join(served, "uid", "left_semi"))
-        .groupBy("uid", "suggested_uid")
-        .agg(F.count("via").alias("n_listed"), F.max("hubs").alias("hubs"))
+    by_hubs = _best_by_hubs(followers, candidates, follows, top, scratch)
+    pairs = stack(paths, by_hubs).groupBy(*PAIR).agg(F.count("via").alias("n_listed"))
+    return lookup(lookup(pairs, candidates, "suggested_uid"), followers, "uid").selectExpr(
+        *PAIR, "n_listed + zeroifnull(array_size(array_intersect(hubs, hub_fans))) AS n_shared"
     )
-    return lookup(pairs, followed_by, "suggested_uid").selectExpr(
-        "uid", "suggested_uid", "n_listed + zeroifnull(bit_count(hubs & hub_fans)) AS n_shared"
+
+
+def _best_by_hubs(
+    followers: DataFrame, candidates: DataFrame, follows: DataFrame, top: int, scratch: Scratch
+) -> DataFrame:
+    """Each follower's ``top`` candidates by hubs alone, among those they are free to follow."""
+    length = top + SHORTLIST_MARGIN
+    hub_sets = followers.groupBy("hubs").agg(F.min("uid").alias("uid"))
+    # Among candidates that the same hubs follow, only the smallest uids can be shortlisted.
+    contenders = top_per_key(candidates, "hub_fans", ["suggested_uid"], length)
+    shortlists = _shortlists(hub_sets, contenders, length).join(hub_sets, "uid").drop("uid")
+    offered = scratch.save(
+        lookup(followers, shortlists, "hubs", "inner")
+        .join(follows.toDF(*PAIR).withColumn("is_followed", F.lit(True)), PAIR, "left")
+        .selectExpr(*PAIR, "place", "is_followed IS NULL AND uid != suggested_uid AS is_free")
     )
+    best = top_per_key(offered.where("is_free"), "uid", ["place"], top).select(PAIR)
+    is_used_up = (F.count("*") == length) & (F.count_if("is_free") < top)
+    unserved = offered.groupBy("uid").agg(is_used_up.alias("is_used_up")).where("is_used_up")
+    askers, n_askers = scratch.save_counted(followers.join(unserved, "uid", "left_semi"))
+    if not n_askers:
+        return best
+    barred = follows.toDF(*PAIR).join(askers, "uid", "left_semi").union(askers.select("uid", "uid"))
+    return best.union(_shortlists(askers, candidates, top, barred).select(PAIR))
 
 
 def _shortlists(
-    hub_followers: DataFrame, followed_by: DataFrame, bits: Column, length: int
+    askers: DataFrame, candidates: DataFrame, length: int, barred: DataFrame | None = None
 ) -> DataFrame:
-    """For each set of ``hubs`` that someone follows, its best candidates and their ``rank``."""
-
-    def per_hub(rows: DataFrame, mask: str) -> DataFrame:
-        in_mask = F.filter(bits, lambda bit: F.col(mask).bitwiseAND(bit) != 0)
-        return rows.withColumn("hub", F.explode(in_mask))
+    """For each ``uid`` with its ``hubs``, the best candidates that are not ``barred`` for it."""
+    ship_package(askers.sparkSession)
+    n_askers, n_candidates = run_together(askers.sparkSession, askers.count, candidates.count)
+    row = {"row": F.lit(-(-n_askers // SETS_PER_TILE))}
+    column = {"column": F.lit(-(-n_candidates // CANDIDATES_PER_TILE))}
+    askers = _dealt(askers, "uid", row, column)
+    if barred is not None:
+        per_tile = _dealt(barred, "suggested_uid", column, {}).groupBy("uid", "column")
+        lists = per_tile.agg(F.collect_list("suggested_uid").alias("barred"))
+        askers = askers.join(lists, ["uid", "column"], "left")
+
+    def count_tile(asking: pyarrow.Table, block: pyarrow.Table) -> pyarrow.Table:
+        return _best_in_tile(asking, block, length)
 
-    # Among candidates that the same hubs follow, only the smallest uids can be shortlisted.
-    contenders = top_per_key(followed_by, "hub_fans", ["suggested_uid"], length)
     scores = (
-        per_hub(hub_followers.select("hubs").distinct(), "hubs")
-        .join(per_hub(contenders, "hub_fans"), "hub")
-        .groupBy("hubs", "suggested_uid")
-        .count()
+        askers.groupBy("row", "column")
+        .cogroup(_dealt(candidates, "suggested_uid", column, row).groupBy("row", "column"))
+        .applyInArrow(count_tile, "uid long, suggested_uid long, n_shared long")
     )
-    best = top_per_key(scores, "hubs", [F.desc("count"), "suggested_uid"], length)
-    return best.selectExpr("hubs", "suggested_uid", "place AS rank")
+    return _best(scores, "uid", length)
+
+
+def _best_in_tile(asking: pyarrow.Table, block: pyarrow.Table, length: int) -> pyarrow.Table:
+    block = block.sort_by("suggested_uid")
+    uids, fans = block["suggested_uid"].to_numpy(), block["hub_fans"].combine_chunks()
+    links = pyarrow.table({"hub": fans.flatten(), "place": fans.value_parent_indices()})
+    per_hub = links.group_by("hub", use_threads=False).aggregate([("place", "list")])
+    followed = defaultdict(lambda: np.empty(0, np.int64))
+    for hub, places in zip(per_hub["hub"].to_pylist(), per_hub["place_list"]):
+        followed[hub] = places.values.to_numpy()
+
+    found = [np.empty((3, 0), np.int64)]
+    for asker in asking.to_pylist():
+        shared = np.zeros(len(uids), np.int64)
+        for hub in asker["hubs"]:
+            shared[followed[hub]] += 1
+        if barred := asker.get("barred"):
+            shared[np.isin(uids, barred)] = 0
+        places = np.flatnonzero(shared)
+        if len(places) > length:
+            places = places[np.argpartition(places - shared[places] * len(uids), length)[:length]]
+        found.append(np.array([np.full(len(places), asker["uid"]), uids[places], shared[places]]))
+    return pyarrow.table(dict(zip([*PAIR, "n_shared"], np.hstack(found))))

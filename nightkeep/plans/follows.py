@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightkeep.operators import follows, graph, suggestions
-from nightkeep.sources.scratch import Scratch
+from nightkeep.sources.scratch import materialize, temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -57,8 +57,9 @@ def follow_suggestions(
 ) -> DataFrame:
     """Suggest to each member the accounts most followed by the accounts that they follow."""
     live_edges = follows.edges(*_users_and_follow(spark, data_dir, output_dir))
-    edges, n_edges = Scratch(spark, "edges").save_counted(live_edges)
-    return suggestions.suggest_follows(edges, top, suggestions.find_hubs(edges, min_paths=n_edges))
+    with temporary_scratch(spark, "suggestions") as scratch:
+        edges, n_edges = scratch.save_counted(live_edges)
+        return materialize(suggestions.suggest_follows(edges, top, n_edges, scratch), "suggestions")
 
 
 def _users_and_follow(

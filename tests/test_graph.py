@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightkeep.operators import graph, propagation, suggestions
-from nightkeep.sources.scratch import local_table
+from nightkeep.sources.scratch import local_table, temporary_scratch
 from tests.support import bag
 
 N_USERS = 150
@@ -56,22 +57,51 @@ def test_page_rank_with_sharded_senders_equals_the_plain_iteration(spark, hub_gr
     assert sum(found) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("hubs", [[], HUBS, list(range(suggestions.MAX_HUBS))], ids=len)
-def test_suggestions_are_exact_whichever_accounts_are_hubs(spark, hub_graph, hubs):
+def suggestions_by_counting(pairs):
     following = defaultdict(set)
-    for src, dst in hub_graph:
+    for src, dst in pairs:
         following[src].add(dst)
-    expected = []
-    for uid in range(N_USERS):
+    for uid in list(following):
         shared = Counter(other for via in following[uid] for other in following[via])
         candidates = shared.keys() - following[uid] - {uid}
         best = sorted((-shared[other], other) for other in candidates)[:5]
-        expected += [(uid, place, other, -n) for place, (n, other) in enumerate(best, start=1)]
+        yield from ((uid, place, other, -n) for place, (n, other) in enumerate(best, start=1))
 
-    edges = local_table(spark, list(hub_graph), "src long, dst long")
-    assert bag(suggestions.suggest_follows(edges, 5, hubs)) == bag(expected)
 
+def suggested(spark, pairs, hub_paths):
+    edges = local_table(spark, list(pairs), "src long, dst long")
+    with temporary_scratch(spark, "trial") as scratch:
+        return bag(suggestions.suggest_follows(scratch.save(edges), 5, hub_paths, scratch))
 
-def test_hubs_are_the_accounts_with_most_paths(spark, hub_graph):
-    edges = local_table(spark, list(hub_graph), "src long, dst long")
-    assert sorted(suggestions.find_hubs(edges, min_paths=2000)) == HUBS
+
+@pytest.mark.parametrize("hub_paths", [0, 2000, 10**9])
+def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, hub_graph, monkeypatch, hub_paths):
+    for size in ("SETS_PER_TILE", "CANDIDATES_PER_TILE", "CELL_SIDE"):
+        monkeypatch.setattr(suggestions, size, 7)
+    assert suggested(spark, hub_graph, hub_paths) == bag(suggestions_by_counting(hub_graph))
+
+
+@pytest.mark.parametrize("n_hubs", [40, 100])
+def test_paths_through_many_overlapping_hubs_are_not_listed(spark, monkeypatch, n_hubs):
+    rng, users = random.Random(n_hubs), range(1000, 1800)
+    pairs = {(hub, uid) for hub in range(n_hubs) for uid in rng.sample(users, 200)}
+    pairs |= {(uid, hub) for uid in users for hub in rng.sample(range(n_hubs), n_hubs // 4)}
+    not_followed, n_scored = suggestions._not_followed, []
+
+    def counting(scores, follows):
+        n_scored.append(scores.count())
+        return not_followed(scores, follows)
+
+    monkeypatch.setattr(suggestions, "_not_followed", counting)
+    assert suggested(spark, pairs, hub_paths=10_000) == bag(suggestions_by_counting(pairs))
+    assert n_scored[0] <= 5 * len(users) + n_hubs**2
+
+
+def test_the_paths_through_one_account_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "CELL_SIDE", 20)
+    edges = spark.range(1, 301).selectExpr("stack(2, id, 0L, 0L, id + 1000) AS (src, dst)")
+    busy = suggestions._busy_accounts(edges, hub_paths=10**9)
+    ends = (edges.toDF("uid", "via"), edges.toDF("via", "suggested_uid"))
+    per_task = suggestions._paths_by_cell(*ends, busy).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 300**2 and max(sizes) < sum(sizes) / 4
