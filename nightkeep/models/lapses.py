@@ -108,7 +108,7 @@ def _fit(examples: DataFrame) -> Column:
             "label",
             (F.col("n") + PSEUDO_COUNT).alias("weight"),
         )
-        .coalesce(1)
+        .repartition(1)
         .persist()
     )
     try:

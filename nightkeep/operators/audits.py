@@ -79,26 +79,13 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Parents and children meet in one grouping by parent key, so nothing is joined or multiplied.
     """
-    parents = (
-        tables[parent].select(
-            F.lit(parent).alias("parent"),
-            F.col(APPARENT_KEYS[parent][0]).alias("key"),
-            F.coalesce(is_live(), F.lit(False)).alias("is_live"),
-        )
-        for parent in dict.fromkeys(parent for _, _, parent in FOREIGN_KEYS)
-    )
-    children = (
-        tables[child]
-        .where(is_live())
-        .selectExpr(f"'{parent}' AS parent", f"{column} AS key", f"{slot} AS slot")
-        for slot, (child, column, parent) in enumerate(FOREIGN_KEYS)
-    )
+    names = dict.fromkeys(name for child, _, parent in FOREIGN_KEYS for name in (child, parent))
     per_foreign_key = ", ".join(
         f"named_struct('child_column', '{child}.{column}', 'n_rows', count_if(slot = {slot}))"
         for slot, (child, column, _) in enumerate(FOREIGN_KEYS)
     )
     keys = (
-        stack(*parents, *children)
+        stack(*(_keys_held(name, tables[name]) for name in names))
         .groupBy("parent", "key")
         .agg(F.bool_or("is_live").alias("is_live"), F.expr(f"array({per_foreign_key}) AS counts"))
     )
@@ -135,3 +122,19 @@ def flag_values(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("loose_n", resembles_no(F.col("flag_value")))
     )
+
+
+def _keys_held(name: str, table: DataFrame) -> DataFrame:
+    """From one scan: each row's own key if the table is a parent, and a live row's foreign keys."""
+    entries = [
+        f"'{parent}', {column}, {slot}, boolean(NULL)"
+        for slot, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        if child == name
+    ]
+    if any(parent == name for _, _, parent in FOREIGN_KEYS):
+        entries.append(f"'{name}', {APPARENT_KEYS[name][0]}, int(NULL), _live")
+    else:
+        table = table.where(is_live())
+    keys = f"stack({len(entries)}, {', '.join(entries)}) AS (parent, key, slot, is_live)"
+    flagged = table.withColumn("_live", is_live().eqNullSafe(True))
+    return flagged.selectExpr("_live", keys).where("_live OR slot IS NULL").drop("_live")
