@@ -22,8 +22,10 @@ from nightkeep.plans import (
     counters,
     database,
     engagement,
+    erasure,
     feed,
     follows,
+    history,
     learning,
     nightly,
     streaks,
@@ -33,6 +35,7 @@ from nightkeep.session import build_session
 from nightkeep.streaming import counters as counter_streams
 from nightkeep.streaming import feed as feed_streams
 from nightkeep.streaming import posts as post_streams
+from nightkeep.streaming import results as stream_results
 from nightkeep.streaming.runtime import Arrivals
 
 _PARSERS = {
@@ -64,15 +67,18 @@ JOBS = _jobs_in(
     feed,
     catalog,
     archive,
+    erasure,
     versions,
     database,
     audits,
     engagement,
+    history,
     follows,
     learning,
     counter_streams,
     post_streams,
     feed_streams,
+    stream_results,
 )
 
 

@@ -1,7 +1,7 @@
 """Reconciling the shop's catalog, ``goods``, with the vendor's staged products.
 
-Codes compare exactly. The nightly steps follow SQL's ``NOT IN``: one null code on the other side
-stops the step, and an empty other side selects every row.
+Codes compare exactly by default. The nightly steps follow SQL's ``NOT IN``: one null code on the
+other side stops the step, and an empty other side selects every row.
 """
 
 from datetime import date, datetime
@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightkeep.functions.comparison import Comparison
 from nightkeep.functions.dates import loose_date, wall_clock
 from nightkeep.functions.flags import NO, YES, is_live
 from nightkeep.operators.joins import flag_not_in, lookup, stack
@@ -16,6 +17,8 @@ from nightkeep.operators.ranking import top_per_key
 from nightkeep.operators.updates import KeyedUpdate, update_from, update_where
 from nightkeep.schemas import GOODS
 
+EXACT = Comparison.EXACT
+
 # The catalog columns that a new row copies, and the vendor fields they come from.
 COPIED_FIELDS = {
     "goods_name": "goodsName",
@@ -42,15 +45,20 @@ NEW_ROW_VALUES = {
 PRICE_COLUMNS = ("discount_price", "sale_price", "discount_rate")
 
 
-def missing_goods(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
+def missing_goods(
+    goods: DataFrame, feed_products: DataFrame, comparison: Comparison = EXACT
+) -> DataFrame:
     """The catalog rows whose code is not in the feed."""
-    return _flag_missing(goods, feed_products).where("_missing").drop("_missing")
+    return _flag_missing(goods, feed_products, comparison).where("_missing").drop("_missing")
 
 
-def new_products(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
+def new_products(
+    goods: DataFrame, feed_products: DataFrame, comparison: Comparison = EXACT
+) -> DataFrame:
     """The feed rows whose code is not in the catalog. A soft-deleted row still holds its code."""
-    flagged = flag_not_in(feed_products, "goodsCode", goods.select("goods_code"), "_new")
-    return flagged.where("_new").drop("_new")
+    listed = feed_products.withColumn("_code", comparison.key("goodsCode"))
+    flagged = flag_not_in(listed, "_code", goods.select(comparison.key("goods_code")), "_new")
+    return flagged.where("_new").drop("_new", "_code")
 
 
 def as_goods(products: DataFrame, added_at: Column) -> DataFrame:
@@ -61,16 +69,21 @@ def as_goods(products: DataFrame, added_at: Column) -> DataFrame:
     return products.select(*(values[column].alias(column) for column in GOODS.names))
 
 
-def delist_missing_goods(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
+def delist_missing_goods(
+    goods: DataFrame, feed_products: DataFrame, comparison: Comparison = EXACT
+) -> DataFrame:
     """``goods`` with every coded row that the feed lacks taken off sale."""
     has_vanished = F.col("_missing") & F.col("goods_code").isNotNull()
-    flagged = _flag_missing(goods, feed_products)
+    flagged = _flag_missing(goods, feed_products, comparison)
     return update_where(flagged, has_vanished, sale_yn=F.lit(NO)).drop("_missing")
 
 
-def goods_to_insert(goods: DataFrame, feed_products: DataFrame, run_ts: datetime) -> DataFrame:
+def goods_to_insert(
+    goods: DataFrame, feed_products: DataFrame, run_ts: datetime, comparison: Comparison = EXACT
+) -> DataFrame:
     """The catalog rows for ``new_products``, with null in any further column of ``goods``."""
-    return stack(goods.limit(0), as_goods(new_products(goods, feed_products), wall_clock(run_ts)))
+    added = new_products(goods, feed_products, comparison)
+    return stack(goods.limit(0), as_goods(added, wall_clock(run_ts)))
 
 
 def insert_new_goods(goods: DataFrame, feed_products: DataFrame, run_ts: datetime) -> DataFrame:
@@ -78,10 +91,12 @@ def insert_new_goods(goods: DataFrame, feed_products: DataFrame, run_ts: datetim
     return goods.unionByName(goods_to_insert(goods, feed_products, run_ts))
 
 
-def sync_goods(goods: DataFrame, feed_products: DataFrame, run_ts: datetime) -> DataFrame:
+def sync_goods(
+    goods: DataFrame, feed_products: DataFrame, run_ts: datetime, comparison: Comparison = EXACT
+) -> DataFrame:
     """Delist, then insert. Delisting changes no code, so both compare the same catalog."""
-    inserted = goods_to_insert(goods, feed_products, run_ts)
-    return delist_missing_goods(goods, feed_products).unionByName(inserted)
+    inserted = goods_to_insert(goods, feed_products, run_ts, comparison)
+    return delist_missing_goods(goods, feed_products, comparison).unionByName(inserted)
 
 
 def upsert_goods(goods: DataFrame, feed_products: DataFrame, run_ts: datetime) -> DataFrame:
@@ -187,8 +202,10 @@ def expiring_goods(
     )
 
 
-def _flag_missing(goods: DataFrame, feed_products: DataFrame) -> DataFrame:
-    return flag_not_in(goods, "goods_code", feed_products.select("goodsCode"), "_missing")
+def _flag_missing(goods: DataFrame, feed_products: DataFrame, comparison: Comparison) -> DataFrame:
+    coded = goods.withColumn("_code", comparison.key("goods_code"))
+    listed = feed_products.select(comparison.key("goodsCode"))
+    return flag_not_in(coded, "_code", listed, "_missing").drop("_code")
 
 
 def _least_per_code(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:

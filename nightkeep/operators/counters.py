@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightkeep.functions.comparison import Comparison
 from nightkeep.functions.dates import wall_clock
 from nightkeep.functions.flags import is_live
 from nightkeep.operators.combiners import distinct
@@ -104,18 +105,23 @@ def counts_per_parent(
     )
 
 
-def counter_update(parent: DataFrame, children: Children) -> KeyedUpdate:
+def counter_update(
+    parent: DataFrame, children: Children, comparison: Comparison = Comparison.EXACT
+) -> KeyedUpdate:
     """The update that sets counters to their true values, 0 for a key without children."""
     fresh = {counter.column: f"_true_{counter.column}" for counter in children}
+    children = {counter: comparison.with_plain_flags(rows) for counter, rows in children.items()}
     return KeyedUpdate(
-        true_counts(parent, children).withColumnsRenamed(fresh),
+        true_counts(comparison.with_plain_flags(parent), children).withColumnsRenamed(fresh),
         {column: F.zeroifnull(name) for column, name in fresh.items()},
     )
 
 
-def recount(parent: DataFrame, children: Children) -> DataFrame:
+def recount(
+    parent: DataFrame, children: Children, comparison: Comparison = Comparison.EXACT
+) -> DataFrame:
     """``parent`` with the given counters recomputed on every row."""
-    return update_from(parent, key_of(children), counter_update(parent, children))
+    return update_from(parent, key_of(children), counter_update(parent, children, comparison))
 
 
 def touched_keys(children: Children, since: datetime) -> DataFrame:
@@ -148,6 +154,20 @@ def merge_counts(parent: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return update_from(parent, key, KeyedUpdate(counts.withColumnsRenamed(fresh), assignments))
 
 
+def readings(parent: DataFrame, counters: Sequence[Counter]) -> DataFrame:
+    """One row per parent row and counter, with the row's own flag and the stored value."""
+    lines = (
+        F.struct(
+            F.lit(counter.name).alias("counter_name"),
+            F.col(counter.key).alias("parent_id"),
+            "del_yn",
+            F.col(counter.column).alias("counter_value"),
+        )
+        for counter in counters
+    )
+    return parent.select(F.inline(F.array(*lines)))
+
+
 def drift(parent: DataFrame, children: Children) -> DataFrame:
     """One row per parent row and counter whose stored value is not the true one."""
     key = key_of(children)

@@ -1,7 +1,7 @@
 """The likes that a post gets in its first hour.
 
 Posts and likes meet on post *and* clock hour, which spreads a popular post's likes over its whole
-life, and likes travel in bundles, which keeps even a viral hour to few rows. However often a
+life, and on a salt, which spreads those of a viral hour. Likes travel in bundles. However often a
 post's id repeats, at most two rows describe any one of its clock hours.
 """
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from nightkeep.functions.flags import is_live
 from nightkeep.operators.combiners import bundle
 
+SALTS = 8
+
 
 def first_hours(activity: DataFrame) -> DataFrame:
     """Per live post and clock ``hour``, the part of that hour in which a like is early.
@@ -28,17 +30,19 @@ def first_hours(activity: DataFrame) -> DataFrame:
     )
 
 
-def match(hours: DataFrame, likes: DataFrame) -> DataFrame:
+def match(hours: DataFrame, likes: DataFrame, salts: int = SALTS) -> DataFrame:
     """The live likes that fall into ``first_hours``. Either side or both may be a stream."""
     given = likes.where(is_live()).select(
         "activity_id",
         _clock_hour("reg_dt"),
+        F.pmod(F.hash("id", "reg_dt"), F.lit(salts)).alias("salt"),
         F.col("id").alias("like_id"),
         F.col("reg_dt").alias("liked_at"),
     )
+    key = ["activity_id", "hour", "salt"]
     return (
-        bundle(given.dropna(), ["activity_id", "hour"])
-        .join(hours, ["activity_id", "hour"])
+        bundle(given.dropna(), key)
+        .join(hours.withColumn("salt", F.explode(F.lit(list(range(salts))))), key)
         .selectExpr("activity_id", "opens_at", "closes_at", "inline(arrays_zip(like_id, liked_at))")
         .where("liked_at >= opens_at OR liked_at < closes_at")
         .select("activity_id", "like_id", "liked_at")

@@ -1,5 +1,6 @@
 """Moving long-withdrawn likes out of the largest table."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,20 @@ def archive_deleted_likes(
 ) -> DataFrame:
     """Move likes withdrawn before ``cutoff`` to an archive with a folder per day of deletion.
 
-    The likes table is replaced only after the archive is published. Rows that the archive already
-    holds, after a stop between the two or from an earlier snapshot, are not added again. Returns
-    the stored rows per destination.
+    The likes table is replaced only after the archive is published. It notes the archive's
+    extent, so a later run knows which archived rows have left it. The others, after a stop between
+    the two or from an earlier snapshot, are not added again. Returns the rows per destination.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     likes = warehouse.read(LIKES)
     moves = ((F.col("del_yn") == YES) & (F.col("del_dt") < wall_clock(cutoff))).eqNullSafe(True)
     moving = likes.where(moves).withColumn(DAY_FOLDER, day_of("del_dt"))
     n_held = 0
-    if earlier := warehouse.latest(ARCHIVE):
+    earlier = warehouse.latest(ARCHIVE)
+    if earlier and (unsettled := earlier.folders[_settled_writes(warehouse) :]):
         first_day = moving.agg(F.min(DAY_FOLDER)).first()[0]
-        held = warehouse.open(earlier).where(F.col(DAY_FOLDER) >= F.lit(first_day))
+        held = warehouse.open(replace(earlier, folders=unsettled))
+        held = held.where(F.col(DAY_FOLDER) >= F.lit(first_day))
         n_held, moving = moving.intersectAll(held).count(), moving.exceptAll(held)
 
     # Rebalancing gathers each day into few files, and splits a day that is too large for a task.
@@ -51,9 +54,20 @@ def archive_deleted_likes(
     if n_held + n_archived + n_kept != n_likes:
         raise RuntimeError(f"{n_held + n_archived} archived and {n_kept} kept are not {n_likes}")
     archived = archived.noting(rows_added=n_archived)
-    warehouse.publish(earlier.plus(archived) if earlier else archived)
-    warehouse.publish(kept.noting(rows_before=n_likes, rows_after=n_kept))
+    n_writes = len(warehouse.publish(earlier.plus(archived) if earlier else archived).folders)
+    warehouse.publish(kept.noting(rows_before=n_likes, rows_after=n_kept, archive_writes=n_writes))
 
     per_day = warehouse.read(ARCHIVE).groupBy(F.col(DAY_FOLDER).cast("string")).count()
     remaining = warehouse.read(LIKES).selectExpr("'kept'", "count(*)")
     return per_day.union(remaining).toDF("destination", "n_rows")
+
+
+def _settled_writes(warehouse: Warehouse) -> int:
+    """How many of the archive's first writes hold only rows that the current likes have lost."""
+    for version in warehouse.ancestry(LIKES):
+        is_superseded = version.notes["snapshot"] != warehouse.snapshot_id(LIKES)
+        if is_superseded or "extracted" in version.notes:
+            break
+        if "archive_writes" in version.notes:
+            return version.notes["archive_writes"]
+    return 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightkeep import defaults
+from nightkeep.functions.comparison import Comparison
 from nightkeep.operators import catalog, feed, feed_history, recoding
 from nightkeep.operators.feed import OnBadFeed
 from nightkeep.operators.joins import spread
@@ -46,14 +47,32 @@ def sync_catalog(
     run_ts: datetime = defaults.RUN_TS,
     on_bad_feed: str = OnBadFeed.SKIP,
     run_id: str | None = None,
+    comparison: str = Comparison.EXACT,
 ) -> DataFrame:
     """Go from a vendor run, by default the latest, to the updated staging table and catalog.
 
     A run with an invalid response or no product makes listed goods look vanished. Under ``skip``
     it changes neither table; ``propagate`` goes on with whatever loaded.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    return _sync(warehouse, steps.Night(run_ts=run_ts, on_bad_feed=on_bad_feed, run_id=run_id))
+    night = steps.Night(
+        run_ts=run_ts, on_bad_feed=on_bad_feed, run_id=run_id, comparison=Comparison(comparison)
+    )
+    return _sync(Warehouse(spark, data_dir, output_dir), night)
+
+
+def sync_catalog_case_blind(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_ts: datetime = defaults.RUN_TS,
+) -> DataFrame:
+    """Sync the catalog, taking codes that differ only in case or trailing spaces for the same.
+
+    A hand-typed code is then neither delisted nor added again. Codes stay as they are spelled.
+    """
+    options = {"run_ts": run_ts, "comparison": Comparison.CASE_BLIND}
+    return sync_catalog(spark, data_dir, output_dir, **options)
 
 
 def sync_catalog_unguarded(

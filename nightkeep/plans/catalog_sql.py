@@ -41,12 +41,30 @@ GOODS_AFTER_SYNC = f"""
     WHERE {LATEST_RUN_IS_SOUND}
     UNION ALL SELECT * FROM goods WHERE NOT {LATEST_RUN_IS_SOUND}"""
 
+_BLIND_CATALOG_CODE = "lower(rtrim(goods_code, ' '))"
+_BLIND_FEED_CODE = "lower(rtrim(goodsCode, ' '))"
+
+GOODS_AFTER_CASE_BLIND_SYNC = f"""
+    WITH loaded AS MATERIALIZED ({LATEST_PRODUCTS})
+    SELECT * REPLACE (
+        CASE WHEN {LATEST_RUN_IS_SOUND} AND goods_code IS NOT NULL
+                  AND {_BLIND_CATALOG_CODE} <> ALL (SELECT {_BLIND_FEED_CODE} FROM loaded)
+             THEN 'N' ELSE sale_yn END AS sale_yn)
+    FROM goods
+    UNION ALL SELECT {_new_row()} FROM loaded
+    WHERE {LATEST_RUN_IS_SOUND}
+      AND {_BLIND_FEED_CODE} <> ALL (SELECT {_BLIND_CATALOG_CODE} FROM goods)"""
+
 _LATEST_BAD_RUN = f"(SELECT run_id FROM ({RUNS}) ORDER BY is_sound, run_id DESC LIMIT 1)"
 
 GOODS_AFTER_UNGUARDED_SYNC = f"""
     WITH loaded AS MATERIALIZED ({products_of(_LATEST_BAD_RUN)})
     {delisted_by("loaded")} UNION ALL {added_by("loaded")}"""
 
+GOODS_RESTORED_AND_UNDONE = f"""
+    SELECT 'current' AS version_state, * FROM goods
+    UNION ALL SELECT 'undone', * FROM ({GOODS_AFTER_UNGUARDED_SYNC})"""
+
 GOODS_AFTER_REPLAY = f"""
     WITH RECURSIVE
     sound AS MATERIALIZED (

@@ -1,65 +1,96 @@
-"""Jobs that repair and inspect the stored counters."""
+"""Jobs that repair and inspect the stored counters.
+
+With ``comparison="case_blind"``, a full recount also takes ``'n'`` and ``'N '`` for live.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightkeep import defaults
+from nightkeep.functions.comparison import Comparison
 from nightkeep.operators import counters
 from nightkeep.operators.joins import stack
 from nightkeep.plans import steps
 from nightkeep.sources.scratch import temporary_scratch
-from nightkeep.sources.warehouse import Warehouse
+from nightkeep.sources.warehouse import Version, Warehouse
+from nightkeep.threads import run_each
+
+EXACT = Comparison.EXACT
 
 
 def recount_activity_likes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set each post's ``like_cnt`` to its distinct live like ids, or 0 if the post is deleted."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.LIKES)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.LIKES)
 
 
 def recount_activity_replies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set each post's ``reply_cnt`` to its distinct live reply ids, or 0 if it is deleted."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.REPLIES)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.REPLIES)
 
 
 def recount_content_likes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set each article's ``like_cnt`` to the users with a live like, or 0 if it is deleted."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.ARTICLE_LIKERS)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.ARTICLE_LIKERS)
 
 
 def recount_user_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set each user's ``activity_num`` to their distinct live posts, or 0 if they are deleted."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.POSTS)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.POSTS)
 
 
-def recount_follows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recount_follows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
+) -> DataFrame:
     """Set each user's ``following_num`` and ``follower_num`` from the distinct live follows.
 
     Only the follow's own flag matters: deleted and unknown accounts and self-follows all count.
     """
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWING, counters.FOLLOWERS)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    return _recount(warehouse, comparison, counters.FOLLOWING, counters.FOLLOWERS)
 
 
 def recount_following(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set only ``following_num``, the distinct accounts that each user follows."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWING)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.FOLLOWING)
 
 
 def recount_followers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
 ) -> DataFrame:
     """Set only ``follower_num``, the distinct accounts that follow each user."""
-    return _recount(Warehouse(spark, data_dir, output_dir), counters.FOLLOWERS)
+    return _recount(Warehouse(spark, data_dir, output_dir), comparison, counters.FOLLOWERS)
+
+
+def recount_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, comparison: str = EXACT
+) -> DataFrame:
+    """Recompute all six counters with one write per table, and list them as written."""
+    warehouse, comparison = Warehouse(spark, data_dir, output_dir), Comparison(comparison)
+
+    def stage(table: str) -> Version:
+        return steps.recount(warehouse, *counters.COUNTERS_OF[table], comparison=comparison)
+
+    staged = [outcome.result() for outcome in run_each(spark, stage, counters.COUNTERS_OF).values()]
+    written = {version.table: steps.publish_and_read(warehouse, version) for version in staged}
+    return stack(*(counters.readings(written[t], own) for t, own in counters.COUNTERS_OF.items()))
+
+
+def recount_counters_case_blind(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recompute all six counters as a database that ignores case and trailing spaces would."""
+    return recount_counters(spark, data_dir, output_dir, comparison=Comparison.CASE_BLIND)
 
 
 def recount_activity_incremental(
@@ -106,12 +137,13 @@ def counter_drift(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def _recount(warehouse: Warehouse, *wanted: counters.Counter) -> DataFrame:
-    return steps.publish_and_read(warehouse, steps.recount(warehouse, *wanted))
+def _recount(warehouse: Warehouse, comparison: str, *wanted: counters.Counter) -> DataFrame:
+    staged = steps.recount(warehouse, *wanted, comparison=Comparison(comparison))
+    return steps.publish_and_read(warehouse, staged)
 
 
 def _stored_since(warehouse: Warehouse) -> datetime | None:
-    for version in warehouse.history("activity"):
+    for version in warehouse.ancestry("activity"):
         if "next_since" in version.notes:
             return datetime.fromisoformat(version.notes["next_since"])
     return None

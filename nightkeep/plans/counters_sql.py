@@ -58,3 +58,19 @@ COUNTER_DRIFT = f"""
         UNION ALL SELECT 'app_content.like_cnt', id, like_cnt, {TRUE_LIKERS} FROM app_content p
     ) readings(counter_name, parent_id, stored_value, true_value)
     WHERE stored_value IS DISTINCT FROM true_value"""
+
+_CASE_BLIND_COUNTS = [
+    ("users", "uid", "activity_num", TRUE_POSTS),
+    ("users", "uid", "following_num", TRUE_FOLLOWING),
+    ("users", "uid", "follower_num", TRUE_FOLLOWERS),
+    ("activity", "id", "like_cnt", TRUE_LIKES),
+    ("activity", "id", "reply_cnt", TRUE_REPLIES),
+    ("app_content", "id", "like_cnt", TRUE_LIKERS),
+]
+COUNTERS_RECOUNTED_CASE_BLIND = " UNION ALL ".join(
+    f"""
+    SELECT '{table}.{column}' AS counter_name, {key} AS parent_id, del_yn,
+           {count.replace("del_yn = 'N'", "del_yn SIMILAR TO '[Nn] *'")} AS counter_value
+    FROM {table} p"""
+    for table, key, column, count in _CASE_BLIND_COUNTS
+)

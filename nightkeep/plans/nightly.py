@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from nightkeep import defaults, schemas
+from nightkeep.functions.comparison import Comparison
 from nightkeep.operators import catalog, counters, feed, streaks
 from nightkeep.operators.changes import TrackedUpdate, compare_tables
 from nightkeep.operators.feed import OnBadFeed
@@ -94,13 +95,14 @@ def run_nightly(
     run_ts: datetime = defaults.RUN_TS,
     on_bad_feed: str = OnBadFeed.SKIP,
     zone: str | None = None,
+    comparison: str = Comparison.EXACT,
 ) -> DataFrame:
     """Run all ten jobs on one snapshot, writing each of the six changed tables once.
 
     Independent tables are written side by side. If one fails, the others are still published and
     the failures are raised together. Returns each table's rows before, after and changed.
     """
-    night = Night(as_of, run_ts, on_bad_feed, zone=zone)
+    night = Night(as_of, run_ts, on_bad_feed, zone=zone, comparison=Comparison(comparison))
     warehouse = Warehouse(spark, data_dir, output_dir)
     tables = warehouse.read_many(*schemas.TABLES)
 
@@ -157,11 +159,19 @@ def run_job(
     on_bad_feed: str = OnBadFeed.SKIP,
     zone: str | None = None,
 ) -> DataFrame:
-    """Run one of the ten nightly jobs by name, and return the table that it wrote."""
+    """Run one of the ten nightly jobs by name, and return the table that it wrote.
+
+    Under ``skip``, delisting and inserting change nothing if the last load met a bad feed.
+    """
     if name not in JOBS:
         raise ValueError(f"{name!r} is none of the nightly jobs: {', '.join(JOBS)}")
     warehouse = Warehouse(spark, data_dir, output_dir)
-    staged = JOBS[name].stage(warehouse, Night(as_of, run_ts, on_bad_feed, zone=zone))
+    job, night = JOBS[name], Night(as_of, run_ts, on_bad_feed, zone=zone)
+    if job.needs_feed and night.on_bad_feed == OnBadFeed.SKIP and _last_feed_was_bad(warehouse):
+        log.error("the last feed was bad, so %s leaves the catalog as it is", name)
+        staged = _skipped(warehouse, job.table)
+    else:
+        staged = job.stage(warehouse, night)
     return steps.publish_and_read(warehouse, staged.noting(job=name))
 
 
@@ -259,7 +269,8 @@ def _apply_jobs(
 ) -> DataFrame:
     """``rows`` of a parent table after all of its counter and streak jobs."""
     wanted = counters.COUNTERS_OF[table]
-    updates = [counters.counter_update(rows, counters.children_of(wanted, tables))]
+    children = counters.children_of(wanted, tables)
+    updates = [counters.counter_update(rows, children, night.comparison)]
     if table == "users":
         updates.append(streaks.streak_reset(rows, tables["activity"], night.as_of, night.zone))
     return update_from(rows, counters.key_of(wanted), *updates)
@@ -288,6 +299,12 @@ def _stage_catalog(warehouse: Warehouse, night: Night) -> list[Version]:
     )
 
 
+def _last_feed_was_bad(warehouse: Warehouse) -> bool:
+    """Whether the latest load was refused, or let a run that is not sound into staging."""
+    load = warehouse.current("feed_products").notes
+    return bool(load.get("skipped") or load.get("invalid_responses") or load.get("n_products") == 0)
+
+
 def _skipped(warehouse: Warehouse, table: str) -> Version:
     n_rows = warehouse.read(table).count()
     unchanged = warehouse.current(table).unchanged()
@@ -297,7 +314,7 @@ def _skipped(warehouse: Warehouse, table: str) -> Version:
 def _opening_record(warehouse: Warehouse, attempts: Journal, night: Night) -> dict[str, Any]:
     """The night's parameters, and the version of each table when its first attempt began."""
     parameters = {name: str(value) for name, value in asdict(night).items()}
-    parameters["snapshot"] = warehouse.data_dir
+    parameters["snapshot"] = {job.table: warehouse.snapshot_id(job.table) for job in JOBS.values()}
     for _, record in attempts.newest_first():
         if record["parameters"] != parameters:
             raise ValueError(f"this night was begun with other parameters: {record['parameters']}")

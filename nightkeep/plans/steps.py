@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nightkeep import defaults, schemas
+from nightkeep.functions.comparison import Comparison
 from nightkeep.operators import catalog, counters, feed, streaks
 from nightkeep.operators.changes import TrackedUpdate, compare_tables
 from nightkeep.operators.feed import OnBadFeed
@@ -36,6 +37,7 @@ class Night:
     on_bad_feed: str = OnBadFeed.SKIP
     run_id: str | None = None
     zone: str | None = None
+    comparison: Comparison = Comparison.EXACT
 
     def __post_init__(self) -> None:
         if self.on_bad_feed not in tuple(OnBadFeed):
@@ -116,14 +118,16 @@ def reset_streaks(warehouse: Warehouse, night: Night, activity: DataFrame | None
     )
 
 
-def recount(warehouse: Warehouse, *wanted: counters.Counter) -> Version:
+def recount(
+    warehouse: Warehouse, *wanted: counters.Counter, comparison: Comparison = Comparison.EXACT
+) -> Version:
     """The parent table of ``wanted`` with those counters recomputed."""
     table = wanted[0].parent
     tables = warehouse.read_many(table, *{counter.child for counter in wanted})
     return stage_update(
         warehouse,
         table,
-        lambda parent: counters.recount(parent, counters.children_of(wanted, tables)),
+        lambda parent: counters.recount(parent, counters.children_of(wanted, tables), comparison),
         {f"{counter.column}_changed": [counter.column] for counter in wanted},
     )
 
@@ -192,6 +196,6 @@ def sync_goods(warehouse: Warehouse, staged_feed: StagedFeed, night: Night) -> V
     return stage_update(
         warehouse,
         "goods",
-        lambda goods: catalog.sync_goods(goods, products, night.run_ts),
+        lambda goods: catalog.sync_goods(goods, products, night.run_ts, night.comparison),
         {"rows_delisted": ["sale_yn"]},
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightkeep import defaults
 from nightkeep.operators import streaks
 from nightkeep.plans import steps
-from nightkeep.sources.day_folders import read_posts_by_day
+from nightkeep.sources.day_folders import read_all_posts
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -42,10 +42,11 @@ def reset_streaks(
 ) -> DataFrame:
     """Zero the streak of every user who posted nothing on the calendar day before ``as_of``.
 
-    Given the day folders of ``stream_activity_ingest`` as ``posts_dir``, it reads only one of them.
+    Given the day folders of ``stream_activity_ingest`` as ``posts_dir``, it reads only one of them
+    and the quarantine.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    posts = read_posts_by_day(spark, posts_dir) if posts_dir else None
+    posts = read_all_posts(spark, posts_dir) if posts_dir else None
     staged = steps.reset_streaks(warehouse, steps.Night(as_of), posts)
     return steps.publish_and_read(warehouse, staged)
 

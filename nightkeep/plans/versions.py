@@ -1,20 +1,29 @@
-"""Looking at a table's published versions, and going back to one."""
+"""Looking at a table's published versions, going back to one, and letting old ones expire."""
 
 import json
+from datetime import date, datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightkeep.plans.steps import publish_and_read
+from nightkeep import defaults
+from nightkeep.operators.changes import compare_tables
+from nightkeep.operators.joins import stack
+from nightkeep.plans import catalog, nightly
+from nightkeep.plans.steps import Night, publish_and_read
 from nightkeep.sources.scratch import local_table
-from nightkeep.sources.warehouse import Warehouse
+from nightkeep.sources.warehouse import Version, Warehouse
+from nightkeep.streaming.results import MERGES
+from nightkeep.threads import run_each
 
 
 def show_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str
 ) -> DataFrame:
     """Return a table as it now stands, to look at it or to save it as plain Parquet."""
-    return Warehouse(spark, data_dir, output_dir).read(table)
+    rows = Warehouse(spark, data_dir, output_dir).read(table)
+    return MERGES[table](rows) if table in MERGES else rows
 
 
 def table_history(
@@ -31,8 +40,85 @@ def restore_table(
 ) -> DataFrame:
     """Undo later changes by publishing an earlier version again; version 0 is the snapshot.
 
-    No job puts goods back on sale, so this is the way back after a bad feed was propagated.
+    No job puts goods back on sale, so this is the way back after a bad feed was propagated. Marks
+    of progress, such as that of the incremental recount, go back with the rows.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     restored = warehouse.version(table, version).unchanged().noting(restored_version=version)
     return publish_and_read(warehouse, restored)
+
+
+def rehearse_restore(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_ts: datetime = defaults.RUN_TS,
+) -> DataFrame:
+    """Drill an undo: store the catalog, force the latest bad feed through, and restore it.
+
+    Returns the rows of the ``current`` and of the ``undone`` version, both read back afterwards.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    folders = (data_dir, warehouse.output_dir)
+    sound = warehouse.overwrite("goods", warehouse.read("goods")).number
+    catalog.sync_catalog_unguarded(spark, *folders, run_ts=run_ts)
+    current = restore_table(spark, *folders, table="goods", version=sound)
+    undone = warehouse.open(warehouse.version("goods", sound + 1))
+    return stack(
+        current.select(F.lit("current").alias("version_state"), "*"),
+        undone.select(F.lit("undone").alias("version_state"), "*"),
+    )
+
+
+def expire_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep: int = 2
+) -> DataFrame:
+    """Retire all but each table's newest ``keep`` versions, and list the folders that are now free.
+
+    They were written by earlier runs, so they are not removed here: hand the list to the storage's
+    own clean-up. A folder whose ``state`` is ``unpublished`` may belong to a write still running.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.expire(warehouse.stored_tables(), keep)
+    schema = "folder string, state string, n_bytes long"
+    return local_table(spark, warehouse.spare_folders(), schema)
+
+
+def repair_and_expire(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = defaults.AS_OF,
+    keep: int = 2,
+) -> DataFrame:
+    """Drill a clean-up: run the streak and counter jobs one by one, then give their space back.
+
+    Each job publishes a version, and one further write is abandoned. All but each table's newest
+    ``keep`` versions expire, and the folders that this run wrote for them are deleted. Returns
+    every version, and for the kept ones how they differ from the table at the start.
+    """
+    if keep < 1:
+        raise ValueError("at least one version must be kept")
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    given = warehouse.read_many(*nightly.ASSIGNED_BY)
+
+    def repair(table: str) -> None:
+        warehouse.overwrite(table, given[table])
+        for name in nightly.ASSIGNED_BY[table]:
+            warehouse.publish(nightly.JOBS[name].stage(warehouse, Night(as_of)).noting(job=name))
+
+    def describe(version: Version) -> tuple:
+        if version.number <= warehouse.expired_through(version.table):
+            return version.table, version.number, False, None, None
+        counts = compare_tables(given[version.table], warehouse.open(version)).first()
+        return version.table, version.number, True, counts.rows_after, counts.rows_changed
+
+    for outcome in run_each(spark, repair, given).values():
+        outcome.result()
+    warehouse.stage("users", given["users"])
+    warehouse.expire(given, keep)
+    report = [describe(version) for table in given for version in warehouse.history(table)]
+    schema = "table_name string, version_no int, kept boolean, n_rows long, rows_changed long"
+    return local_table(spark, report, schema)

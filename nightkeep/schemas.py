@@ -45,6 +45,8 @@ APP_CONTENT = _table(id=LONG, del_yn=TEXT, like_cnt=LONG)
 CONTENT_LIKE = _table(content_id=LONG, uid=LONG, del_yn=TEXT, reg_dt=TIME, del_dt=TIME)
 PUSH_FATIGUE = _table(uid=LONG, sent_at=TIME)
 FEED_RESPONSES = _table(response_id=LONG, run_id=TEXT, fetched_at=TIME, body=TEXT)
+ACTIVITY_LOG = _table(id=LONG, version_num=LONG, del_yn=TEXT, arrived_at=TIME)
+REACTION_LOG = _table(id=LONG, activity_id=LONG, version_num=LONG, del_yn=TEXT, arrived_at=TIME)
 
 # The column that names the folders of posts that are stored by day.
 POST_DAY = "reg_day"
@@ -109,6 +111,7 @@ GOODS = _table(
     category_id=LONG,
 )
 
+# The tables of a night.
 TABLES = {
     "users": USERS,
     "activity": ACTIVITY,
@@ -122,6 +125,12 @@ TABLES = {
     "feed_products": FEED_PRODUCTS,
     "goods": GOODS,
 }
+# Those and the change logs, which only some reports and streams need.
+INPUTS = TABLES | {
+    "activity_log": ACTIVITY_LOG,
+    "activity_like_log": REACTION_LOG,
+    "reply_log": REACTION_LOG,
+}
 
 
 def checked_schema(table: str, stored: StructType) -> StructType:
@@ -129,9 +138,10 @@ def checked_schema(table: str, stored: StructType) -> StructType:
 
     Spark reads a missing column as nulls, and a missing ``del_yn`` would then zero every counter.
     So a declared column that is absent or has another type raises a ``SchemaError`` naming it.
+    Text with a collation is read as plain text; how it compares is an option of the jobs.
     """
-    declared = TABLES[table]
-    found = {field.name: field.dataType for field in stored}
+    declared = INPUTS[table]
+    found = {f.name: TEXT if isinstance(f.dataType, StringType) else f.dataType for f in stored}
     problems = []
     for field in declared:
         if field.name not in found:

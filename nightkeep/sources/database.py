@@ -3,21 +3,35 @@
 import logging
 import math
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from functools import cached_property
+from itertools import accumulate, pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightkeep.sources.scratch import temporary_scratch
+
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.nightkeep.jdbc."
 LOAD_ATTEMPTS = 3
 KEYS_PER_TRANSACTION = 50_000
+BUCKETS_PER_CONNECTION = 4
+BUCKET_SPLITS = 64
+# How a kind of database can be made to tell case and trailing spaces apart. In the others, a final
+# dot keeps trailing spaces from counting as padding.
+EXACT_TEXT = {
+    "mariadb": "CAST({} AS BINARY)",
+    "mysql": "CAST({} AS BINARY)",
+    "sqlserver": "CAST(CAST({} AS NVARCHAR(4000)) AS VARBINARY(8000))",
+}
 
 
 class Database:
@@ -65,17 +79,28 @@ class Database:
         url, connections = options.pop("url"), int(options.pop("connections", 8))
         return cls(spark, url, options, connections, names)
 
+    def with_names(self, names: Mapping[str, str]) -> "Database":
+        """The same database, with each of these tables standing for the one named beside it."""
+        renamed = self._names | {table: self._own_name(name) for table, name in names.items()}
+        return Database(
+            self._spark, self._url, self._options, self.connections, renamed, self._writers
+        )
+
     def read(self, table: str, schema: StructType, split_by: str) -> DataFrame:
-        """Scan a table, with one connection per range of the numeric column ``split_by``.
+        """Scan a table, with one connection per range of the integer column ``split_by``.
 
-        The outer ranges are open and the first takes the nulls, so each row is read exactly once.
+        The ranges hold about equally many rows, however the values lie. The outer ones are open and
+        the first takes the nulls, so each row is read exactly once.
         """
         table, column = self._own_name(table), self._quote(split_by)
-        reader = self._reader(table).option("customSchema", schema.toDDL())
-        low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
-        if low is not None:
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.load().select(*(F.col(c).alias(c, metadata={}) for c in schema.names))
+        ranges = ["1 = 1"]
+        if cuts := self._even_cuts(table, column):
+            inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+            first, last = f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"
+            ranges = [first, *inner, last]
+        options = self._source_options(table) | {"customSchema": schema.toDDL()}
+        rows = self._spark.read.jdbc(self._url, table, predicates=ranges, properties=options)
+        return rows.select(*(F.col(c).alias(c, metadata={}) for c in schema.names))
 
     def replace_rows(self, table: str, rows: DataFrame, **options: str) -> int:
         """Replace a table's rows and keep its definition, or create it. Returns the row count.
@@ -99,6 +124,27 @@ class Database:
             target = self._own_name(table)
             return self._execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work}")
 
+    def swap_rows(self, table: str, rows: DataFrame) -> int:
+        """Replace all rows of an existing table in one transaction. Returns their new number."""
+        columns, target = ", ".join(map(self._quote, rows.columns)), self._own_name(table)
+        with self._work_table(rows) as work:
+            fill = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work}"
+            return self._execute(f"DELETE FROM {target}", fill)
+
+    def ensure_index(self, table: str, column: str) -> None:
+        """Index a column unless some index begins with it. Updates by key depend on one."""
+        table = self._own_name(table)
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            schema, _, name = stored_name.rpartition(".")
+            entries = catalog.getIndexInfo(None, schema or None, name, False, True)
+            while entries.next():
+                if entries.getInt("ORDINAL_POSITION") == 1:
+                    if entries.getString("COLUMN_NAME") == column:
+                        return
+        self._execute(f"CREATE INDEX {_new_name()} ON {table} ({self._quote(column)})")
+
     def truncate(self, table: str) -> int:
         """Empty a table. Returns the number of rows it had."""
         n_rows = self._count(self._own_name(table))
@@ -108,35 +154,50 @@ class Database:
     def update_by_key(self, table: str, key: str, values: DataFrame) -> int:
         """Set the other columns of ``values`` on the rows with each key. Returns the rows updated.
 
-        Executors load the values into a work table, and the database applies them in short
-        transactions. No other row or column is written, and applying a value twice is harmless.
-        Keys compare by the database's rules, which may ignore case and trailing spaces.
+        Executors load the values into a work table. The database applies them in short transactions
+        side by side, each for one range of keys, so that with an index on the key it reads no
+        more than that range. No other row or column is written, and applying a value twice is
+        harmless. A text key must match exactly, whatever the database's collation.
         """
         texts = [name for name, kind in values.dtypes if kind == "string"]
         longest = (F.max(F.octet_length(name)) for name in texts)
         n_keys, *widths = values.agg(F.count("*"), *longest).first()
         if not n_keys:
             return 0
-        n_batches = math.ceil(n_keys / KEYS_PER_TRANSACTION)
-        batched = values.withColumn("batch_no", F.pmod(F.hash(key), F.lit(n_batches)))
+        ranged = values.repartitionByRange(math.ceil(n_keys / KEYS_PER_TRANSACTION), key)
         # Spark's default for text is a large object, which can be neither indexed nor compared.
         types = ", ".join(f"{name} VARCHAR({width or 1})" for name, width in zip(texts, widths))
         options = {"createTableColumnTypes": types} if types else {}
         columns = [self._quote(name) for name in values.columns if name != key]
+        is_text = key in texts
         table, key, batch_no = self._own_name(table), self._quote(key), self._quote("batch_no")
-        updated = 0
-        with self._work_table(batched, **options) as work:
+        same_key = f"w.{key} = {table}.{key}"
+        if is_text:
+            exact = EXACT_TEXT.get(self._url.split(":")[1], "({} || '.')").format
+            same_key += f" AND {exact(f'w.{key}')} = {exact(f'{table}.{key}')}"
+
+        with (
+            temporary_scratch(self._spark, "key-ranges") as scratch,
+            self._work_table(
+                scratch.save(ranged.withColumn("batch_no", F.spark_partition_id())), **options
+            ) as work,
+        ):
             self._execute(f"CREATE INDEX {work}_key ON {work} ({batch_no}, {key})")
-            for batch in range(n_batches):
+
+            def apply(batch: int, low: int | str, high: int | str) -> int:
                 of_batch = f"FROM {work} w WHERE w.{batch_no} = {batch}"
-                assignments = ", ".join(
-                    f"{column} = (SELECT MAX(w.{column}) {of_batch} AND w.{key} = {table}.{key})"
-                    for column in columns
-                )
-                updated += self._execute(
-                    f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT w.{key} {of_batch})"
-                )
-        return updated
+                own_row = f"{of_batch} AND {same_key}"
+                assignments = ", ".join(f"{c} = (SELECT MAX(w.{c}) {own_row})" for c in columns)
+                chosen = f"{key} IN (SELECT w.{key} {of_batch}) AND "
+                chosen += f"EXISTS (SELECT 1 {own_row})" if is_text else _between(key, low, high)
+                return self._execute(f"UPDATE {table} SET {assignments} WHERE {chosen}")
+
+            batches = self._rows(
+                f"SELECT {batch_no}, MIN({key}) AS low, MAX({key}) AS high FROM {work}"
+                f" GROUP BY {batch_no}"
+            )
+            with ThreadPoolExecutor(self._writers or self.connections) as pool:
+                return sum(pool.map(apply, *zip(*batches)))
 
     def zero_without_key(self, table: str, key: str, columns: Sequence[str]) -> int:
         """Set ``columns`` to 0 where the key is null and they are not. Returns the rows updated."""
@@ -164,28 +225,59 @@ class Database:
         fixed = {"url": self._url, "dbtable": table, "numPartitions": str(self.connections)}
         return tuning | self._options | fixed
 
-    def _reader(self, table: str) -> DataFrameReader:
-        return self._spark.read.format("jdbc").options(**self._source_options(table))
-
-    def _first(self, query: str) -> tuple:
-        return self._reader(f"({query}) answer").load().first()
+    def _rows(self, query: str) -> list[tuple]:
+        options = self._source_options(f"({query}) answer")
+        return self._spark.read.format("jdbc").options(**options).load().collect()
 
     def _count(self, table: str) -> int:
-        return self._first(f"SELECT COUNT(*) AS n FROM {table}")[0]
+        return self._rows(f"SELECT COUNT(*) AS n FROM {table}")[0][0]
+
+    def _even_cuts(self, table: str, column: str) -> list[int]:
+        """Values that split the rows into one range per connection.
+
+        The database counts rows per bucket, and a large bucket is counted again in finer ones
+        until none is large. An outlier thus costs one more count instead of all the parallelism.
+        """
+        summary = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n FROM"
+        [(_, _, total)] = buckets = self._rows(f"{summary} {table}")
+        if not total or self.connections == 1:
+            return []
+        limit = total / (BUCKETS_PER_CONNECTION * self.connections)
+        while large := [(low, high, n) for low, high, n in buckets if n > limit and low < high]:
+            low, high, _ = map(int, large[0])
+            ends = sorted({low + (high - low) * n // BUCKET_SPLITS for n in range(BUCKET_SPLITS)})
+            cases = " ".join(f"WHEN {column} <= {end} THEN {n}" for n, end in enumerate(ends))
+            finer = f"SELECT {column}, CASE {cases} ELSE -1 END AS part_no FROM {table}"
+            buckets.remove(large[0])
+            buckets += self._rows(
+                f"{summary} ({finer} WHERE {_between(column, low, high)}) finer GROUP BY part_no"
+            )
+        buckets.sort()
+        rows_through = list(accumulate(n for _, _, n in buckets))
+        shares = (total * n / self.connections for n in range(1, self.connections))
+        return [buckets[bisect_right(rows_through, share)][0] for share in shares]
 
     def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.write.options(**self._source_options(table) | options)
         writers = self._writers or self.connections
         writer.save(format="jdbc", mode=mode, truncate="true", numPartitions=writers)
 
-    def _execute(self, statement: str) -> int:
+    def _execute(self, *statements: str) -> int:
+        """Run statements as one transaction. Returns the rows that the last one touched."""
         with self._connection() as connection:
-            return connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                counts = [connection.createStatement().executeUpdate(text) for text in statements]
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            return counts[-1]
 
     @contextmanager
     def _work_table(self, rows: DataFrame, **options: str) -> Iterator[str]:
         """A new table with exactly ``rows``, dropped on leaving."""
-        work = f"nightkeep_{uuid.uuid4().hex[:16]}"
+        work = _new_name()
         try:
             self.replace_rows(work, rows, **options)
             yield work
@@ -208,6 +300,14 @@ class Database:
             connection.close()
 
 
+def _new_name() -> str:
+    return f"nightkeep_{uuid.uuid4().hex[:16]}"
+
+
+def _between(column: str, low: int, high: int) -> str:
+    return f"{column} >= {int(low)} AND {column} <= {int(high)}"
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database inside this process, dropped on leaving. It opens no port.

@@ -1,12 +1,26 @@
-"""Posts stored in one folder per day, ``<folder>/reg_day=<day>/``."""
+"""Posts stored in one folder per day, ``<folder>/reg_day=<day>/``, and a quarantine beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from nightkeep.functions.dates import day_of
 from nightkeep.schemas import ACTIVITY, POST_DAY
+from nightkeep.sources.folders import Folder
+
+POSTS_BY_DAY = "activity_by_day"
+POSTS_QUARANTINE = "activity_quarantine"
 
 
 def read_posts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The ``activity`` rows with their day as a last column, on which a filter skips folders."""
     schema = StructType([*ACTIVITY.fields, StructField(POST_DAY, DateType())])
     return spark.read.schema(schema).parquet(folder)
+
+
+def read_all_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_posts_by_day``, with the quarantine: a post without id still has an author."""
+    posts, parent = read_posts_by_day(spark, folder), Folder(spark, f"{folder}/..")
+    if not parent.has(POSTS_QUARANTINE):
+        return posts
+    quarantined = spark.read.schema(ACTIVITY).parquet(f"{parent.uri}/{POSTS_QUARANTINE}")
+    return posts.unionByName(quarantined.withColumn(POST_DAY, day_of("reg_dt")))

@@ -12,6 +12,7 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,28 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it is a file or does not exist."""
+        if not self._files.isDirectory(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def n_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def fingerprint(self, name: str) -> str:
+        """A text that changes when a file at or below this entry is added, removed or rewritten."""
+        if not self.has(name):
+            return "absent"
+        entry = self._files.getFileStatus(self._new_path(self._path, name))
+        if entry.isFile():
+            return f"{entry.getLen()}-{entry.getModificationTime()}"
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(f"{self.uri}/{name}")
+        digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return "-".join(map(str, digest.first()))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))
@@ -53,6 +76,19 @@ class Folder:
             raise FileExistsError(f"another writer created {self.uri}/{name}")
 
 
+class NewFolder(Folder):
+    """A folder under a name that nobody has used. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> int:
+        """Delete the folder with all that was written to it. Returns the bytes freed."""
+        n_bytes = self.n_bytes() if self._files.exists(self._path) else 0
+        self._files.delete(self._path, True)
+        return n_bytes
+
+
 class Journal:
     """JSON records in a folder, numbered from 1 without gaps. Records are only ever added."""
 

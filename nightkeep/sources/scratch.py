@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightkeep.sources.folders import Folder
+from nightkeep.sources.folders import NewFolder
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which a cluster must set."""
+    return _new_folder(spark, label).uri
+
+
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -26,7 +30,7 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="nightkeep-"))
         root = context.getCheckpointDir()
-    return Folder(spark, f"{root}/nightkeep-{label}-{uuid.uuid4().hex}").uri
+    return NewFolder(spark, root, f"nightkeep-{label}-")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,7 +43,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self.path = new_scratch_dir(spark, label)
+        self.folder = _new_folder(spark, label)
+        self.path = self.folder.uri
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
@@ -61,8 +66,7 @@ def temporary_scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:
     try:
         yield scratch
     finally:
-        own_folder = spark._jvm.org.apache.hadoop.fs.Path(scratch.path)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        scratch.folder.remove()
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -7,24 +7,28 @@ lists the folders of the table. Readers follow the newest record and never see a
     data_dir/users.parquet                    the snapshot, only ever read
     output_dir/users/write=<id>/              the rows of one write
     output_dir/users/_versions/<number>.json  folders, schema and the notes of the job
+    output_dir/users/_expired/<number>.json   up to which number versions can no longer be read
 """
 
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightkeep import schemas
-from nightkeep.sources.folders import Folder, Journal
+from nightkeep.sources.folders import Folder, Journal, NewFolder
 from nightkeep.sources.scratch import local_table, new_scratch_dir
 from nightkeep.threads import run_each
 
 log = logging.getLogger(__name__)
 
+# The final letter keeps partition discovery from reading the id after it as a number.
+WRITE_PREFIX = "write=w"
+
 
 def snapshot_path(data_dir: str, table: str) -> str:
     """Where a snapshot holds a table, as one file or a folder of them."""
@@ -69,8 +73,8 @@ class Warehouse:
     """A snapshot in ``data_dir`` and the versions that jobs publish over it in ``output_dir``.
 
     A version of an input table counts only for the snapshot it came from, so a job that is given
-    a newer snapshot starts from that. Each table has one writer at a time. Without an
-    ``output_dir``, versions go to a new folder under ``spark.checkpoint.dir``.
+    a newer snapshot, in the same folder or another, starts from that. Each table has one writer at
+    a time. Without an ``output_dir``, versions go to a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
@@ -80,6 +84,17 @@ class Warehouse:
             Folder(spark, str(output_dir)).uri if output_dir else new_scratch_dir(spark, "tables")
         )
         self._snapshot: dict[str, DataFrame] = {}
+        self._snapshot_ids: dict[str, str] = {}
+        self._ended_writes: list[tuple[str, NewFolder]] = []
+
+    def snapshot_id(self, table: str) -> str:
+        """What identifies the snapshot of a table: its folder, and its files as first seen."""
+        if table not in schemas.INPUTS:
+            return self.data_dir
+        if table not in self._snapshot_ids:
+            files = Folder(self.spark, self.data_dir).fingerprint(f"{table}.parquet")
+            self._snapshot_ids[table] = f"{self.data_dir}#{files}"
+        return self._snapshot_ids[table]
 
     def read(self, table: str) -> DataFrame:
         """The table as it stands now. Later versions do not affect the returned DataFrame."""
@@ -118,6 +133,14 @@ class Warehouse:
                 number,
             )
 
+    def ancestry(self, table: str) -> Iterator[Version]:
+        """As ``history``, without the versions that a restore has undone."""
+        newest_wanted = None
+        for version in self.history(table):
+            if newest_wanted is None or version.number <= newest_wanted:
+                yield version
+                newest_wanted = version.notes.get("restored_version")
+
     def latest(self, table: str) -> Version | None:
         """The newest published version, if there is one."""
         return next(self.history(table), None)
@@ -125,11 +148,11 @@ class Warehouse:
     def current(self, table: str) -> Version:
         """The version that ``read`` opens."""
         latest = self.latest(table)
-        if table not in schemas.TABLES:
+        if table not in schemas.INPUTS:
             if latest is None:
                 raise LookupError(f"no table {table} has been published in {self.output_dir}")
             return latest
-        if latest and latest.notes["snapshot"] == self.data_dir:
+        if latest and latest.notes["snapshot"] == self.snapshot_id(table):
             return latest
         return self.version(table, 0)
 
@@ -137,10 +160,11 @@ class Warehouse:
         """A published version by its number, or the snapshot for 0."""
         if number == 0:
             return Version(table, self._snapshot_of(table).schema, includes_snapshot=True)
-        for version in self.history(table):
+        for version in self._readable(table):
             if version.number == number:
-                if version.includes_snapshot and version.notes["snapshot"] != self.data_dir:
-                    raise ValueError(f"that version extends {version.notes['snapshot']}")
+                extended = version.notes["snapshot"]
+                if version.includes_snapshot and extended != self.snapshot_id(table):
+                    raise ValueError(f"that version extends {extended}")
                 return version
         raise LookupError(f"{self.path_of(table)} has no version {number}")
 
@@ -148,14 +172,16 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str | None = None, **options: Any
     ) -> Version:
         """Write ``rows`` where no reader looks yet. They may derive from the table itself."""
-        # The leading letter keeps partition discovery from reading the id as a number.
-        folder = f"{self.path_of(table)}/write=w{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(folder, partitionBy=partition_by)
-        return Version(table, rows.schema, (folder,), partition_by=partition_by)
+        folder = NewFolder(self.spark, self.path_of(table), WRITE_PREFIX)
+        try:
+            rows.write.options(**options).parquet(folder.uri, partitionBy=partition_by)
+        finally:
+            self._ended_writes.append((table, folder))
+        return Version(table, rows.schema, (folder.uri,), partition_by=partition_by)
 
     def publish(self, version: Version) -> Version:
         """Make a staged version the table, and log its notes."""
-        stamped = version.noting(snapshot=self.data_dir)
+        stamped = version.noting(snapshot=self.snapshot_id(version.table))
         number = self._journal(version.table).add(
             {
                 "notes": stamped.notes,
@@ -174,7 +200,7 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, **notes: Any) -> Version:
         """Add all of ``rows`` or none, creating the table if it is new."""
-        earlier = self.current(table) if table in schemas.TABLES else self.latest(table)
+        earlier = self.current(table) if table in schemas.INPUTS else self.latest(table)
         if earlier and earlier.schema.simpleString() != rows.schema.simpleString():
             raise schemas.SchemaError(f"rows for {table} must be {earlier.schema.simpleString()}")
         staged = self.stage(table, rows, earlier and earlier.partition_by).noting(**notes)
@@ -184,14 +210,74 @@ class Warehouse:
         """Empty the table and keep its columns."""
         return self.overwrite(table, self.read(table).limit(0), **notes)
 
+    def expire(self, tables: Iterable[str], keep: int) -> int:
+        """Retire all but the tables' newest ``keep`` versions. Returns the bytes freed.
+
+        Only folders that this object wrote are deleted: those of retired versions, and of writes
+        that have ended unpublished. ``spare_folders`` lists what other runs left behind.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        tables, n_versions = set(tables), 0
+        for table in tables:
+            earlier, through = self.expired_through(table), len(self._journal(table)) - keep
+            if through > earlier:
+                self._journal(table, "_expired").add({"through": through})
+                n_versions += through - earlier
+        needed = self._writes_in(self._readable)
+        spare = [own for table, own in self._ended_writes if table in tables]
+        n_bytes = sum(own.remove() for own in spare if own.uri not in needed)
+        log.info("expired %d versions and freed %d bytes", n_versions, n_bytes)
+        return n_bytes
+
+    def expired_through(self, table: str) -> int:
+        """The number of the table's newest retired version, or 0."""
+        _, record = next(self._journal(table, "_expired").newest_first(), (0, {"through": 0}))
+        return record["through"]
+
+    def spare_folders(self) -> list[tuple[str, str, int]]:
+        """The written folders that no readable version needs, each with the reason and its size."""
+        needed, published = self._writes_in(self._readable), self._writes_in(self.history)
+        folders = (
+            Folder(self.spark, f"{self.path_of(table)}/{name}")
+            for table in self.stored_tables()
+            for name in Folder(self.spark, self.path_of(table)).names()
+            if name.startswith(WRITE_PREFIX)
+        )
+        return [
+            (folder.uri, "expired" if folder.uri in published else "unpublished", folder.n_bytes())
+            for folder in folders
+            if folder.uri not in needed
+        ]
+
+    def stored_tables(self) -> list[str]:
+        """The names under which something is stored in ``output_dir``."""
+        return Folder(self.spark, self.output_dir).names()
+
     def path_of(self, name: str) -> str:
         """The folder for a table or other stored state."""
         return f"{self.output_dir}/{name}"
 
-    def _journal(self, table: str) -> Journal:
-        return Journal(self.spark, f"{self.path_of(table)}/_versions")
+    def _journal(self, table: str, kind: str = "_versions") -> Journal:
+        return Journal(self.spark, f"{self.path_of(table)}/{kind}")
+
+    def _readable(self, table: str) -> Iterator[Version]:
+        expired = self.expired_through(table)
+        return takewhile(lambda version: version.number > expired, self.history(table))
+
+    def _writes_in(self, versions_of: Callable[[str], Iterator[Version]]) -> set[str]:
+        """The written folders that these versions of any table use, whole or in part."""
+        return {
+            write
+            for table in self.stored_tables()
+            for version in versions_of(table)
+            for folder in version.folders
+            for write in (folder, folder.rpartition("/")[0])
+        }
 
     def _snapshot_of(self, table: str) -> DataFrame:
         if table not in self._snapshot:
+            # Identified before it is read, so that a refresh in between supersedes the result.
+            self.snapshot_id(table)
             self._snapshot[table] = read_table(self.spark, self.data_dir, table)
         return self._snapshot[table]

@@ -1,18 +1,28 @@
 """Counters that follow their child rows as they arrive, instead of waiting for the night.
 
 The state holds each counted child once, keyed by parent and child, so a popular parent is spread
-over all partitions. As in the nightly recount, a row that is not live adds and cancels nothing.
+over all partitions. As in the nightly recount, a row that is not live adds and cancels nothing;
+only ``stream_like_withdrawals``, which reads a change log, lowers a counter.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
-from nightkeep.operators import counters
+from nightkeep.operators import change_logs, counters
 from nightkeep.operators.combiners import distinct
+from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming.runtime import Arrivals, StreamJob
-from nightkeep.streaming.upserts import keep_latest
+from nightkeep.streaming.upserts import UpsertTable, keep_latest, read_latest
+
+DAILY_PUSHES = "daily_pushes"
+PUSH_KEY = ("uid", "push_day")
+LIKE_STATES = "like_states"
+LIKE_BALANCES = "like_balances"
+WITHDRAWN = replace(counters.LIKES, column="withdrawn_cnt")
 
 
 def stream_activity_counters(
@@ -67,7 +77,65 @@ def stream_push_fatigue(
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    return keep_latest(job, "daily_pushes", per_day, ["uid", "push_day"])
+    return keep_latest(job, DAILY_PUSHES, per_day, PUSH_KEY)
+
+
+def stream_like_withdrawals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    arrivals: Arrivals = Arrivals(),
+) -> DataFrame:
+    """Keep each post's standing and withdrawn likes current from the log of writes to likes.
+
+    A like's greatest version decides, whenever it arrives. Each batch is compared with the stored
+    state of the likes that it mentions, and adds the difference to the counts.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    job = StreamJob(warehouse, "like_withdrawals", arrivals)
+    writes = change_logs.like_writes(job.sources("activity_like_log")["activity_like_log"])
+    states = UpsertTable(warehouse, LIKE_STATES, writes.schema, change_logs.latest_states)
+    schema = change_logs.count_changes(writes, writes).schema
+    balances = UpsertTable(warehouse, LIKE_BALANCES, schema, add_up_balances)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(spark, "like-writes") as scratch:
+            arrived = scratch.save(change_logs.latest_states(batch))
+            # Ids grow with time, so their range lets the scan skip most of the stored likes.
+            nearby = F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first())
+            stored = warehouse.read(LIKE_STATES).where(nearby)
+            known = stored.join(arrived, list(change_logs.LIKE), "left_semi")
+            # The counts go first, since a replay can only find them while the states are the old.
+            balances.upsert(change_logs.count_changes(known, arrived), batch_id)
+            states.upsert(arrived, batch_id)
+
+    job.run(likes=writes.writeStream.foreachBatch(store))
+    return current_balances(warehouse)
+
+
+def tallies_of(parent: str) -> str:
+    """The table that holds the streamed child counts of a parent table."""
+    return f"{parent}_tallies"
+
+
+def current_counters(warehouse: Warehouse, parent: str) -> DataFrame:
+    """One row per key of ``parent`` with its streamed counters."""
+    wanted = counters.COUNTERS_OF[parent]
+    tallies = read_latest(warehouse, tallies_of(parent), [counters.key_of(wanted)])
+    return counters.counts_per_parent(warehouse.read(parent), tallies, wanted)
+
+
+def current_balances(warehouse: Warehouse) -> DataFrame:
+    """One row per post with its standing and withdrawn likes, both 0 unless the post is live."""
+    balances = add_up_balances(warehouse.read(LIKE_BALANCES))
+    wanted = (counters.LIKES, WITHDRAWN)
+    return counters.counts_per_parent(warehouse.read("activity"), balances, wanted)
+
+
+def add_up_balances(changes: DataFrame) -> DataFrame:
+    """The sum of each post's stored changes."""
+    return changes.groupBy("id").agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
 
 
 def _stream_counters(warehouse: Warehouse, parent: str, arrivals: Arrivals) -> DataFrame:
@@ -76,5 +144,5 @@ def _stream_counters(warehouse: Warehouse, parent: str, arrivals: Arrivals) -> D
     job = StreamJob(warehouse, f"{parent}_counters", arrivals)
     streams = job.sources(*{counter.child for counter in wanted})
     running = counters.tally(counters.children_of(wanted, streams))
-    tallies = keep_latest(job, f"{parent}_tallies", running, [wanted[0].key])
-    return counters.counts_per_parent(warehouse.read(parent), tallies, wanted)
+    keep_latest(job, tallies_of(parent), running, [counters.key_of(wanted)])
+    return current_counters(warehouse, parent)

@@ -31,7 +31,7 @@ def stream_feed_products(
     job = StreamJob(warehouse, "feed_products", arrivals)
     responses = job.sources("feed_responses")["feed_responses"]
     schema = _listed_codes(_parse(responses)).schema
-    products = UpsertTable(warehouse, LATEST_LISTINGS, schema, _latest_per_code)
+    products = UpsertTable(warehouse, LATEST_LISTINGS, schema, latest_per_code)
     quarantine = UpsertTable(
         warehouse, RESPONSES_QUARANTINE, schemas.FEED_RESPONSES, merge=lambda rows: rows
     )
@@ -39,14 +39,19 @@ def stream_feed_products(
     def store(batch: DataFrame, batch_id: int) -> None:
         listings = _parse(spread(batch)).persist()
         try:
-            products.upsert(_latest_per_code(_listed_codes(listings)), batch_id)
+            products.upsert(latest_per_code(_listed_codes(listings)), batch_id)
             invalid = listings.where(F.col("status") == feed.INVALID)
             quarantine.upsert(invalid.select(*schemas.FEED_RESPONSES.names), batch_id)
         finally:
             listings.unpersist()
 
     job.run(products=responses.writeStream.foreachBatch(store))
-    return products.read().selectExpr(
+    return current_listings(warehouse)
+
+
+def current_listings(warehouse: Warehouse) -> DataFrame:
+    """Each product's latest stored listing, and the first and last run that listed it."""
+    return latest_per_code(warehouse.read(LATEST_LISTINGS)).selectExpr(
         "goods_code",
         "listing.goodsName AS goods_name",
         "listing.salePrice AS sale_price",
@@ -68,7 +73,8 @@ def _listed_codes(listings: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_code(rows: DataFrame) -> DataFrame:
+def latest_per_code(rows: DataFrame) -> DataFrame:
+    """Stored listings folded to one row per code."""
     return rows.groupBy("goods_code").agg(
         F.min("first_run_id").alias("first_run_id"), F.max("listing").alias("listing")
     )

@@ -8,14 +8,14 @@ from nightkeep.operators import early_likes, streaks
 from nightkeep.operators.combiners import distinct
 from nightkeep.operators.joins import stack
 from nightkeep.schemas import ACTIVITY, POST_DAY
-from nightkeep.sources.day_folders import read_posts_by_day
+from nightkeep.sources.day_folders import POSTS_BY_DAY, POSTS_QUARANTINE, read_posts_by_day
 from nightkeep.sources.folders import Folder
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming.runtime import Arrivals, StreamJob
 from nightkeep.streaming.upserts import UpsertTable, keep_latest
 
-POSTS_BY_DAY = "activity_by_day"
-POSTS_QUARANTINE = "activity_quarantine"
+USER_STREAKS = "user_streaks"
+EARLY_LIKES = "early_likes"
 
 
 def stream_streaks(
@@ -28,7 +28,7 @@ def stream_streaks(
     """Maintain each user's latest and longest streak. A late post that fills a gap mends it."""
     job = StreamJob(Warehouse(spark, data_dir, output_dir), "streaks", arrivals)
     summary = streaks.streak_summary(job.sources("activity")["activity"])
-    return keep_latest(job, "user_streaks", summary, ["uid"])
+    return keep_latest(job, USER_STREAKS, summary, ["uid"])
 
 
 def stream_activity_ingest(
@@ -37,30 +37,27 @@ def stream_activity_ingest(
     output_dir: str | None = None,
     *,
     arrivals: Arrivals = Arrivals(),
+    files_per_day: int = 4,
 ) -> DataFrame:
     """Land each distinct post once in the folder of its day, so a streak reset reads one folder.
 
-    Rows without an id, author or time go to a quarantine, repeats and all. Returns the stored
-    rows and users per day and for the quarantine.
+    Rows without an id, author or time go to a quarantine, repeats and all. A batch writes each
+    day from at most ``files_per_day`` tasks. Returns the stored rows and users per day and for the
+    quarantine.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     job = StreamJob(warehouse, "activity_ingest", arrivals)
     posts = job.sources("activity")["activity"]
     is_complete = F.expr("id IS NOT NULL AND uid IS NOT NULL AND reg_dt IS NOT NULL")
     landed = distinct(posts.where(is_complete)).withColumn(POST_DAY, day_of("reg_dt"))
+    landed = landed.repartition(POST_DAY, F.pmod(F.hash("id", "reg_dt"), F.lit(files_per_day)))
     rejected = posts.where(~is_complete)
     by_day, quarantine = warehouse.path_of(POSTS_BY_DAY), warehouse.path_of(POSTS_QUARANTINE)
     job.run(
         by_day=landed.writeStream.format("parquet").partitionBy(POST_DAY).option("path", by_day),
         quarantine=rejected.writeStream.format("parquet").option("path", quarantine),
     )
-
-    quarantined = spark.read.schema(ACTIVITY).parquet(quarantine)
-    stored = stack(read_posts_by_day(spark, by_day), quarantined)
-    destination = F.coalesce(F.col(POST_DAY).cast("string"), F.lit("quarantine"))
-    return stored.groupBy(destination.alias("destination")).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("uid").alias("n_users")
-    )
+    return landed_posts(warehouse)
 
 
 def stream_early_likes(
@@ -69,14 +66,15 @@ def stream_early_likes(
     output_dir: str | None = None,
     *,
     arrivals: Arrivals = Arrivals(),
+    salts: int = early_likes.SALTS,
 ) -> DataFrame:
     """Count the likes that each post gets in its first hour, whichever of the two arrives first.
 
     One query condenses each batch of posts to ``first_hours``. A second joins those with the
-    likes and stores the matches.
+    likes and stores the matches. The likes of one post and hour are spread over ``salts`` keys.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    job = StreamJob(warehouse, "early_likes", arrivals)
+    job = StreamJob(warehouse, "early_likes", arrivals, salts=salts)
     posts, likes = job.sources("activity", "activity_like").values()
 
     hours_folder = job.path_of("first_hours")
@@ -87,10 +85,26 @@ def stream_early_likes(
         early_likes.first_hours(batch).write.parquet(hours_folder, mode="append")
 
     hours = job.files(hours_folder, early_likes.first_hours(posts).schema)
-    matches = early_likes.match(hours, likes)
-    stored = UpsertTable(warehouse, "early_likes", matches.schema, early_likes.one_per_like)
+    matches = early_likes.match(hours, likes, salts)
+    stored = UpsertTable(warehouse, EARLY_LIKES, matches.schema, early_likes.one_per_like)
     job.run_chained(
         first_hours=posts.writeStream.foreachBatch(store_hours),
         matches=matches.writeStream.foreachBatch(stored.upsert),
     )
-    return early_likes.per_post(stored.read())
+    return current_early_likes(warehouse)
+
+
+def landed_posts(warehouse: Warehouse) -> DataFrame:
+    """The rows and users that the ingest has stored for each day and in the quarantine."""
+    spark = warehouse.spark
+    quarantined = spark.read.schema(ACTIVITY).parquet(warehouse.path_of(POSTS_QUARANTINE))
+    stored = stack(read_posts_by_day(spark, warehouse.path_of(POSTS_BY_DAY)), quarantined)
+    destination = F.coalesce(F.col(POST_DAY).cast("string"), F.lit("quarantine"))
+    return stored.groupBy(destination.alias("destination")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("uid").alias("n_users")
+    )
+
+
+def current_early_likes(warehouse: Warehouse) -> DataFrame:
+    """The early likes per post among the matches stored so far."""
+    return early_likes.per_post(early_likes.one_per_like(warehouse.read(EARLY_LIKES)))

@@ -51,3 +51,14 @@ LATEST_LISTINGS = f"""
     FROM ({LISTINGS}) WHERE goodsCode IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY goodsCode ORDER BY run_id DESC, response_id DESC, place DESC) = 1"""
+
+LIKE_BALANCES = """
+    WITH last_writes AS (
+        FROM activity_like_log WHERE id IS NOT NULL AND version_num IS NOT NULL
+        QUALIFY version_num = max(version_num) OVER (PARTITION BY id, activity_id)),
+    likes AS (
+        SELECT activity_id, count(*) FILTER (del_yn = 'N') > 0 AS stands FROM last_writes
+        WHERE activity_id IN (SELECT id FROM activity WHERE del_yn = 'N') GROUP BY id, activity_id)
+    SELECT id, count(*) FILTER (stands) AS like_cnt, count(*) FILTER (NOT stands) AS withdrawn_cnt
+    FROM (SELECT DISTINCT id FROM activity WHERE id IS NOT NULL) posts
+    LEFT JOIN likes ON activity_id = id GROUP BY id"""

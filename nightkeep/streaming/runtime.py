@@ -51,13 +51,15 @@ class StreamJob:
 
     By default a run takes all files that have arrived, batch by batch, and ends. Running the job
     again with the same ``output_dir`` goes on from the last finished batch, after a failure too.
+    ``layout`` holds any settings that shape the stored state, and so must never change.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, arrivals: Arrivals) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, arrivals: Arrivals, **layout: int) -> None:
         self.warehouse = warehouse
         self._spark = warehouse.spark
         self._name = name
         self._arrivals = arrivals
+        self._layout = layout
         self._backfills = arrivals.backfill or not arrivals.inbox_dir
 
     def sources(self, *tables: str) -> dict[str, DataFrame]:
@@ -108,6 +110,7 @@ class StreamJob:
         origins = {
             "inbox": inbox_dir and Folder(self._spark, inbox_dir).uri,
             "backfill": self._backfills,
+            **self._layout,
         }
         journal = Journal(self._spark, self.path_of("_origins"))
         _, pinned = next(journal.newest_first(), (0, None))
@@ -117,7 +120,7 @@ class StreamJob:
             raise ValueError(f"this stream was begun with {pinned}; use a new output folder")
 
     def _source(self, table: str) -> DataFrame:
-        streams, schema = [], schemas.TABLES[table]
+        streams, schema = [], schemas.INPUTS[table]
         if self._backfills:
             backfill = self._backfill(table)
             n_files = len(self.warehouse.open(backfill).inputFiles())
@@ -143,17 +146,19 @@ class StreamJob:
         A snapshot of many files is streamed in place. Any other table is first cut into files.
         """
         warehouse, name = self.warehouse, f"backfill_{table}"
+        source = warehouse.snapshot_id(table)
         if chosen := warehouse.latest(name):
             # Beside an inbox, a newer snapshot only supplies the tables that are at rest.
-            if chosen.notes["snapshot"] != warehouse.data_dir and not self._arrivals.inbox_dir:
-                raise ValueError(f"this backfill was begun from {chosen.notes['snapshot']}")
+            if chosen.notes["source"] != source and not self._arrivals.inbox_dir:
+                raise ValueError(f"this backfill was begun from {chosen.notes['source']}")
             return chosen
         rows = warehouse.read(table)
         if not warehouse.current(table).number and len(rows.inputFiles()) >= BACKFILL_BATCHES:
             in_place = snapshot_path(warehouse.data_dir, table)
-            return warehouse.publish(Version(name, rows.schema, (in_place,)))
+            return warehouse.publish(Version(name, rows.schema, (in_place,)).noting(source=source))
         per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
-        return warehouse.publish(warehouse.stage(name, rows, maxRecordsPerFile=per_file))
+        staged = warehouse.stage(name, rows, maxRecordsPerFile=per_file)
+        return warehouse.publish(staged.noting(source=source))
 
 
 @contextmanager

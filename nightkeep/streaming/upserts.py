@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,17 @@ class UpsertTable:
     ) -> None:
         self._warehouse = warehouse
         self._name = name
-        self._schema = schema
         self._merge = merge
+        if not warehouse.latest(name):
+            warehouse.publish(Version(name, schema, notes={"batch_id": -1}))
 
     def read(self) -> DataFrame:
         """The table after the last stored batch."""
-        return self._merge(self._warehouse.open(self._latest()))
+        return self._merge(self._warehouse.read(self._name))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch together with its id. One that is replayed after a stop is passed over."""
-        latest = self._latest()
+        latest = self._warehouse.latest(self._name)
         if batch_id < latest.notes["batch_id"]:
             raise RuntimeError(f"{self._name} is ahead of its stream, whose checkpoint was lost")
         if batch_id == latest.notes["batch_id"]:
@@ -52,27 +54,31 @@ class UpsertTable:
         staged = self._warehouse.stage(self._name, changes).noting(batch_id=batch_id)
         self._warehouse.publish(replace(latest, folders=latest.folders[:n_kept]).plus(staged))
 
-    def _latest(self) -> Version:
-        nothing_yet = Version(self._name, self._schema, notes={"batch_id": -1})
-        return self._warehouse.latest(self._name) or nothing_yet
-
 
 def keep_latest(job: StreamJob, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
     """Run a streaming aggregate, upsert its changed rows into a table and return that table."""
 
-    def newest(rows: DataFrame) -> DataFrame:
-        values = (column for column in rows.columns if column not in key)
-        return rows.groupBy(*key).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
-
     def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    table = UpsertTable(job.warehouse, name, numbered(aggregate, 0).schema, newest)
+    schema = numbered(aggregate, 0).schema
+    table = UpsertTable(job.warehouse, name, schema, partial(newest, key=key))
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda changes, batch_id: table.upsert(numbered(changes, batch_id), batch_id)
     )
     job.run(**{name: writer})
-    return table.read().drop("batch_id")
+    return read_latest(job.warehouse, name, key)
+
+
+def read_latest(warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:
+    """What ``keep_latest`` has stored under this name."""
+    return newest(warehouse.read(name), key).drop("batch_id")
+
+
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest batch that changed it."""
+    values = (column for column in rows.columns if column not in key)
+    return rows.groupBy(*key).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
 
 
 def _folders_to_merge(n_batches: int) -> int:

@@ -14,7 +14,7 @@ END_DATES = ["20240115", "2024-07-14T23:59:59", "2024.07.15", "2024-02-30", "202
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all eleven tables."""
+    """Rows for all input tables."""
     pick = random.Random(seed).choice
     uids, posts, articles = ([*range(1, count), *EXTREMES] for count in (22, 30, 16))
 
@@ -52,6 +52,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return page(*products, *extra)
 
     event = {"del_yn": FLAGS, "reg_dt": moment, "del_dt": moment}
+    write = {"version_num": [None, 1, 1, 2, 3], "del_yn": FLAGS, "arrived_at": moment}
     return {
         "users": rows(
             45,
@@ -108,4 +109,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 "2024-01-16": [listed_page(), page(), listed_page()],
             }
         ),
+        "activity_log": rows(90, id=posts, **write),
+        "activity_like_log": rows(400, id=[1, 2, *EXTREMES], activity_id=[*posts, 99], **write),
+        "reply_log": rows(150, id=[1, 2, None], activity_id=posts, **write),
     }

@@ -28,17 +28,17 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pyarrow.Table:
     """Rows with the table's declared schema; columns left out are null."""
-    return pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schemas.TABLES[table]))
+    return pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schemas.INPUTS[table]))
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows), schemas.TABLES[table])
+    return spark.createDataFrame(arrow_table(table, rows), schemas.INPUTS[table])
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A snapshot with these rows, in which every other table is empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in schemas.TABLES:
+    for name in schemas.INPUTS:
         rows = arrow_table(name, tables.get(name, ()))
         pyarrow.parquet.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
@@ -66,7 +66,7 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def query(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types, in Spark's words, and the rows of DuckDB SQL over a snapshot."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
+        for name in schemas.INPUTS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         kinds = (str(kind).lower() for kind in result.types)

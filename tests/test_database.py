@@ -4,6 +4,7 @@ import logging
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from nightkeep import schemas
 from nightkeep.plans import catalog_sql, feed_sql, nightly, nightly_sql
@@ -47,6 +48,37 @@ def test_each_row_comes_back_once_over_any_number_of_connections(spark, database
         assert bag(extracted) == bag(likes)
 
 
+def test_an_outlying_id_does_not_unbalance_a_read(spark, database):
+    ids = [*range(2000), 2**62, -(2**40)]
+    database.replace_rows("likes", frame(spark, "activity_like", [{"id": key} for key in ids]))
+    extracted = database.read("likes", schemas.REACTION, split_by="id")
+    sizes = [row["count"] for row in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) < 1.3 * len(ids) / database.connections
+
+
+def test_a_text_key_matches_only_its_exact_spelling(spark, database):
+    codes = ("A", "A ", "A  ", "a")
+    goods = frame(spark, "goods", [{"goods_code": code, "sale_yn": "Y"} for code in codes])
+    database.replace_rows("goods", goods, createTableColumnTypes="goods_code VARCHAR(20)")
+    for _ in range(2):
+        database.ensure_index("goods", "goods_code")
+    off_sale = frame(spark, "goods", [{"goods_code": "A ", "sale_yn": "N"}])
+    values = off_sale.select("goods_code", "sale_yn")
+    assert database.update_by_key("goods", "goods_code", values) == 1
+    stored = database.read("goods", schemas.GOODS, "buy_cnt").collect()
+    assert [row.goods_code for row in stored if row.sale_yn == "N"] == ["A "]
+
+
+def test_a_failed_swap_leaves_the_old_rows(spark, database):
+    pushes = frame(spark, "push_fatigue", [{"uid": uid} for uid in (1, 2, 3, 2**40)])
+    database.replace_rows("pushes", pushes.where("uid = 1"), createTableColumnTypes="uid INT")
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        database.swap_rows("pushes", pushes)
+    assert bag(database.read("pushes", schemas.PUSH_FATIGUE, "uid")) == bag([(1, None)])
+    assert database.swap_rows("pushes", pushes.where("uid IN (2, 3)")) == 2
+    assert database.truncate("pushes") == 2
+
+
 def test_replacing_rows_keeps_the_tables_definition(spark, database):
     likes = frame(spark, "activity_like", LIKES)
     database.replace_rows("likes", likes)
@@ -113,15 +145,12 @@ def test_a_night_in_the_database_equals_one_on_parquet(spark, messy_dir, output_
 
     assert run() == set(nightly.JOBS)
     assert run() == {"load_feed"}
-    # A code that the database cannot tell from a listed one is left as it was.
+    # The database itself cannot tell these codes from listed ones.
     lookalikes = f"""
         WITH feed_products AS ({feed_sql.LATEST_PRODUCTS})
         SELECT goods_code FROM ({catalog_sql.LOOKALIKE_CODES})"""
     assert sql_rows(messy_dir, lookalikes)
-    goods = f"""
-        FROM ({catalog_sql.GOODS_AFTER_SYNC}) WHERE goods_code NOT IN ({lookalikes})
-        UNION ALL FROM goods WHERE goods_code IN ({lookalikes})"""
-    for table, sql in (nightly_sql.TABLES_AFTER_NIGHT | {"goods": goods}).items():
+    for table, sql in nightly_sql.TABLES_AFTER_NIGHT.items():
         stored = jobs.extract_table(spark, messy_dir, table=table, database=database)
         assert_matches_sql(stored, messy_dir, sql)
 

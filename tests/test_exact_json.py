@@ -67,6 +67,7 @@ def test_text_after_the_object_cannot_pose_as_the_end(spark):
 
 def test_ordinary_pages_stay_in_the_jvm(spark):
     product = {"goodsName": "café <b>: 1.50", "goodsNo": 12, "discountRate": 2.5, "mdCode": 7}
-    bodies = [page(product), json.dumps(json.loads(page(product)), indent=2, separators=(",", " : "))]
+    laid_out = json.dumps(json.loads(page(product)), indent=2, separators=(",", " : "))
+    bodies = [page(product), laid_out]
     doubt = may_mislead(F.col("body"), ["goodsName", "mdCode"], feed.NUMBER_FIELDS)
     assert pages_of(spark, bodies).where(doubt).isEmpty()

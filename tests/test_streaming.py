@@ -40,6 +40,7 @@ STREAMS = {
     "stream_content_likes": (("content_like",), results_sql.ARTICLE_LIKERS),
     "stream_early_likes": (("activity", "activity_like"), results_sql.EARLY_LIKES),
     "stream_feed_products": (("feed_responses",), results_sql.LATEST_LISTINGS),
+    "stream_like_withdrawals": (("activity_like_log",), results_sql.LIKE_BALANCES),
     "stream_push_fatigue": (("push_fatigue",), results_sql.DAILY_PUSHES),
     "stream_streaks": (("activity",), results_sql.USER_STREAKS),
     "stream_user_counters": (("activity", "follow"), results_sql.USER_COUNTERS),
@@ -96,6 +97,7 @@ def test_order_batches_and_stops_do_not_change_the_result(
         deliver(table, rows[table][2::3])
 
     assert_matches_sql(JOBS[job](spark, messy_dir, output_dir, arrivals=arrivals), messy_dir, sql)
+    assert_matches_sql(JOBS["show_stream"](spark, messy_dir, output_dir, name=job), messy_dir, sql)
     assert not spark.streams.active
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
@@ -198,6 +200,52 @@ def test_a_replayed_batch_lands_once_and_a_reset_reads_one_day(
     assert bag(users.select("uid", "continue_num")) == bag([(1, 4), (2, 0)])
 
 
+def test_a_quarantined_post_keeps_a_streak_and_a_day_has_few_files(
+    spark, tmp_path, output_dir, arrivals, deliver
+):
+    yesterday = at("2024-01-15 08:00")
+    posts = [{"id": number, "uid": 1, "reg_dt": yesterday} for number in range(200)]
+    deliver("activity", [*posts, {"uid": 2, "reg_dt": yesterday}])
+    on_a_streak = [{"uid": uid, "continue_num": 5} for uid in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "data", users=on_a_streak)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        ingest = JOBS["stream_activity_ingest"]
+        ingest(spark, data_dir, output_dir, arrivals=arrivals, files_per_day=2)
+    assert len(list((tmp_path / "output" / POSTS_BY_DAY).rglob("*.parquet"))) <= 2
+    users = JOBS["reset_streaks"](spark, data_dir, posts_dir=f"{output_dir}/{POSTS_BY_DAY}")
+    assert bag(users.select("uid", "continue_num")) == bag([(1, 5), (2, 5), (3, 0)])
+
+
+def test_a_streamed_table_is_shown_with_one_row_per_key(spark, tmp_path, output_dir):
+    likes = [{"content_id": 1, "uid": uid, "del_yn": "N"} for uid in range(6)]
+    data_dir = write_tables(tmp_path / "data", content_like=likes)
+    JOBS["stream_content_likes"](spark, data_dir, output_dir)
+    shown = JOBS["show_table"](spark, data_dir, output_dir, table="app_content_tallies")
+    assert bag(shown.select("id", "like_cnt")) == bag([(1, 6)])
+    write_tables(tmp_path / "data", content_like=likes[:1])
+    with pytest.raises(ValueError, match="was begun from"):
+        JOBS["stream_content_likes"](spark, data_dir, output_dir)
+
+
+def test_a_viral_hour_is_spread_over_partitions(spark):
+    posts = frame(spark, "activity", [{"id": 1, "del_yn": "N", "reg_dt": at("2024-01-15 08:00")}])
+    likes = spark.range(8000).selectExpr(
+        "id",
+        "1L + id div 8000 AS activity_id",
+        "'N' AS del_yn",
+        "timestamp_ntz '2024-01-15 08:30' AS reg_dt",
+    )
+    as_in_a_stream = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with session_settings(spark, as_in_a_stream):
+        matches = early_likes.match(early_likes.first_hours(posts), likes, salts=32)
+        sizes = bag(matches.selectExpr("spark_partition_id()")).values()
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 6
+
+
 def test_the_first_hour_includes_its_start_but_not_its_end(spark):
     posted = ["2024-01-15 23:30", "2024-01-15 23:40", "2024-01-16 00:50"]
     posts = frame(spark, "activity", [{"id": 1, "del_yn": "N", "reg_dt": at(t)} for t in posted])
