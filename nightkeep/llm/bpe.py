@@ -78,7 +78,7 @@ def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def merge_symbols(word: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which give a pair's rank and merged id: lowest rank, then leftmost first."""
+    """Apply ``merges``, from pairs to their rank and merged id: lowest rank, then leftmost."""
     # One extra node stands both before the first symbol (as -1) and after the last.
     symbols = [*word, _GONE]
     before = list(range(-1, len(word)))

@@ -95,13 +95,15 @@ def extract_main_text(
         return nominees.select(["host", "phrase"]).append_column("pages", pa.array(pages_with))
 
     def keep_unique(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        levels = stream_of(shard).coverage(repeats["phrase"].to_numpy(), repeats["level"].to_numpy())
+        phrases, grades = repeats["phrase"].to_numpy(), repeats["level"].to_numpy()
+        levels = stream_of(shard).coverage(phrases, grades)
         texts, n_repeated = [], []
         for blocks, zones in zip(shard["blocks"].to_pylist(), shard["zones"].to_pylist()):
             page = list(zip(blocks, zones, islice(levels, len(blocks))))
             texts.append(_main_text(page, boilerplate.phrase_tokens))
             n_repeated.append(sum(np.count_nonzero(covered) for _, _, covered in page))
-        result = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        result = shard.select(["page_id", "url"])
+        result = result.append_column("text", pa.array(texts, pa.string()))
         return result.append_column("n_repeated_words", pa.array(n_repeated, pa.int64()))
 
     def to_every_shard(phrases: DataFrame) -> GroupedData:

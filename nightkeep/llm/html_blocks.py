@@ -1,4 +1,4 @@
-"""Splitting one HTML page into blocks of visible text, each with the zone that its markup claims."""
+"""Splitting one HTML page into blocks of visible text, each in the zone its markup claims."""
 
 import re
 from collections import Counter

@@ -203,7 +203,8 @@ def _loners(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
         labelled = map(label_occurrences, _shingles(part["words"], method))
         return {"shingles": [text.view(np.int64) for text in labelled]}
 
-    listed = map_slices(crowd.select("uid", "words"), list_shingles, "uid long, shingles array<long>")
+    schema = "uid long, shingles array<long>"
+    listed = map_slices(crowd.select("uid", "words"), list_shingles, schema)
     return (
         listed.select("uid", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -218,7 +219,7 @@ def _loners(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _tiles(unsettled: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each bucket into a grid. Columns hold all its texts, rows those outside its largest class."""
+    """Cut each bucket into a grid: all its texts against those outside its largest class."""
     n_columns = F.ceil(F.col("n_members") / tile_size)
     n_rows = F.ceil((F.col("n_members") - F.col("largest.count")) / tile_size)
     own_row, own_column = (F.pmod(F.xxhash64("uid"), n) for n in (n_rows, n_columns))

@@ -148,7 +148,8 @@ def _described(documents: DataFrame, labels: DataFrame, metadata: Sequence[str])
         "text",
         views.describe_metadata(documents, metadata).alias("metadata"),
     )
-    described = map_slices(texts, describe_texts, "doc_id long, content binary, metadata array<int>")
+    schema = "doc_id long, content binary, metadata array<int>"
+    described = map_slices(texts, describe_texts, schema)
     agreed = (
         labels.select("doc_id", F.col("quality").cast("int"))
         .where("quality IN (0, 1)")

@@ -72,7 +72,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RUL
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = MASK
 ) -> DataFrame:
-    """All rows and columns, with each stretch of overlapping spans in ``text`` replaced by ``mask``.
+    """All rows and columns, with one ``mask`` in ``text`` for each stretch of overlapping spans.
 
     Where a text changes, ``n_chars`` follows, if there is such a column. A null text stays null.
     """
@@ -101,7 +101,7 @@ def trigram_index(documents: DataFrame, trigrams: Iterable[str]) -> DataFrame:
 
 
 def candidates(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
-    """Each id that meets one of the numbered queries, as ``slot``, with their numbers, ``rules``."""
+    """Each id, as ``slot``, that meets any numbered query, with those numbers as ``rules``."""
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "bitmap")))
     answers = [
         F.struct(F.lit(number).alias("rule"), _bitmap_of(query).alias("bitmap"))

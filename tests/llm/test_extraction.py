@@ -61,7 +61,8 @@ def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
 def test_repeats_are_counted_once_per_page(pages):
     streams = ["".join(f"|{block}" for block in page) for page in pages]
     counts = Counter(p for text in streams for p in {text[i : i + 3] for i in range(len(text) - 2)})
-    blocks = pa.array([[" ".join(block) for block in page] for page in pages], pa.list_(pa.string()))
+    spaced = [[" ".join(block) for block in page] for page in pages]
+    blocks = pa.array(spaced, pa.list_(pa.string()))
     stream = TokenStream(blocks, 3)
     found = stream.pages_with(stream.repeated_phrases(2))
     assert sorted(found) == sorted(count for count in counts.values() if count >= 2)

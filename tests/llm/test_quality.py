@@ -69,7 +69,8 @@ def test_odd_rows_are_scored_and_blank_texts_rejected(spark, model):
     scored = model.score(documents).collect()
     assert Counter(row.doc_id for row in scored) == Counter(key for key, _ in odd_rows())
     assert all(0 <= row.quality <= 1 for row in scored)
-    assert [(row.quality, row.kept) for row in scored if row.doc_id in (-5, -2, 1)] == [(0, False)] * 3
+    blank = [(row.quality, row.kept) for row in scored if row.doc_id in (-5, -2, 1)]
+    assert blank == [(0, False)] * 3
     kept = model.keep(documents)
     assert kept.columns == documents.columns
     assert bag(kept.select("doc_id")) == Counter((row.doc_id,) for row in scored if row.kept)

@@ -73,7 +73,7 @@ def test_verdicts_on_odd_urls(spark):
 
 def test_globs_decide_only_where_no_site_rule_fits(spark):
     rules = [SiteRule("allow", "example.com"), SiteRule("block", "example.com")]
-    urls = ["http://casino.example.com/", "http://casino.example.org/", "http://example.org/casino."]
+    urls = ["x://casino.example.com/", "x://casino.example.org/", "x://example.org/casino."]
     found = judge_urls(pages_of(spark, list(enumerate(urls))), rules)
     assert bag(found.select("page_id", "verdict", "glob")) == Counter(
         [(0, "allow", "*.example.com/**"), (1, "block", "*casino*.**"), (2, "allow", None)]
