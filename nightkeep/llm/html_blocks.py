@@ -29,7 +29,8 @@ BLOCK_TAGS = _names(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul"
 )
-SIBLING_TAGS = _names("dd dt li td th tr")
+ITEM_TAGS = _names("dd dt li td th")
+HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 HIDDEN_TAGS = _names(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video"
@@ -75,10 +76,10 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
-        if is_block and self._open[-1][1] != Zone.HIDDEN:
+        innermost, zone, around = self._open[-1]
+        if is_block and (zone != Zone.HIDDEN or innermost == around):
             self._end_block()
-            around = self._open[-1][2]
-            if around == "p" or (around in SIBLING_TAGS - {"tr"} and tag in SIBLING_TAGS):
+            if around == "p" or (around in ITEM_TAGS and (tag in ITEM_TAGS or tag == "tr")):
                 self.handle_endtag(around)
         if tag == "br":
             self.handle_data(" ")
@@ -111,7 +112,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        # A page may be cut off inside a tag or comment, whose beginning is then no text.
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_block()
 
     def _end_block(self) -> None:
@@ -132,9 +135,11 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
         return max(outer, Zone.MAIN)
     if tag in ("html", "body") or outer == Zone.FURNITURE:
         return outer
-    named = _named_zone(attributes.get("class") or "", attributes.get("id") or "", outer)
-    holds_title = tag == "header" and outer == Zone.ARTICLE
-    if named == Zone.FURNITURE or role in FURNITURE_ROLES or (tag in FURNITURE_TAGS) > holds_title:
+    # A heading's id usually just repeats its words.
+    identifier = "" if tag in HEADING_TAGS else attributes.get("id") or ""
+    named = _named_zone(attributes.get("class") or "", identifier, outer)
+    is_furniture = tag in FURNITURE_TAGS and (tag, outer) != ("header", Zone.ARTICLE)
+    if is_furniture or named == Zone.FURNITURE or role in FURNITURE_ROLES:
         return Zone.FURNITURE
     if tag == "article":
         return Zone.ARTICLE

@@ -29,6 +29,9 @@ MARKED_UP = {
     "<table><tr><td class=menu>x<td>a<tr><td>b</table>": "a\n\nb",
     "<![odd]>a &#" + "1" * 5000 + "; &#0000000065;": "a \ufffd A",
     "<div>" * 20_000 + "deep " * 50_000: ("deep " * 50_000).strip(),
+    "<p hidden>x<p>a<h2 id=related-work>b</h2>c &amp": "a\n\nb\n\nc &",
+    "<p>a<!-- cut off <p>x": "a",
+    "<p>a" + "<a " * 100_000: "a",
     "<nav>only a menu</nav>": "",
     "": "",
     None: "",
