@@ -1,8 +1,8 @@
 """Scoring accounts for automated liking and following.
 
-Nobody has labelled any account, so the yardstick is the crowd. Each signal is compared with what
-a very active person reaches, its 95th percentile. An account earns one point of evidence for each
-doubling beyond twice that, and needs several signals or an extreme one to become a suspect.
+Too few accounts are labelled to learn from, so the yardstick is the crowd. Each signal is compared
+with what a very active person reaches, its 95th percentile. An account earns one point of evidence
+for each doubling beyond twice that, and needs several signals or an extreme one to be a suspect.
 Withdrawn likes and follows count as behaviour, since liking and unliking is itself a tactic.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
-from nightkeep.functions.flags import is_live
+from nightkeep.functions.flags import NO, YES, is_live
 from nightkeep.operators.joins import lookup, stack
 
 SIGNALS = (
@@ -73,6 +73,35 @@ def score_accounts(signals: DataFrame) -> DataFrame:
     )
 
 
+def against_reviews(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The accounts, their mean score and their live likes, by ``is_suspect`` and by ``verdict``.
+
+    One accusation is mostly a mistake, so an account counts as ``automated`` only if two or more
+    distinct opinions, a majority, say so. Any other with an accusation is ``disputed``.
+    """
+    opinion = F.col("automated_yn")
+    votes = (
+        reviews.dropDuplicates(["uid", "automated_yn", "reviewed_at"])
+        .groupBy("uid")
+        .agg(F.count_if(opinion == YES).alias("accusing"), F.count_if(opinion == NO).alias("clear"))
+    )
+    verdict = (
+        F.when(F.col("accusing") > F.greatest("clear", F.lit(1)), "automated")
+        .when(F.col("accusing") > 0, "disputed")
+        .when(F.col("clear") > 0, "human")
+        .otherwise("unreviewed")
+    )
+    return (
+        scores.join(votes, "uid", "left")
+        .groupBy(verdict.alias("verdict"), "is_suspect")
+        .agg(
+            F.count("*").alias("n_accounts"),
+            F.avg("abuse_score").alias("mean_score"),
+            F.sum("live_likes").alias("live_likes"),
+        )
+    )
+
+
 def _targets(given: DataFrame, activity: DataFrame) -> DataFrame:
     """How many likes an account gives, how quickly, and how they pile up on posts and authors."""
     posts = activity.groupBy(F.col("id").alias("activity_id")).agg(

@@ -99,3 +99,11 @@ def detect_like_abuse(
         signals = scratch.save(abuse.account_signals(*tables.values()))
         staged = warehouse.stage("abuse_scores", abuse.score_accounts(signals))
     return publish_and_read(warehouse, staged)
+
+
+def abuse_review_agreement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the accounts anew, and show how far the suspects are those that moderators confirm."""
+    reviews = Warehouse(spark, data_dir, output_dir).read("account_review")
+    return abuse.against_reviews(detect_like_abuse(spark, data_dir, output_dir), reviews)

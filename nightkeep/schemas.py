@@ -47,6 +47,7 @@ PUSH_FATIGUE = _table(uid=LONG, sent_at=TIME)
 FEED_RESPONSES = _table(response_id=LONG, run_id=TEXT, fetched_at=TIME, body=TEXT)
 ACTIVITY_LOG = _table(id=LONG, version_num=LONG, del_yn=TEXT, arrived_at=TIME)
 REACTION_LOG = _table(id=LONG, activity_id=LONG, version_num=LONG, del_yn=TEXT, arrived_at=TIME)
+ACCOUNT_REVIEW = _table(uid=LONG, automated_yn=TEXT, reviewed_at=TIME)
 
 # The column that names the folders of posts that are stored by day.
 POST_DAY = "reg_day"
@@ -125,11 +126,12 @@ TABLES = {
     "feed_products": FEED_PRODUCTS,
     "goods": GOODS,
 }
-# Those and the change logs, which only some reports and streams need.
+# Those and the tables that only some reports and streams need.
 INPUTS = TABLES | {
     "activity_log": ACTIVITY_LOG,
     "activity_like_log": REACTION_LOG,
     "reply_log": REACTION_LOG,
+    "account_review": ACCOUNT_REVIEW,
 }
 
 

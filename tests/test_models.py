@@ -8,12 +8,13 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from nightkeep.models.abuse import against_reviews
 from nightkeep.operators.ranking import rank_per_key
 from nightkeep.plans import learning
-from nightkeep.sources.scratch import temporary_scratch
+from nightkeep.sources.scratch import local_table, temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import at, bag, records, session_settings, sql_rows, write_tables
+from tests.support import at, bag, frame, records, session_settings, sql_rows, write_tables
 
 TARGET_ROWS = """
     SELECT goods_code, category_id FROM goods WHERE goods_code IN (
@@ -215,3 +216,26 @@ def test_every_account_that_likes_or_follows_gets_one_abuse_score(spark, messy_d
         UNION SELECT uid FROM follow WHERE uid <> following_uid"""
     scored = learning.detect_like_abuse(spark, messy_dir).dropna()
     assert bag(scored.select("uid")) == bag(sql_rows(messy_dir, accounts))
+
+
+def test_one_accusation_is_no_verdict(spark, empty_dir):
+    scores = local_table(
+        spark,
+        [(uid, uid == 1, uid / 8, 10) for uid in range(1, 6)],
+        "uid long, is_suspect boolean, abuse_score double, live_likes long",
+    )
+    first, second = at("2024-01-01"), at("2024-01-02")
+    reviews = records(
+        "uid automated_yn reviewed_at",
+        *[(1, "Y", first), (1, "Y", second), (1, "N", second), (2, "Y", first), (2, "Y", first)],
+        *[(3, "N", first), (4, None, first), (None, "Y", first)],
+    )
+    assert bag(against_reviews(scores, frame(spark, "account_review", reviews))) == bag(
+        [
+            ("automated", True, 1, 0.125, 10),
+            ("disputed", False, 1, 0.25, 10),
+            ("human", False, 1, 0.375, 10),
+            ("unreviewed", False, 2, 0.5625, 20),
+        ]
+    )
+    assert learning.abuse_review_agreement(spark, empty_dir).isEmpty()
