@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from importlib import resources
@@ -12,8 +13,6 @@ from pyspark.sql import SparkSession
 from nightkeep.sources.folders import Folder
 from nightkeep.sources.scratch import new_scratch_dir
 
-ARCHIVE = "nightkeep-modules.zip"
-
 _served_contexts = weakref.WeakSet()
 _lock = threading.Lock()
 
@@ -30,8 +29,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
         folder = Folder(spark, new_scratch_dir(spark, "modules"))
-        folder.create_file(ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{ARCHIVE}")
+        name = f"{__package__}-{uuid.uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
         _served_contexts.add(spark.sparkContext)
 
 
