@@ -73,10 +73,10 @@ def test_a_failed_job_is_raised_and_the_other_tables_are_published(
 ):
     counter_update = counters.counter_update
 
-    def fail_for_posts(parent, children):
+    def fail_for_posts(parent, children, comparison):
         if counters.LIKES in children:
             raise OSError("disk full")
-        return counter_update(parent, children)
+        return counter_update(parent, children, comparison)
 
     monkeypatch.setattr(counters, "counter_update", fail_for_posts)
     with pytest.raises(ExceptionGroup, match="failed for activity"):
