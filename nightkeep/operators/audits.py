@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.functions.flags import is_live, resembles_no
+from nightkeep.operators.changes import with_short_texts
 from nightkeep.operators.joins import stack
 
 APPARENT_KEYS = {
@@ -57,6 +58,7 @@ def null_counts(name: str, table: DataFrame, columns: Sequence[str]) -> DataFram
 def repeated_keys(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how often ``key`` is null, repeated, or repeated with other values."""
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    table = with_short_texts(table)
     variants = table.groupBy(*(table[position] for position in range(len(table.columns))))
     keys = (
         variants.agg(F.count("*").alias("_copies"))

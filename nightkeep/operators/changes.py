@@ -6,6 +6,20 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 _STORED = "_stored"
+_DIGEST_LENGTH = 64
+
+
+def with_short_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with each long text replaced by its SHA-256, so that comparing moves little."""
+
+    def short(position: int, name: str, kind: str) -> Column:
+        value = rows[position]
+        if kind != "string":
+            return value
+        is_long = F.octet_length(value) >= _DIGEST_LENGTH
+        return F.when(is_long, F.sha2(value, 256)).otherwise(value).alias(name)
+
+    return rows.select(*(short(position, *column) for position, column in enumerate(rows.dtypes)))
 
 
 def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -20,7 +34,7 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
         after.withColumn("_is_after", F.lit(True))
     )
     copies = (
-        sides.toDF(*names, "is_after")
+        with_short_texts(sides.toDF(*names, "is_after"))
         .groupBy(*names)
         .agg(F.count_if(~F.col("is_after")).alias("old"), F.count_if("is_after").alias("new"))
     )
