@@ -61,10 +61,6 @@ GOODS_AFTER_UNGUARDED_SYNC = f"""
     WITH loaded AS MATERIALIZED ({products_of(_LATEST_BAD_RUN)})
     {delisted_by("loaded")} UNION ALL {added_by("loaded")}"""
 
-GOODS_RESTORED_AND_UNDONE = f"""
-    SELECT 'current' AS version_state, * FROM goods
-    UNION ALL SELECT 'undone', * FROM ({GOODS_AFTER_UNGUARDED_SYNC})"""
-
 GOODS_AFTER_REPLAY = f"""
     WITH RECURSIVE
     sound AS MATERIALIZED (

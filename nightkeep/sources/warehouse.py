@@ -85,7 +85,7 @@ class Warehouse:
         )
         self._snapshot: dict[str, DataFrame] = {}
         self._snapshot_ids: dict[str, str] = {}
-        self._ended_writes: list[tuple[str, NewFolder]] = []
+        self._ended_writes: dict[NewFolder, str] = {}
 
     def snapshot_id(self, table: str) -> str:
         """What identifies the snapshot of a table: its folder, and its files as first seen."""
@@ -176,7 +176,7 @@ class Warehouse:
         try:
             rows.write.options(**options).parquet(folder.uri, partitionBy=partition_by)
         finally:
-            self._ended_writes.append((table, folder))
+            self._ended_writes[folder] = table
         return Version(table, rows.schema, (folder.uri,), partition_by=partition_by)
 
     def publish(self, version: Version) -> Version:
@@ -218,15 +218,17 @@ class Warehouse:
         """
         if keep < 1:
             raise ValueError("at least one version must be kept")
-        tables, n_versions = set(tables), 0
+        tables, n_versions, n_bytes = set(tables), 0, 0
         for table in tables:
             earlier, through = self.expired_through(table), len(self._journal(table)) - keep
             if through > earlier:
                 self._journal(table, "_expired").add({"through": through})
                 n_versions += through - earlier
         needed = self._writes_in(self._readable)
-        spare = [own for table, own in self._ended_writes if table in tables]
-        n_bytes = sum(own.remove() for own in spare if own.uri not in needed)
+        for folder, table in list(self._ended_writes.items()):
+            if table in tables and folder.uri not in needed:
+                n_bytes += folder.remove()
+                del self._ended_writes[folder]
         log.info("expired %d versions and freed %d bytes", n_versions, n_bytes)
         return n_bytes
 

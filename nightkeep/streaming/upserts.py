@@ -18,7 +18,8 @@ class UpsertTable:
     """Each batch adds a folder with its rows, and ``merge`` folds them to one row per key.
 
     A batch thus costs what it changes, not the size of the table. Every 16 folders are merged
-    into one, every 16 of those into one again, and so on, which keeps the folders few.
+    into one, every 16 of those into one again, and so on, which keeps the folders few. What this
+    run wrote and then merged is deleted 16 batches later, when its readers should have finished.
     """
 
     def __init__(
@@ -53,6 +54,8 @@ class UpsertTable:
             changes = self._merge(changes.unionByName(earlier))
         staged = self._warehouse.stage(self._name, changes).noting(batch_id=batch_id)
         self._warehouse.publish(replace(latest, folders=latest.folders[:n_kept]).plus(staged))
+        if merged:
+            self._warehouse.expire([self._name], keep=FOLDERS_PER_MERGE)
 
 
 def keep_latest(job: StreamJob, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
@@ -290,6 +291,7 @@ def test_merging_upserted_folders_loses_no_key(spark, empty_dir, output_dir, mon
         table.upsert(changes(batch_id), batch_id)
         n_folders.append(len(warehouse.latest("counts").folders))
     assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert len(list(Path(output_dir).glob("counts/write=*"))) == 6
     assert bag(table.read()) == bag((key, min(key, 9)) for key in range(11))
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         table.upsert(changes(0), 0)
