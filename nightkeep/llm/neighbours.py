@@ -10,6 +10,7 @@ only its best few per query. Nothing is broadcast, and blocks are dealt by id, s
 vectors is spread like any other rows.
 """
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,8 +23,9 @@ from nightkeep.llm.batches import Columns, from_binary, map_slices
 from nightkeep.operators.ranking import top_per_key
 from nightkeep.sources.scratch import materialize
 
-BLOCK_ROWS = 8192
-QUERIES_PER_PRODUCT = 256
+BLOCK_VALUES = 1 << 24
+MIN_BLOCK_ROWS = 2048
+QUERIES_PER_PRODUCT = 128
 
 
 @dataclass(frozen=True)
@@ -80,11 +82,11 @@ def nearest_neighbours(
     vectors: DataFrame,
     top: int,
     codes: OneBitCodes = OneBitCodes(),
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Index ``vectors`` and ``search`` them. Both tables have ``vec_id`` and ``embedding``."""
     index = materialize(build_index(vectors, codes), "vector-index")
-    return search(queries, index, top, codes, block_rows)
+    return search(queries, index, top, codes, block_values)
 
 
 def search(
@@ -92,21 +94,26 @@ def search(
     index: DataFrame,
     top: int,
     codes: OneBitCodes = OneBitCodes(),
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``top`` nearest: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
     ``codes`` must be those of the index. Ties go to the smaller id, and no query finds its own.
     Rows without id take no part, nor do vectors that are null, empty or zero or hold a null or
-    non-finite value. Only vectors of equal length are compared. A repeated row counts once, and a
-    query id with several vectors gets the nearest to any of them. Other columns are ignored.
+    non-finite value. Only vectors of equal length are compared. A repeated row counts once;
+    different vectors under one id are separate candidates, and as queries share one list. Other
+    columns are ignored. A block holds at most about ``block_values`` coordinates.
     """
     if top < 1:
         raise ValueError("top must be positive")
     queries = _usable(queries)
-    n_query_blocks, n_index_blocks = (
-        max(1, -(-rows.count() // block_rows)) for rows in (queries, index)
-    )
+    n_vectors, longest = index.agg(F.count("*"), F.zeroifnull(F.max("dimensions"))).first()
+    # Each side is copied once per block of the other, so blocks are as large as a task can hold,
+    # unless that would leave cores idle.
+    block_rows = max(1, block_values // max(longest, codes.min_bits))
+    cores = min(index.sparkSession.sparkContext.defaultParallelism, n_vectors // MIN_BLOCK_ROWS)
+    n_query_blocks = max(1, math.ceil(queries.count() / block_rows))
+    n_index_blocks = max(1, math.ceil(n_vectors / block_rows), cores // n_query_blocks)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
@@ -144,13 +151,16 @@ def _search_block(
     found = []
     for batch in asking.to_batches(QUERIES_PER_PRODUCT):
         queries = _matrix(batch["embedding"])
-        ceilings = codes.rotate(queries).astype(np.float32) @ estimators.T + bounds
+        ceilings = codes.rotate(queries).astype(np.float32) @ estimators.T
+        ceilings += bounds.astype(np.float32)
         for query_id, query, ceiling in zip(batch["vec_id"].to_pylist(), queries, ceilings):
-            rows = np.flatnonzero(ids != query_id)
-            if len(rows) > top:
-                likeliest = rows[np.argpartition(ceiling[rows], -top)[-top:]]
+            may_rank = ids != query_id
+            if np.count_nonzero(may_rank) > top:
+                ceiling[~may_rank] = -np.inf
+                likeliest = np.argpartition(ceiling, -top)[-top:]
                 ceiling[likeliest] = np.inf
-                rows = rows[ceiling[rows] >= cosines(query, likeliest).min()]
+                may_rank = ceiling >= cosines(query, likeliest).min()
+            rows = np.flatnonzero(may_rank)
             scores = cosines(query, rows)
             best = np.lexsort((ids[rows], -scores))[:top]
             found += [(query_id, *pair) for pair in zip(ids[rows[best]], scores[best])]

@@ -43,7 +43,8 @@ def test_recall_over_many_blocks_with_a_crowd(spark, dimensions):
     vectors[::3] = vectors[0] + 0.01 * vectors[::3]
     rows = list(enumerate(vectors.tolist()))
     table = vectors_of(spark, rows)
-    found = nearest_neighbours(table.where("vec_id < 500"), table, 5, block_rows=400).collect()
+    asking = table.where("vec_id < 500")
+    found = nearest_neighbours(asking, table, 5, block_values=400 * 256).collect()
     assert recall(found, rows, range(0, 500, 5)) >= 0.98
 
 
@@ -58,7 +59,7 @@ def test_ties_repeats_and_unusable_vectors(spark):
 
 def test_equal_vectors_go_by_id(spark):
     table = vectors_of(spark, [(key, [0.1, 0.7, -0.3]) for key in range(300)])
-    found = nearest_neighbours(table.where("vec_id = 1"), table, 3, block_rows=100)
+    found = nearest_neighbours(table.where("vec_id = 1"), table, 3, block_values=100 * 256)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 3]
 
 
