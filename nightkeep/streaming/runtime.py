@@ -149,8 +149,9 @@ class StreamJob:
         source = warehouse.snapshot_id(table)
         if chosen := warehouse.latest(name):
             # Beside an inbox, a newer snapshot only supplies the tables that are at rest.
-            if chosen.notes["source"] != source and not self._arrivals.inbox_dir:
-                raise ValueError(f"this backfill was begun from {chosen.notes['source']}")
+            begun_from = chosen.notes.get("source")
+            if begun_from != source and not self._arrivals.inbox_dir:
+                raise ValueError(f"this backfill was begun from {begun_from}")
             return chosen
         rows = warehouse.read(table)
         if not warehouse.current(table).number and len(rows.inputFiles()) >= BACKFILL_BATCHES:

@@ -16,7 +16,9 @@ from tests.support import (
     at,
     bag,
     frame,
+    page,
     records,
+    responses,
     session_settings,
     sql_rows,
     write_tables,
@@ -155,6 +157,17 @@ def test_a_night_in_the_database_equals_one_on_parquet(spark, messy_dir, output_
         assert_matches_sql(stored, messy_dir, sql)
 
 
+def test_a_trial_night_takes_null_codes_and_long_texts(spark, tmp_path):
+    terms = "녹차 " * 20_000
+    data_dir = write_tables(
+        tmp_path,
+        goods=records("goods_code sale_yn content", (None, "Y", terms), ("A ", "Y", None)),
+        feed_responses=responses({"2024-01-16": [page({"goodsCode": "A", "content": terms})]}),
+    )
+    report = jobs.rehearse_night_in_database(spark, data_dir).where("rows_after > 0")
+    assert bag(report) == bag([("goods", 2, 2, 1), ("feed_products", 0, 1, 1)])
+
+
 def test_settings_come_from_the_session_and_stay_out_of_the_log(spark, messy_dir, caplog):
     # The name and password are made up for this test.
     settings = {
