@@ -175,13 +175,17 @@ def _features(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _guesses(
     unlabelled: DataFrame, scores: Sequence[views.LinearScore], confidence: float, quota: int
 ) -> list[pa.Table]:
-    """Per view, the ``quota`` documents of each class of which it is surest, if sure enough."""
+    """Per view, the ``quota`` documents of each class of which it is surest, if sure enough.
+
+    A guess is withheld if the other view is even surer of the opposite.
+    """
 
     def guess_labels(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:
-            for teacher, (score, features) in enumerate(zip(scores, _features(part))):
-                log_odds = score(features)
-                is_sure = views.sigmoid(np.abs(log_odds)) >= confidence
+            opinions = [score(features) for score, features in zip(scores, _features(part))]
+            for teacher, log_odds in enumerate(opinions):
+                is_overruled = log_odds * sum(opinions) < 0
+                is_sure = (views.sigmoid(np.abs(log_odds)) >= confidence) & ~is_overruled
                 yield {
                     **columns_of(part.filter(pa.array(is_sure))),
                     "teacher": [teacher] * np.count_nonzero(is_sure),

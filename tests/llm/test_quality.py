@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightkeep.llm import queries
+from nightkeep.llm import quality, queries
 from nightkeep.llm.corpus import read_corpus_table
 from nightkeep.llm.quality import CoTraining, co_train
-from nightkeep.llm.quality_views import fit_calibrated, sigmoid
+from nightkeep.llm.quality_views import METADATA_SLOTS, LinearScore, fit_calibrated, sigmoid
 from nightkeep.sources.scratch import local_table
 from tests.llm.support import bag, documents_of, odd_rows, prose
 
@@ -57,6 +57,15 @@ def test_the_text_teaches_the_metadata_about_sources_without_labels(spark):
     assert together.guesses[1] == {"content": 700, "metadata": 700}
 
 
+def test_a_guess_is_withheld_if_the_other_view_is_surer_of_the_opposite(spark):
+    rows = [(bytes([symbols]), [0], symbols / 255) for symbols in (0, 255)]
+    described = local_table(spark, rows, "content binary, metadata array<int>, draw double")
+    by_text = LinearScore(np.array([-12.0]), 6.0)
+    always_good = LinearScore(np.zeros(METADATA_SLOTS), 3.0)
+    taught = quality._guesses(described, (by_text, always_good), confidence=0.9, quota=5)
+    assert [guesses["label"].to_pylist() for guesses in taught] == [[1, 0], [1]]
+
+
 def test_a_view_that_knows_nothing_is_not_confident():
     chance = np.random.default_rng(0)
     features, labels = chance.random((1000, 50)), (chance.random(1000) < 0.7).astype(int)
