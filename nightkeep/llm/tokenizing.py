@@ -6,6 +6,8 @@ texts are cut where no token can span the cut, and a worker encodes each distinc
 
 import json
 import os
+import string
+import struct
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -22,13 +24,15 @@ from nightkeep.llm.corpus import texts_of
 ID = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 120
-WORDS_PER_CALL = 4096
+KEPT_SHARE = 0.8
+WORDS_PER_CALL = 256
 
 # A split pattern of word-level tokenizers; none of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_BYTES = list(b" \t\n\r")
 # In UTF-8, every white-space character begins with one of these bytes.
 _FIRST_BYTES_OF_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MARK_BYTES = frozenset(string.punctuation.encode())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,13 +66,15 @@ class WordEncoder:
     ) -> None:
         self._encode_words = encode_words
         self._cuts_texts = _keeps_words_apart(settings)
+        in_special_tokens = "".join(token["content"] for token in settings["added_tokens"])
+        self._marks = list(_MARK_BYTES - set(in_special_tokens.encode()))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the texts' bounds."""
         data, text_bounds = from_binary(texts, np.uint8)
-        cuts = _word_bounds(data, text_bounds) if self._cuts_texts else text_bounds
+        cuts = _word_bounds(data, text_bounds, self._marks) if self._cuts_texts else text_bounds
         words = to_binary(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids, word_bounds = from_binary(self._ids_of(distinct).take(words.indices), ID)
@@ -78,15 +84,17 @@ class WordEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), WORDS_PER_CALL):
             places = missing[first : first + WORDS_PER_CALL]
             for place, ids in zip(places, self._encode_words([words[p].decode() for p in places])):
-                found[place] = self._known[words[place]] = np.array(ids, ID).tobytes()
+                found[place] = self._known[words[place]] = struct.pack(f"<{len(ids)}I", *ids)
                 self._known_bytes += CACHE_ENTRY_BYTES + len(words[place]) + len(found[place])
+        if self._known_bytes > CACHE_BYTES:
+            # Frequent words turn up early, so it is the newest that make room.
+            while self._known_bytes > CACHE_BYTES * KEPT_SHARE:
+                self._known_bytes -= CACHE_ENTRY_BYTES + sum(map(len, self._known.popitem()))
         return pa.array(found, pa.large_binary())
 
 
@@ -105,12 +113,15 @@ def library_encoder(definition: str) -> WordEncoder:
     return WordEncoder(json.loads(definition), encode_words)
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and within a text the position of the last space before each word."""
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, marks: list[int]) -> np.ndarray:
+    """The texts' bounds, the last space before each word, and any of ``marks`` after a letter."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    word_ends = np.flatnonzero(is_letter[:-1] > is_letter[1:]) + 1
     spaces = np.flatnonzero(data[:-1] <= ord(" "))
     before_word = np.isin(data[spaces], _SPACE_BYTES, kind="table")
     before_word &= np.isin(data[spaces + 1], _FIRST_BYTES_OF_SPACE, invert=True, kind="table")
     is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[word_ends] = np.isin(data[word_ends], marks, kind="table")
     is_bound[spaces] = before_word
     is_bound[text_bounds - 1] = False
     is_bound[text_bounds] = True
@@ -122,19 +133,19 @@ def _keeps_words_apart(settings: dict) -> bool:
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]
     if not splitter:
         return False
-    first = splitter.get("pretokenizers", [splitter])[0]
-    match first:
+    match splitter.get("pretokenizers", [splitter])[0]:
         case {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}:
             splits_words = True
-        case {"type": "Split", "behavior": "Removed", "invert": True}:
-            splits_words = first["pattern"] == {"Regex": _WORD_PATTERN}
+        case {"type": "Split", "behavior": "Removed", "invert": True, "pattern": pattern}:
+            splits_words = pattern == {"Regex": _WORD_PATTERN}
         case _:
-            splits_words = first["type"] in ("Whitespace", "WhitespaceSplit") and first is splitter
+            splits_words = False
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     harmless = [{"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}, one_space]
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    takes_space = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    needs_context = any(
+        any([token["lstrip"], token["rstrip"], token["single_word"], token["normalized"]])
+        or any(map(str.isspace, token["content"]))
         for token in settings["added_tokens"]
     )
-    return splits_words and not takes_space and all(step in harmless for step in steps)
+    return splits_words and not needs_context and all(step in harmless for step in steps)

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from nightkeep.llm import bpe, queries
+from nightkeep.llm import bpe, queries, tokenizing
 from nightkeep.llm.batches import lists_of
 from nightkeep.llm.tokenizing import library_encoder, tokenize
 from nightkeep.sources.scratch import local_table
@@ -31,7 +31,9 @@ from tests.llm.support import (
 )
 
 FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085\x1c\u0301", "  ", "the", "'s", "É", "12", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+FRAGMENTS += [*",.'<|=_", "LL", "\u0338"]
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 @cache
@@ -93,6 +95,14 @@ def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts():
     assert np.array_equal(ids, Tokenizer.from_str(definition).encode(text).ids)
 
 
+def test_a_full_cache_forgets_words_but_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
+    encoder, text = library_encoder(Path(BYTE_BPE).read_text()), " ".join(map(str, range(500)))
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(BYTE_BPE, text)
+        assert len(encoder._known) < 20
+
+
 def test_unsupported_options_are_refused():
     changed = json.loads(Path(WORD_BPE).read_text())
     changed["model"]["byte_fallback"] = True
