@@ -50,10 +50,11 @@ def pack(tokenized: DataFrame, window: int, pools: int) -> DataFrame:
     """
     if window < 1 or pools < 1:
         raise ValueError("window and pools must be positive")
+    tasks = min(pools, int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         _cut(tokenized, window)
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, F.col("pool").cast("int"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
 
