@@ -31,6 +31,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives the task, and should not hold its buffers while it waits.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = step.__name__
     return rows.mapInArrow(run, schema)

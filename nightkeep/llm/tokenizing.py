@@ -22,7 +22,7 @@ from nightkeep.llm.batches import Columns, from_binary, map_slices, to_binary
 from nightkeep.llm.corpus import texts_of
 
 ID = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 72 << 20
 CACHE_ENTRY_BYTES = 120
 KEPT_SHARE = 0.8
 WORDS_PER_CALL = 256
