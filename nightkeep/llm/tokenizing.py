@@ -66,15 +66,17 @@ class WordEncoder:
     ) -> None:
         self._encode_words = encode_words
         self._cuts_texts = _keeps_words_apart(settings)
-        in_special_tokens = "".join(token["content"] for token in settings["added_tokens"])
-        self._marks = list(_MARK_BYTES - set(in_special_tokens.encode()))
+        # No cut may fall in a special token, or in the white space before it, which ends a text.
+        special = [token["content"].encode() for token in settings["added_tokens"]]
+        self._marks = list(_MARK_BYTES.difference(*special))
+        self._begin_no_word = [*_FIRST_BYTES_OF_SPACE, *(token[0] for token in special)]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the texts' bounds."""
         data, text_bounds = from_binary(texts, np.uint8)
-        cuts = _word_bounds(data, text_bounds, self._marks) if self._cuts_texts else text_bounds
+        cuts = self._word_bounds(data, text_bounds) if self._cuts_texts else text_bounds
         words = to_binary(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids, word_bounds = from_binary(self._ids_of(distinct).take(words.indices), ID)
@@ -83,6 +85,20 @@ class WordEncoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The texts' bounds, the last space before each word, and any mark after a letter."""
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        word_ends = np.flatnonzero(is_letter[:-1] > is_letter[1:]) + 1
+        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        before_word = np.isin(data[spaces], _SPACE_BYTES, kind="table")
+        before_word &= np.isin(data[spaces + 1], self._begin_no_word, invert=True, kind="table")
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[word_ends] = np.isin(data[word_ends], self._marks, kind="table")
+        is_bound[spaces] = before_word
+        is_bound[text_bounds - 1] = False
+        is_bound[text_bounds] = True
+        return np.flatnonzero(is_bound)
+
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
@@ -113,21 +129,6 @@ def library_encoder(definition: str) -> WordEncoder:
     return WordEncoder(json.loads(definition), encode_words)
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, marks: list[int]) -> np.ndarray:
-    """The texts' bounds, the last space before each word, and any of ``marks`` after a letter."""
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    word_ends = np.flatnonzero(is_letter[:-1] > is_letter[1:]) + 1
-    spaces = np.flatnonzero(data[:-1] <= ord(" "))
-    before_word = np.isin(data[spaces], _SPACE_BYTES, kind="table")
-    before_word &= np.isin(data[spaces + 1], _FIRST_BYTES_OF_SPACE, invert=True, kind="table")
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[word_ends] = np.isin(data[word_ends], marks, kind="table")
-    is_bound[spaces] = before_word
-    is_bound[text_bounds - 1] = False
-    is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
-
-
 def _keeps_words_apart(settings: dict) -> bool:
     """Whether the tokenizer is of a kind known to give the same ids for a text cut into words."""
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]

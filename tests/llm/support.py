@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "line\nbreaks\n\n\r\n\ttabs \n and it's 12345 o'clock'll",
     "no\u00a0break \u00a0 wide\u3000 \u2003space \u0085next \x1cseparator \x00nul",
     "Straße İstanbul ΟΔΟΣ e\u0301 \u0301 한글 \u1112\u1161\u11ab 😀👍🏽 \ufeffmark",
-    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>  <|endoftext|>",
+    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>  <|endoftext|>\n\n<|endoftext|>",
     "a" * 30_000,
     "a very long text with many words. " * 6_000,
 ]
