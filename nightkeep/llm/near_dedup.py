@@ -8,7 +8,7 @@ share buckets. The classes come out as if every such pair had been aligned, with
    close copies of any size in linear time.
 3. Buckets that still hold several classes are cut into tiles of bounded size, where bitmaps rule
    out dissimilar texts exactly. Only what they cannot rule out is aligned. Before a bucket is cut,
-   it loses the texts with too many shingles of their own, such as those that only share a passage.
+   it loses the texts that share too little with all other classes together, such as one passage.
 """
 
 from collections.abc import Iterator
@@ -31,12 +31,13 @@ from nightkeep.llm.order_minhash import (
 )
 from nightkeep.llm.words import hash_words, lower_words
 from nightkeep.operators.graph import connected_components
-from nightkeep.operators.joins import lookup
+from nightkeep.operators.joins import lookup, stack
 from nightkeep.sources.scratch import Scratch, materialize, temporary_scratch
 
 TILE_SIZE = 1024
 # Words are compared only within a pair of texts, for which half of their hash is ample.
 WORD = np.dtype("<u4")
+MEMBER = ("uid", "component_id", "length", "parity")
 
 
 def near_duplicates(
@@ -54,9 +55,12 @@ def near_duplicates(
         rows = scratch.save(_sketched(texts, method))
         originals = scratch.save(
             rows.groupBy("digest")
-            .agg(F.min("claim").alias("claim"), F.first("buckets").alias("buckets"), F.count("*"))
+            .agg(
+                F.min("claim").alias("claim"),
+                F.first("buckets").alias("buckets"),
+                F.count("*").alias("copies"),
+            )
             .select("*", "claim.uid")
-            .toDF("digest", "claim", "buckets", "copies", "uid")
         )
         suspects = scratch.save(_suspects(originals, texts, method))
         classes = _classes(suspects, method, tile_size, scratch)
@@ -147,16 +151,12 @@ def _classes(
     links = _similar(spokes.where("low != high").distinct(), suspects, method)
     classes = connected_components(suspects.select("uid"), links).drop("component_size")
 
-    members = suspects.join(classes, "uid").select(
-        "uid", "component_id", "length", "parity", F.explode("buckets").alias("bucket")
-    )
+    members = suspects.join(classes, "uid").select(*MEMBER, F.explode("buckets").alias("bucket"))
     unsettled = scratch.save(_unsettled(members))
     is_crowded = F.col("n_members") > tile_size
     if not unsettled.where(is_crowded).isEmpty():
-        crowd = suspects.join(unsettled.where(is_crowded), "uid", "left_semi")
-        is_loner = is_crowded & (F.col("uid") == F.col("loner"))
-        remaining = unsettled.join(_loners(crowd, method), is_loner, "left_anti")
-        unsettled = _unsettled(scratch.save(remaining.select(members.columns)))
+        thinned = _thinned(unsettled, is_crowded, suspects, method, scratch)
+        unsettled = _unsettled(scratch.save(thinned))
     plausible = _plausible_pairs(_tiles(unsettled, tile_size), method)
     links, n_links = scratch.save_counted(_similar(plausible, suspects, method))
     if not n_links:
@@ -186,36 +186,54 @@ def _similar(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> Dat
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with pairs left to compare, and each bucket's largest class."""
-    per_class = members.groupBy("bucket", "component_id").count()
+    """The members of buckets with pairs left to compare, and a summary of each one's bucket."""
+    per_class = members.groupBy("bucket", "component_id").agg(
+        F.count("*").alias("count"), F.min("length").alias("shortest")
+    )
     buckets = per_class.groupBy("bucket").agg(
-        F.sum("count").alias("n_members"), F.max(F.struct("count", "component_id")).alias("largest")
+        F.sum("count").alias("n_members"),
+        F.max(F.struct("count", "component_id")).alias("largest"),
+        F.min("shortest").alias("shortest"),
     )
     # In a bucket of two, one text was the centre.
     mixed = buckets.where("n_members > greatest(2, largest.count)")
     return lookup(members, mixed, "bucket", "inner")
 
 
-def _loners(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The texts that share too few shingles with all others together to resemble any of them."""
+def _thinned(
+    unsettled: DataFrame,
+    is_crowded: Column,
+    suspects: DataFrame,
+    method: OrderMinHash,
+    scratch: Scratch,
+) -> DataFrame:
+    """The members, without those of crowded buckets that cannot resemble a text of another class.
+
+    Such a text could match only shingles that its class shares with some other class of the crowd.
+    """
 
     def list_shingles(part: pa.RecordBatch) -> Columns:
         labelled = map(label_occurrences, _shingles(part["words"], method))
         return {"shingles": [text.view(np.int64) for text in labelled]}
 
-    schema = "uid long, shingles array<long>"
-    listed = map_slices(crowd.select("uid", "words"), list_shingles, schema)
-    return (
-        listed.select("uid", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("uid").alias("uid"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("uid")
-        .count()
-        .join(crowd.select("uid", "length"), "uid")
-        .where(1 - F.col("count") / F.col("length") < method.similarity - ROUNDING)
-        .select(F.col("uid").alias("loner"))
+    in_crowd = unsettled.where(is_crowded).select("uid", "component_id").distinct()
+    crowd = suspects.select("uid", "words").join(in_crowd, "uid")
+    held = (
+        map_slices(crowd, list_shingles, "component_id long, shingles array<long>")
+        .select("component_id", F.explode("shingles").alias("shingle"))
+        .distinct()
+    )
+    private = (
+        held.groupBy("shingle")
+        .agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_classes"))
+        .where("n_classes = 1")
     )
+    signed = stack(held.withColumn("sign", F.lit(1)), private.withColumn("sign", F.lit(-1)))
+    shared = scratch.save(signed.groupBy("component_id").agg(F.sum("sign").alias("n_shared")))
+    partner = F.greatest("shortest", method.similarity * F.col("length"))
+    needed = method.matched_share * (F.col("length") + partner) - ROUNDING
+    may_link = ~is_crowded | (F.col("n_shared") >= needed)
+    return lookup(unsettled, shared, "component_id").where(may_link).select(*MEMBER, "bucket")
 
 
 def _tiles(unsettled: DataFrame, tile_size: int) -> DataFrame:
@@ -232,10 +250,7 @@ def _tiles(unsettled: DataFrame, tile_size: int) -> DataFrame:
     across = F.sequence(cell(own_row, F.lit(0)), cell(own_row, n_columns - 1))
     cells = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
     member = F.struct(
-        "uid",
-        "component_id",
-        "length",
-        "parity",
+        *MEMBER,
         is_outsider.alias("is_outsider"),
         (is_outsider & (F.floor(F.col("cell") / n_columns) == own_row)).alias("in_row"),
         (F.col("cell") % n_columns == own_column).alias("in_column"),

@@ -58,10 +58,14 @@ class OrderMinHash:
             values = (values + chosen) * SPREAD
         return values.view(np.int64)
 
+    @property
+    def matched_share(self) -> float:
+        """The matches that two similar texts need, as a share of their lengths together."""
+        return self.similarity / (1 + self.similarity)
+
     def matches_needed(self, length: int, other_length: int | np.ndarray) -> np.ndarray:
         """How many shingles of texts with these lengths must align for them to be similar."""
-        share = self.similarity / (1 + self.similarity)
-        return np.ceil(share * (length + other_length) - ROUNDING).astype(np.int64)
+        return np.ceil(self.matched_share * (length + other_length) - ROUNDING).astype(np.int64)
 
     def shortest_partner(self, length: int) -> int:
         """The fewest shingles that a text similar to one of this length can have."""

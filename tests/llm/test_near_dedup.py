@@ -103,11 +103,15 @@ def test_hot_groups_cost_a_linear_number_of_alignments(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_similar", counted(similar, aligned))
     monkeypatch.setattr(near_dedup, "_tiles", counted(tiles, tiled))
     base, passage = prose(chance, 200), prose(chance, 70)
-    texts = [edited(chance, base, 2) for _ in range(1500)]
-    texts += [passage + prose(chance, 30) for _ in range(1500)]
+    texts = [edited(chance, base, 2) for _ in range(1200)]
+    for _ in range(600):
+        quoting = passage + prose(chance, 30)
+        spots = chance.sample(range(10, 190, 6), 6)
+        too_far = [prose(chance, 1)[0] if at in spots else word for at, word in enumerate(base)]
+        texts += [quoting, [*quoting, "again"], too_far]
     documents = documents_of(spark, enumerate(map(" ".join, texts)))
-    sizes = near_duplicates(documents, tile_size=64).where("kept").select("class_size")
-    assert bag(sizes) == {(1500,): 1, (1,): 1500}
+    sizes = near_duplicates(documents, tile_size=32).where("kept").select("class_size")
+    assert bag(sizes) == {(1200,): 1, (2,): 600, (1,): 600}
     assert sum(aligned) < 4 * len(texts) and sum(tiled) < len(texts)
 
 
