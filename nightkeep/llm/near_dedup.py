@@ -152,7 +152,8 @@ def _classes(
     classes = connected_components(suspects.select("uid"), links).drop("component_size")
 
     members = suspects.join(classes, "uid").select(*MEMBER, F.explode("buckets").alias("bucket"))
-    unsettled = scratch.save(_unsettled(members))
+    # In a bucket of two, one text was the centre.
+    unsettled = scratch.save(_unsettled(members).where("n_members > 2"))
     is_crowded = F.col("n_members") > tile_size
     if not unsettled.where(is_crowded).isEmpty():
         thinned = _thinned(unsettled, is_crowded, suspects, method, scratch)
@@ -186,7 +187,7 @@ def _similar(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> Dat
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with pairs left to compare, and a summary of each one's bucket."""
+    """The members of buckets that hold several classes, and a summary of each one's bucket."""
     per_class = members.groupBy("bucket", "component_id").agg(
         F.count("*").alias("count"), F.min("length").alias("shortest")
     )
@@ -195,9 +196,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component_id")).alias("largest"),
         F.min("shortest").alias("shortest"),
     )
-    # In a bucket of two, one text was the centre.
-    mixed = buckets.where("n_members > greatest(2, largest.count)")
-    return lookup(members, mixed, "bucket", "inner")
+    return lookup(members, buckets.where("n_members > largest.count"), "bucket", "inner")
 
 
 def _thinned(

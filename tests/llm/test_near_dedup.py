@@ -1,11 +1,12 @@
 """Classes of near duplicates equal those from aligning all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,8 @@ from hypothesis import strategies as st
 from nightkeep.llm import near_dedup, order_minhash, queries
 from nightkeep.llm.near_dedup import drop_near_duplicates, near_duplicates
 from nightkeep.llm.order_minhash import OrderMinHash, aligns, label_occurrences
+from nightkeep.llm.words import hash_words, lower_words
+from nightkeep.sources.scratch import local_table
 from tests.llm.support import bag, documents_of, odd_rows, prose, stored_rows
 
 SEQUENCES = st.lists(st.integers(0, 5), min_size=1, max_size=40)
@@ -115,6 +118,21 @@ def test_hot_groups_cost_a_linear_number_of_alignments(spark, monkeypatch):
     assert sum(aligned) < 4 * len(texts) and sum(tiled) < len(texts)
 
 
+def test_the_only_two_copies_in_a_crowded_bucket_are_found(spark):
+    method, chance = OrderMinHash(sketches=1, minima=1), random.Random(0)
+    passage, buckets = prose(chance, 70), defaultdict(list)
+    for _ in range(60):
+        text = " ".join(passage + prose(chance, 30))
+        words, _ = hash_words(lower_words(pa.array([f"{text} again"])))
+        buckets[method.sketch(method.shingles(words))[0]].append(text)
+    crowd = max(buckets.values(), key=len)
+    # The centre of a bucket of equals is its last row, so neither copy is.
+    rows = list(enumerate([f"{crowd[0]} again", *crowd]))
+    documents = local_table(spark, rows, "doc_id long, text string")
+    found = near_duplicates(documents, method, tile_size=4).where("class_size > 1")
+    assert len(crowd) > 4 and bag(found.select("doc_id", "class_id")) == {(0, 0): 1, (1, 0): 1}
+
+
 def test_the_threshold_is_inclusive(spark):
     words, others = prose(random.Random(1), 104), prose(random.Random(2), 104)
     texts = [words, words[:84], others, others[:83]]
