@@ -177,14 +177,14 @@ def _guesses(
 ) -> list[pa.Table]:
     """Per view, the ``quota`` documents of each class of which it is surest, if sure enough.
 
-    A guess is withheld if the other view is even surer of the opposite.
+    A guess is withheld if the other view, in log-odds, is more than half as sure of the opposite.
     """
 
     def guess_labels(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:
             opinions = [score(features) for score, features in zip(scores, _features(part))]
             for teacher, log_odds in enumerate(opinions):
-                is_overruled = log_odds * sum(opinions) < 0
+                is_overruled = log_odds * (log_odds + 2 * opinions[1 - teacher]) < 0
                 is_sure = (views.sigmoid(np.abs(log_odds)) >= confidence) & ~is_overruled
                 yield {
                     **columns_of(part.filter(pa.array(is_sure))),
