@@ -1,4 +1,4 @@
-"""Questions about many vendor runs at once. Each takes one pass, however many runs there are.
+"""Questions about many vendor runs at once. None takes more passes for more runs.
 
 The inputs are ``listings`` or their ``per_run_and_code`` summary. A list of run ids has one entry
 per night and is the only thing that is ever held in memory.
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
 from nightkeep.functions.flags import NO
-from nightkeep.operators.catalog import as_goods, new_products
+from nightkeep.operators.catalog import COPIED_FIELDS, as_goods, new_products
 from nightkeep.operators.feed import OnBadFeed, is_sound, run_totals
+from nightkeep.operators.feed import listings as listings_of
 from nightkeep.operators.joins import lookup, stack
 from nightkeep.operators.updates import KeyedUpdate, update_from
-from nightkeep.sources.scratch import local_table
+from nightkeep.sources.scratch import Scratch, local_table
 
 PRICE_FIELDS = ("goodsCode", "salePrice", "discountPrice", "discountRate")
 
@@ -189,29 +190,42 @@ def replay_schedule(listings: DataFrame, sync_time: time) -> DataFrame:
     )
 
 
-def replay(goods: DataFrame, listings: DataFrame, schedule: DataFrame) -> DataFrame:
-    """``goods`` after syncing every applied run of ``schedule`` in turn.
+def replay(
+    goods: DataFrame, listings: DataFrame, schedule: DataFrame, inserted: DataFrame
+) -> DataFrame:
+    """``goods`` after syncing each applied run of ``schedule``, given its ``replayed_products``.
 
     Nothing goes back on sale and new rows start off sale, so the order of the steps can be solved
-    rather than walked through. A row is delisted unless every run that delists at all lists it,
-    and a new code is inserted by the first run that lists it.
+    rather than walked through. A row is delisted unless every run that delists at all lists it.
+    """
+    runs = schedule.where("applied AND n_codeless = 0").select("run_id")
+    spared = (
+        lookup(listings, runs, "run_id", "left_semi")
+        .groupBy(F.col("goodsCode").alias("goods_code"))
+        .agg(F.size(F.collect_set("run_id")).alias("_n_spared"))
+    )
+    was_missed = F.zeroifnull("_n_spared") < runs.agg(F.count("*")).scalar()
+    is_delisted = F.col("goods_code").isNotNull() & was_missed
+    sale_yn = F.when(is_delisted, NO).otherwise(F.col("sale_yn"))
+    delisted = update_from(goods, "goods_code", KeyedUpdate(spared, {"sale_yn": sale_yn}))
+    return stack(delisted, as_goods(inserted, F.col("run_ts")))
+
+
+def replayed_products(
+    goods: DataFrame,
+    responses: DataFrame,
+    listings: DataFrame,
+    schedule: DataFrame,
+    scratch: Scratch,
+) -> DataFrame:
+    """The products that a replay inserts, with ``run_ts``: a new code's, in its first applied run.
+
+    ``listings`` need hold only the codes. The long fields are read from just those ``responses``
+    that list such a product.
     """
     runs = schedule.where("applied").select("run_id", "run_ts", "n_codeless")
     products = lookup(listings.where("place IS NOT NULL"), runs, "run_id", "inner")
-    delists = F.col("n_codeless") == 0
-    codes = (
-        products.select("goodsCode", "run_id", "n_codeless")
-        .distinct()
-        .groupBy("goodsCode")
-        .agg(F.min("run_id").alias("first_run_id"), F.count_if(delists).alias("_n_spared"))
-    )
-    was_missed = F.zeroifnull("_n_spared") < runs.agg(F.count_if(delists)).scalar()
-    is_delisted = F.col("goods_code").isNotNull() & was_missed
-    delisting = KeyedUpdate(
-        codes.selectExpr("goodsCode AS goods_code", "_n_spared"),
-        {"sale_yn": F.when(is_delisted, NO).otherwise(F.col("sale_yn"))},
-    )
-
+    codes = products.groupBy("goodsCode").agg(F.min("run_id").alias("first_run_id"))
     # An empty catalog takes the opening run whole, and a null code in it then blocks all others.
     starts_empty = goods.agg(F.count("*") == 0).scalar()
     opening = runs.agg(F.min(F.struct("run_id", "n_codeless"))).scalar()
@@ -220,7 +234,13 @@ def replay(goods: DataFrame, listings: DataFrame, schedule: DataFrame) -> DataFr
         (starts_empty & (F.col("run_id") == opening["run_id"]))
         | (~is_blocked & (F.col("run_id") == F.col("first_run_id")))
     )
-    return stack(update_from(goods, "goods_code", delisting), as_goods(inserted, F.col("run_ts")))
+    # Structs match even where a field is null, as a product's code may be.
+    page = F.struct("run_id", "response_id").alias("page")
+    listing = F.struct(page, "goodsCode").alias("listing")
+    wanted = scratch.save(inserted.select(listing, "run_ts").distinct())
+    pages = responses.select("*", page).join(wanted.select("listing.page"), "page", "left_semi")
+    whole = listings_of(pages, list(COPIED_FIELDS.values())).where("place IS NOT NULL")
+    return whole.select("*", listing).join(wanted, "listing").drop("listing")
 
 
 def _run_ids(runs: Sequence[str]) -> Column:

@@ -110,15 +110,19 @@ def replay_catalog(
     records which runs were applied and which skipped. Replaying again changes nothing.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    responses = spread(warehouse.read_many("goods", "feed_responses")["feed_responses"])
+    tables = warehouse.read_many("goods", "feed_responses")
+    responses = spread(tables["feed_responses"])
     with temporary_scratch(spark, "replay") as scratch:
-        parsed = feed.listings(responses, list(catalog.COPIED_FIELDS.values()))
-        listings = scratch.save(parsed.drop("body"))
+        listings = scratch.save(feed.listings(responses, ["goodsCode"]).drop("body"))
         runs = warehouse.stage(REPLAYED_RUNS, feed_history.replay_schedule(listings, sync_time))
+        schedule = warehouse.open(runs)
+        inserted = feed_history.replayed_products(
+            tables["goods"], responses, listings, schedule, scratch
+        )
         staged = steps.stage_update(
             warehouse,
             "goods",
-            lambda goods: feed_history.replay(goods, listings, warehouse.open(runs)),
+            lambda goods: feed_history.replay(goods, listings, schedule, inserted),
             {"rows_delisted": ["sale_yn"]},
         )
     replayed = steps.publish_and_read(warehouse, staged)
