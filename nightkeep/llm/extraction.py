@@ -5,12 +5,13 @@ pages share (see ``repeats``). Words that these cover are boilerplate; unique ru
 and reader comments are unique too, so the remains are then checked against the page's markup (see
 ``html_blocks``).
 
-A large host is split into shards, which does not change the result: what stands on a given share
-of a host's pages does so in at least one shard. The shards' suffix arrays therefore nominate
-phrases, and the nominees are counted on all pages of the host.
+A large host is split into shards, which does not change the result: the shards' page counts are
+summed by host and phrase. Most phrases are unique, so the counts are first summed by a short prefix
+of the phrase's hash, which is far less to shuffle. Such a sum is at least the count of each phrase
+under it, so no repeat is missed. Phrases whose prefix reaches enough pages are then summed by their
+whole hash.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import groupby, islice
 
@@ -18,39 +19,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightkeep.llm.batches import Columns, map_slices
 from nightkeep.llm.corpus import whole_text
 from nightkeep.llm.html_blocks import Zone, page_blocks
-from nightkeep.llm.repeats import TokenStream
+from nightkeep.llm.repeats import HASH_BITS, TokenStream, prefix_of
+from nightkeep.llm.tallies import Tally
 from nightkeep.llm.url_filter import host_of
 from nightkeep.operators.joins import lookup
 from nightkeep.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
-# A shard has enough pages that a nominee must stand on about this many of them.
-PAGES_PER_NOMINEE = 5
 REPEATED, TEMPLATE = 1, 2
+# A shard's page counts for one range of hashes, and the number of pages of its host.
+TALLY_PARTS = pa.schema(
+    {"host": "string", "part": "int64", "shard": "int64", "n_pages": "int64", "tally": "binary"}
+)
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """What counts as boilerplate: a run of ``phrase_tokens`` tokens on enough pages of its host.
 
-    That is ``min_pages`` pages, or both of a host with two, and ``page_share`` of all. Where markup
-    points out the article, quotations and syndicated passages belong to it, so there a run must be
-    part of the host's template: on ``template_pages`` pages and ``template_share`` of all.
+    That is ``min_pages`` pages however large the host, or both of a host with two. To keep rarer
+    repeats, ask for a ``page_share`` of all as well. Where markup points out the article,
+    quotations and syndicated passages belong to it, so there a run must be part of the host's
+    template: on ``template_pages`` pages and ``template_share`` of all.
     """
 
     phrase_tokens: int = 8
     min_pages: int = 3
-    page_share: float = 0.02
+    page_share: float = 0.0
     template_pages: int = 8
     template_share: float = 0.75
 
     def __post_init__(self) -> None:
-        if self.phrase_tokens < 1 or self.min_pages < 2 or not 0 < self.page_share <= 1:
-            raise ValueError(f"a phrase needs a token, two pages and a share in (0, 1]: {self}")
+        if self.phrase_tokens < 1 or self.min_pages < 2 or not 0 <= self.page_share <= 1:
+            raise ValueError(f"a phrase needs a token, two pages and a share in [0, 1]: {self}")
 
 
 def extract_main_text(
@@ -69,10 +75,10 @@ def extract_main_text(
         host_of("url").alias("host"),
         whole_text("html").alias("html"),
     )
-    hosts = materialize(_hosts(pages, boilerplate, shard_bytes), "hosts")
+    hosts = materialize(_split_hosts(pages, shard_bytes), "hosts")
     # All three passes read this one shuffle, so each page is parsed once.
     shards = (
-        lookup(_parsed(pages), hosts.where("n_shards > 1").drop("n_pages"), "host")
+        lookup(_parsed(pages), hosts, "host")
         .fillna(1, "n_shards")
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "n_shards"))
         .repartition("host", "shard")
@@ -82,21 +88,29 @@ def extract_main_text(
     def stream_of(shard: pa.Table) -> TokenStream:
         return TokenStream(shard["blocks"].combine_chunks(), boilerplate.phrase_tokens)
 
-    def nominate(key: tuple, shard: pa.Table) -> pa.Table:
-        least = math.floor(boilerplate.page_share * len(shard))
-        is_whole_host = shard["n_shards"][0].as_py() == 1
-        phrases = stream_of(shard).repeated_phrases(max(least, 2) if is_whole_host else least)
-        return pa.table({"host": pa.repeat(key[0], len(phrases)), "phrase": phrases})
+    def count_prefixes(shard: pa.Table) -> pa.Table:
+        if not _first(shard, "host") or _first(shard, "n_shards") == 1:
+            return _tally_parts(shard, Tally.total([]), HASH_BITS)
+        bits = _first(shard, "prefix_bits")
+        phrases, pages_with = stream_of(shard).phrase_counts()
+        return _tally_parts(shard, Tally.of(prefix_of(phrases, bits), pages_with), bits)
 
-    def count_pages(shard: pa.Table, nominees: pa.Table) -> pa.Table:
-        pages_with = np.zeros(len(nominees), np.int64)
-        if len(nominees):
-            pages_with = stream_of(shard).pages_with(nominees["phrase"].to_numpy())
-        return nominees.select(["host", "phrase"]).append_column("pages", pa.array(pages_with))
+    def count_phrases(shard: pa.Table, prefixes: pa.Table) -> pa.Table:
+        if not len(prefixes):
+            return _tally_parts(shard, Tally.total([]), HASH_BITS)
+        stream = stream_of(shard)
+        phrases = stream.phrases_under(_tally_of(prefixes).keys, _first(shard, "prefix_bits"))
+        return _tally_parts(shard, Tally(phrases, stream.pages_with(phrases)), HASH_BITS)
 
     def keep_unique(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        phrases, grades = repeats["phrase"].to_numpy(), repeats["level"].to_numpy()
-        levels = stream_of(shard).coverage(phrases, grades)
+        stream = stream_of(shard)
+        if _first(shard, "host") and _first(shard, "n_shards") == 1:
+            phrases = stream.repeated_phrases(2)
+            pages_with = stream.pages_with(phrases)
+        else:
+            phrases, pages_with = _tally_of(repeats)
+        grades = _graded(pages_with, _first(shard, "n_pages") or len(shard), boilerplate)
+        levels = stream.coverage(phrases, grades)
         texts, n_repeated = [], []
         for blocks, zones in zip(shard["blocks"].to_pylist(), shard["zones"].to_pylist()):
             page = list(zip(blocks, zones, islice(levels, len(blocks))))
@@ -106,27 +120,24 @@ def extract_main_text(
         result = result.append_column("text", pa.array(texts, pa.string()))
         return result.append_column("n_repeated_words", pa.array(n_repeated, pa.int64()))
 
-    def to_every_shard(phrases: DataFrame) -> GroupedData:
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-        return phrases.withColumn("shard", every_shard).groupBy("host", "shard")
-
-    nominees = shards.applyInArrow(nominate, "host string, phrase long").where("host != ''")
-    nominees = lookup(nominees.distinct(), hosts, "host")
-    counts = shards.cogroup(to_every_shard(nominees)).applyInArrow(
-        count_pages, "host string, phrase long, pages long"
-    )
-    totals = counts.groupBy("host", "phrase").agg(F.sum("pages").alias("pages"))
-    repeats = _graded(lookup(totals, hosts, "host"), boilerplate)
-    return shards.cogroup(to_every_shard(repeats)).applyInArrow(
+    tally_parts = from_arrow_schema(TALLY_PARTS)
+    prefixes = _host_totals(shards.applyInArrow(count_prefixes, tally_parts), boilerplate)
+    counts = shards.cogroup(prefixes).applyInArrow(count_phrases, tally_parts)
+    return shards.cogroup(_host_totals(counts, boilerplate)).applyInArrow(
         keep_unique, "page_id long, url string, text string, n_repeated_words long"
     )
 
 
-def _hosts(pages: DataFrame, boilerplate: Boilerplate, shard_bytes: int) -> DataFrame:
-    by_size = F.ceil(F.sum(F.octet_length("html") + 1) / shard_bytes)
-    by_count = F.floor(F.count("*") * boilerplate.page_share / PAGES_PER_NOMINEE)
-    n_shards = F.greatest(F.lit(1), F.least(by_size, by_count))
-    return pages.groupBy("host").agg(F.count("*").alias("n_pages"), n_shards.alias("n_shards"))
+def _split_hosts(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The hosts that need more than one shard."""
+    n_bytes = F.sum(F.octet_length("html") + 1)
+    hosts = pages.groupBy("host").agg(
+        F.count("*").alias("n_pages"),
+        F.least(F.ceil(n_bytes / shard_bytes), F.count("*")).alias("n_shards"),
+        # With as many prefixes as the host has bytes, few of its phrases share one.
+        F.ceil(F.log2(n_bytes)).alias("prefix_bits"),
+    )
+    return hosts.where("n_shards > 1")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -141,14 +152,45 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return map_slices(pages, read_blocks, schema)
 
 
-def _graded(totals: DataFrame, boilerplate: Boilerplate) -> DataFrame:
-    """The phrases that are boilerplate, with their ``level``."""
-    pages, share = F.col("pages"), F.col("pages") / F.col("n_pages")
-    on_enough = (pages >= boilerplate.min_pages) | ((pages > 1) & (share == 1))
+def _first(group: pa.Table, column: str) -> str | int | None:
+    return group[column][0].as_py()
+
+
+def _tally_parts(shard: pa.Table, tally: Tally, key_bits: int) -> pa.Table:
+    """A shard's tally in as many parts as its host has shards, so that no sum outgrows a shard."""
+    origin = {column: _first(shard, column) for column in ("host", "shard", "n_pages")}
+    parts = tally.split(_first(shard, "n_shards"), key_bits)
+    rows = [origin | {"part": number, "tally": part.pack()} for number, part in parts]
+    return pa.Table.from_pylist(rows, TALLY_PARTS)
+
+
+def _tally_of(parts: pa.Table) -> Tally:
+    return Tally.total([Tally.unpack(packed) for packed in parts["tally"].to_pylist()])
+
+
+def _host_totals(tallies: DataFrame, boilerplate: Boilerplate) -> GroupedData:
+    """Sum the shards' tallies. Each shard gets back those of its keys that reach enough pages."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        by_shard = [Tally.unpack(packed) for packed in parts["tally"].to_pylist()]
+        total = Tally.total(by_shard)
+        is_repeated = _graded(total.counts, _first(parts, "n_pages"), boilerplate) > 0
+        places = (np.searchsorted(total.keys, own.keys) for own in by_shard)
+        repeats = (total.take(index[is_repeated[index]]) for index in places)
+        packed = pa.array([own.pack() if len(own.keys) else None for own in repeats], pa.binary())
+        return parts.select(["host", "shard"]).append_column("tally", packed).drop_null()
+
+    schema = "host string, shard long, tally binary"
+    return tallies.groupBy("host", "part").applyInArrow(add_up, schema).groupBy("host", "shard")
+
+
+def _graded(pages: np.ndarray, n_pages: int, boilerplate: Boilerplate) -> np.ndarray:
+    """The levels of phrases on so many of a host's ``n_pages`` pages: 0 unless boilerplate."""
+    share = pages / n_pages
+    on_enough = pages >= min(boilerplate.min_pages, max(n_pages, 2))
     is_repeated = on_enough & (share >= boilerplate.page_share)
     is_template = (pages >= boilerplate.template_pages) & (share >= boilerplate.template_share)
-    level = F.when(is_template, TEMPLATE).otherwise(REPEATED).cast("byte")
-    return totals.where(is_repeated).withColumn("level", level)
+    return (is_repeated * np.where(is_template, TEMPLATE, REPEATED)).astype(np.int8)
 
 
 def _main_text(page: list[tuple[str, int, np.ndarray]], min_run: int) -> str:

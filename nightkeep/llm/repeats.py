@@ -15,6 +15,12 @@ from nightkeep.llm.batches import bounds_of
 from nightkeep.llm.words import SPREAD, hash_runs, hash_words
 
 BLOCK_START = SPREAD
+HASH_BITS = 64
+
+
+def prefix_of(phrases: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` bits of each hash."""
+    return phrases >> np.uint64(HASH_BITS - bits)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +53,26 @@ class TokenStream:
         tokens_left = page_bounds[1:][self._page_at] - np.arange(len(self._tokens))
         self._starts_phrase = tokens_left >= phrase_tokens
 
-    def repeated_phrases(self, min_pages: float) -> np.ndarray:
-        """The hashes of the phrases on at least ``min_pages`` distinct pages."""
+    def phrase_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all distinct phrases, and on how many pages each stands."""
         order, rank = suffix_array(self._tokens, self._phrase_tokens)
         order = order[self._starts_phrase[order]]
         # Suffixes that begin alike are neighbours, and among them so are those of one page.
         opens_interval = np.diff(rank[order], prepend=-1) != 0
         is_new_page = opens_interval | (np.diff(self._page_at[order], prepend=-1) != 0)
         pages = np.bincount(np.cumsum(opens_interval)[is_new_page] - 1)
-        return self._phrase_at[order[opens_interval][pages >= min_pages]].view(np.int64)
+        return self._phrase_at[order[opens_interval]], pages
+
+    def repeated_phrases(self, min_pages: float) -> np.ndarray:
+        """The hashes of the phrases on at least ``min_pages`` distinct pages."""
+        phrases, pages = self.phrase_counts()
+        return phrases[pages >= min_pages]
+
+    def phrases_under(self, prefixes: np.ndarray, bits: int) -> np.ndarray:
+        """The distinct hashes of phrases whose first ``bits`` bits are one of ``prefixes``."""
+        phrases = self._phrase_at[self._starts_phrase[: len(self._phrase_at)]]
+        is_wanted = pc.is_in(prefix_of(phrases, bits), pa.array(prefixes, pa.uint64()))
+        return np.unique(phrases[is_wanted.to_numpy(zero_copy_only=False)])
 
     def pages_with(self, phrases: np.ndarray) -> np.ndarray:
         """On how many pages each of these distinct phrases stands."""
@@ -74,7 +91,7 @@ class TokenStream:
 
     def _find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the given phrases start, and which of them starts there."""
-        found = pc.index_in(self._phrase_at.view(np.int64), pa.array(phrases, pa.int64()))
+        found = pc.index_in(self._phrase_at, pa.array(phrases, pa.uint64()))
         found = found.fill_null(-1).to_numpy()
         positions = np.flatnonzero((found >= 0) & self._starts_phrase[: len(found)])
         return positions, found[positions]

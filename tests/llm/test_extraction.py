@@ -97,6 +97,32 @@ def test_repeats_alone_serve_pages_without_markup_however_a_host_is_split(spark,
     assert texts(spark, rows, Boilerplate(page_share=0.1), shard_bytes) == expected
 
 
+@pytest.mark.parametrize("n_pages", [300, 30_000])
+def test_rotating_footers_are_removed_however_large_the_host(spark, n_pages):
+    articles, footers = sentences(5, n_pages), sentences(6, 60)
+    rows = [
+        (n, f"http://a.example/{n}", f"<p>{article}<p>{footers[n % 60]}")
+        for n, article in enumerate(articles)
+    ]
+    found = texts(spark, rows)
+    assert sum(found[n] == article for n, article in enumerate(articles)) == n_pages
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 10_000, 1 << 30])
+def test_three_pages_make_a_repeat_in_whichever_shards_they_lie(spark, shard_bytes):
+    footers, quotations = sentences(7, 100), sentences(8, 150)
+    articles = [f"{quotations[n % 150]} {own}" for n, own in enumerate(sentences(9, 300))]
+    rows = [
+        (n, f"http://a.example/{n}", f"<p>{article}<p>{footers[n % 100]}")
+        for n, article in enumerate(articles)
+    ]
+    expected = dict(enumerate(articles))
+    for n, url in enumerate(["http://two.example/a", "http://two.example/b", *["", None] * 3]):
+        rows.append((300 + n, url, f"<p>{articles[n]}<p>{footers[0]}"))
+        expected[300 + n] = articles[n] if url else f"{articles[n]}\n\n{footers[0]}"
+    assert texts(spark, rows, Boilerplate(), shard_bytes) == expected
+
+
 def test_an_article_loses_only_the_template_and_copies_keep_their_text(spark):
     notice, quotation, *own = sentences(4, 12)
     articles = [f"{text}\n\n{quotation}" for text in own[:4]] + [own[4]] * 3 + own[5:]
