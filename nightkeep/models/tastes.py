@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightkeep.functions.flags import is_live
-from nightkeep.operators.joins import lookup
+from nightkeep.operators.joins import lookup, unbroadcast
 from nightkeep.operators.ranking import rank_per_key, top_per_key
 from nightkeep.sources.scratch import Scratch
 
@@ -27,7 +27,7 @@ def article_likes(content_like: DataFrame, app_content: DataFrame) -> DataFrame:
     articles = app_content.where(is_live()).select(F.col("id").alias("content_id")).distinct()
     likes = content_like.where(is_live()).select("uid", "content_id", "reg_dt").dropna()
     return (
-        lookup(likes, articles, "content_id", "left_semi")
+        lookup(likes, unbroadcast(articles), "content_id", "left_semi")
         .groupBy("uid", "content_id")
         .agg(F.min("reg_dt").alias("liked_at"))
     )
@@ -46,7 +46,7 @@ def assign_tastes(likes: DataFrame, scratch: Scratch) -> DataFrame:
 
 def rank_articles(likes: DataFrame, readers: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``rank`` of every liked article within every taste, and within ``MOST_LIKED``."""
-    scored = _profiles(lookup(likes, readers, "uid")).selectExpr(
+    scored = _profiles(lookup(likes, unbroadcast(readers), "uid")).selectExpr(
         "content_id", "overall", "posexplode(array_append(by_taste, overall)) AS (taste, in_taste)"
     )
     best_first = [F.desc("in_taste"), F.desc("overall"), "content_id"]
@@ -67,14 +67,15 @@ def recommend(likes: DataFrame, readers: DataFrame, ranks: DataFrame, top: int)
         .withColumn("last", F.least("last", F.col("first") + (page - 1)))
         .selectExpr("uid", "taste", "explode(sequence(first, last)) AS rank")
     )
-    offered = lookup(wanted, ranks, ["taste", "rank"], "inner")
-    unseen = offered.join(likes, ["uid", "content_id"], "left_anti")
+    offered = lookup(wanted, unbroadcast(ranks), ["taste", "rank"], "inner")
+    unseen = offered.join(unbroadcast(likes), ["uid", "content_id"], "left_anti")
     return top_per_key(unseen, "uid", ["rank"], top).select("uid", "place", "content_id")
 
 
 def count_hits(recommendations: DataFrame, later_likes: DataFrame) -> int:
     """How many recommendations their reader went on to like."""
-    return recommendations.join(later_likes, ["uid", "content_id"], "left_semi").count()
+    hits = recommendations.join(unbroadcast(later_likes), ["uid", "content_id"], "left_semi")
+    return hits.count()
 
 
 def _readers(likes: DataFrame, taste: Column) -> DataFrame:
@@ -103,6 +104,6 @@ def _reassign(likes: DataFrame, readers: DataFrame) -> DataFrame:
         for taste in range(N_TASTES)
     )
     likeliest = f"array_position(array({log_likelihoods}), greatest({log_likelihoods})) - 1"
-    tagged = lookup(likes, readers, "uid")
-    explained = lookup(tagged, _profiles(tagged), "content_id").withColumn("scales", F.lit(scales))
-    return _readers(explained, F.expr(likeliest))
+    tagged = lookup(likes, unbroadcast(readers), "uid")
+    explained = lookup(tagged, unbroadcast(_profiles(tagged)), "content_id")
+    return _readers(explained.withColumn("scales", F.lit(scales)), F.expr(likeliest))

@@ -35,6 +35,15 @@ def lookup(
     return rows.join(other, same, how).drop(*renamed.values())
 
 
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """``rows`` as one side of a join that is always shuffled, however small they look.
+
+    Spark chooses a broadcast by compressed size. Ids, ranks and small counts compress so well that
+    a table under its threshold can take hundreds of megabytes once collected and hashed.
+    """
+    return rows.hint("merge")
+
+
 def flag_not_in(rows: DataFrame, key: str, values: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether SQL's ``key NOT IN (values)`` holds.
 

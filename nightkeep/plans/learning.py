@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightkeep import defaults
 from nightkeep.functions.dates import wall_clock
 from nightkeep.models import abuse, categories, lapses, tastes
+from nightkeep.operators.joins import unbroadcast
 from nightkeep.plans.steps import publish_and_read
 from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ def recommend_content(
         likes, later = all_likes.where(~is_recent), all_likes.where(is_recent)
         readers = tastes.assign_tastes(likes, scratch)
         ranks = tastes.rank_articles(likes, readers, scratch)
-        returning = readers.join(later.select("uid").distinct(), "uid", "left_semi")
+        returning = readers.join(unbroadcast(later.select("uid").distinct()), "uid", "left_semi")
         plain_readers = returning.withColumn("taste", F.lit(tastes.MOST_LIKED))
         recommended = tastes.recommend(likes, readers, ranks, top)
         staged, most_liked_hits = run_together(

@@ -116,6 +116,16 @@ def test_suggestions_need_no_broadcast_or_product(spark, tables):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|InArrow", plan)
 
 
+def test_recommending_broadcasts_no_readers_likes_or_ranks(spark, messy_dir, monkeypatch):
+    plans, table = [], type(spark.range(0))
+    write, count = table.write.fget, table.count
+    monkeypatch.setattr(table, "write", property(lambda t: plans.append(plan_of(t)) or write(t)))
+    monkeypatch.setattr(table, "count", lambda t: plans.append(plan_of(t)) or count(t))
+    JOBS["recommend_content"](spark, messy_dir)
+    joins = re.findall(r"(\w+Join) .*\b(?:uid|content_id|rank)#", "".join(plans))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("name", UPDATES)
 def test_a_key_with_a_third_of_the_rows_is_split(spark, name):
     names = ("users", "activity", "activity_like", "reply", "follow", "goods", "feed_products")
