@@ -1,8 +1,8 @@
 """The likes that a post gets in its first hour.
 
 Posts and likes meet on post *and* clock hour, which spreads a popular post's likes over its whole
-life, and on a salt, which spreads those of a viral hour. Likes travel in bundles. However often a
-post's id repeats, at most two rows describe any one of its clock hours.
+life. Only a viral hour is also salted, and copied once per salt. Likes travel in bundles. However
+often a post's id repeats, at most two rows describe any one of its clock hours.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.flags import is_live
 from nightkeep.operators.combiners import bundle
+from nightkeep.operators.joins import lookup, stack, unbroadcast
+from nightkeep.sources.scratch import Scratch
 
 SALTS = 8
+VIRAL_LIKES = 1000
+POST_HOUR = ["activity_id", "hour"]
 
 
 def first_hours(activity: DataFrame) -> DataFrame:
@@ -30,25 +34,62 @@ def first_hours(activity: DataFrame) -> DataFrame:
     )
 
 
-def match(hours: DataFrame, likes: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The live likes that fall into ``first_hours``. Either side or both may be a stream."""
-    given = likes.where(is_live()).select(
-        "activity_id",
-        _clock_hour("reg_dt"),
-        F.pmod(F.hash("id", "reg_dt"), F.lit(salts)).alias("salt"),
+def countable_likes(likes: DataFrame) -> DataFrame:
+    """The live likes that have an id, a post and a time, each with its clock ``hour``."""
+    columns = ("activity_id", _clock_hour("reg_dt"), "id", "del_yn", "reg_dt")
+    return likes.where(is_live()).select(*columns).dropna()
+
+
+def viral_hours(likes: DataFrame) -> DataFrame:
+    """The posts and clock hours with more than ``VIRAL_LIKES`` likes."""
+    per_hour = countable_likes(likes).groupBy(*POST_HOUR).count()
+    return per_hour.where(F.col("count") > VIRAL_LIKES).select(*POST_HOUR)
+
+
+def match(
+    hours: DataFrame, likes: DataFrame, salts: int = SALTS, viral: DataFrame | None = None
+) -> DataFrame:
+    """The live likes that fall into ``first_hours``.
+
+    ``viral`` are the hours to salt, by default ``viral_hours``. They never change the result.
+    """
+    salted = (viral_hours(likes) if viral is None else viral).withColumn("n_salts", F.lit(salts))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    given = lookup(countable_likes(likes), salted, POST_HOUR).select(
+        *POST_HOUR,
+        F.pmod(F.hash("id", "reg_dt"), n_salts).alias("salt"),
         F.col("id").alias("like_id"),
         F.col("reg_dt").alias("liked_at"),
     )
-    key = ["activity_id", "hour", "salt"]
+    copies = lookup(hours, salted, POST_HOUR).select(
+        *hours.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    )
+    key = [*POST_HOUR, "salt"]
     return (
-        bundle(given.dropna(), key)
-        .join(hours.withColumn("salt", F.explode(F.lit(list(range(salts))))), key)
+        bundle(given, key)
+        .join(unbroadcast(copies), key)
         .selectExpr("activity_id", "opens_at", "closes_at", "inline(arrays_zip(like_id, liked_at))")
         .where("liked_at >= opens_at OR liked_at < closes_at")
         .select("activity_id", "like_id", "liked_at")
     )
 
 
+def new_matches(seen: DataFrame, is_new: Column, salts: int, scratch: Scratch) -> DataFrame:
+    """The matches in which the hour, the like or both are new.
+
+    ``seen`` stacks all ``first_hours`` and ``countable_likes`` that have arrived so far.
+    """
+    hours, likes = seen.where("id IS NULL"), seen.where("id IS NOT NULL")
+    new_hours, new_likes = hours.where(is_new), likes.where(is_new)
+
+    def matched(hours: DataFrame, likes: DataFrame) -> DataFrame:
+        return match(hours, likes, salts, scratch.save(viral_hours(likes)))
+
+    matches = matched(_in_range_of(hours, new_likes), new_likes)
+    waiting = _in_range_of(likes.where(~is_new), new_hours)
+    return matches if waiting.isEmpty() else matches.union(matched(new_hours, waiting))
+
+
 def one_per_like(matches: DataFrame) -> DataFrame:
     """Each matched like once, at its earliest time."""
     return matches.groupBy("activity_id", "like_id").agg(F.min("liked_at").alias("liked_at"))
@@ -61,5 +102,13 @@ def per_post(likes: DataFrame) -> DataFrame:
     )
 
 
+def _in_range_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Bound ``rows`` by the posts and hours of ``others``, so that a scan skips all other files."""
+    ranges = others.agg(*(F.array(F.min(name), F.max(name)) for name in POST_HOUR)).first()
+    for name, (low, high) in zip(POST_HOUR, ranges):
+        rows = rows.where(F.col(name).between(low, high))
+    return rows
+
+
 def _clock_hour(timestamp: str) -> Column:
     return F.expr(f"unix_date(to_date({timestamp})) * 24L + hour({timestamp})").alias("hour")

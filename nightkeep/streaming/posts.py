@@ -10,12 +10,14 @@ from nightkeep.operators.joins import stack
 from nightkeep.schemas import ACTIVITY, POST_DAY
 from nightkeep.sources.day_folders import POSTS_BY_DAY, POSTS_QUARANTINE, read_posts_by_day
 from nightkeep.sources.folders import Folder
+from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming.runtime import Arrivals, StreamJob
-from nightkeep.streaming.upserts import UpsertTable, keep_latest
+from nightkeep.streaming.upserts import UpsertTable, keep_latest, numbered
 
 USER_STREAKS = "user_streaks"
 EARLY_LIKES = "early_likes"
+SEEN_HOURS_AND_LIKES = "seen_hours_and_likes"
 
 
 def stream_streaks(
@@ -71,10 +73,13 @@ def stream_early_likes(
     """Count the likes that each post gets in its first hour, whichever of the two arrives first.
 
     One query condenses each batch of posts to ``first_hours``. A second joins those with the
-    likes and stores the matches. The likes of one post and hour are spread over ``salts`` keys.
+    likes and stores the matches. The likes of a viral hour are spread over ``salts`` keys.
+
+    No row is ever too late, so both sides are kept for good. They are kept in a Parquet table,
+    which is many times smaller than the state of a join between two streams.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    job = StreamJob(warehouse, "early_likes", arrivals, salts=salts)
+    job = StreamJob(warehouse, "early_likes", arrivals)
     posts, likes = job.sources("activity", "activity_like").values()
 
     hours_folder = job.path_of("first_hours")
@@ -85,11 +90,22 @@ def stream_early_likes(
         early_likes.first_hours(batch).write.parquet(hours_folder, mode="append")
 
     hours = job.files(hours_folder, early_likes.first_hours(posts).schema)
-    matches = early_likes.match(hours, likes, salts)
-    stored = UpsertTable(warehouse, EARLY_LIKES, matches.schema, early_likes.one_per_like)
+    arriving = stack(hours, early_likes.countable_likes(likes))
+    seen_schema = numbered(arriving, 0).schema
+    seen = UpsertTable(warehouse, SEEN_HOURS_AND_LIKES, seen_schema, merge=lambda rows: rows)
+    match_schema = early_likes.match(hours, likes, salts).schema
+    stored = UpsertTable(warehouse, EARLY_LIKES, match_schema, early_likes.one_per_like)
+
+    def store_matches(batch: DataFrame, batch_id: int) -> None:
+        """Rows are kept with their batch's id, so a replay takes the same ones for new."""
+        seen.upsert(numbered(batch, batch_id), batch_id)
+        is_new = F.col("batch_id") == batch_id
+        with temporary_scratch(spark, "viral-hours") as scratch:
+            stored.upsert(early_likes.new_matches(seen.read(), is_new, salts, scratch), batch_id)
+
     job.run_chained(
         first_hours=posts.writeStream.foreachBatch(store_hours),
-        matches=matches.writeStream.foreachBatch(stored.upsert),
+        matches=arriving.writeStream.foreachBatch(store_matches),
     )
     return current_early_likes(warehouse)
 

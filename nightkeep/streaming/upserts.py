@@ -60,10 +60,6 @@ class UpsertTable:
 
 def keep_latest(job: StreamJob, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
     """Run a streaming aggregate, upsert its changed rows into a table and return that table."""
-
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
     schema = numbered(aggregate, 0).schema
     table = UpsertTable(job.warehouse, name, schema, partial(newest, key=key))
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
@@ -73,6 +69,11 @@ def keep_latest(job: StreamJob, name: str, aggregate: DataFrame, key: Sequence[s
     return read_latest(job.warehouse, name, key)
 
 
+def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    """``rows`` with the id of the batch that brought them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def read_latest(warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:
     """What ``keep_latest`` has stored under this name."""
     return newest(warehouse.read(name), key).drop("batch_id")

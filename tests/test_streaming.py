@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from nightkeep.cli import JOBS
 from nightkeep.operators import combiners, early_likes
+from nightkeep.operators.joins import stack
 from nightkeep.plans import feed_sql
 from nightkeep.schemas import SchemaError
+from nightkeep.sources.scratch import temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 from nightkeep.streaming import results_sql, upserts
 from nightkeep.streaming.feed import RESPONSES_QUARANTINE
@@ -247,6 +249,32 @@ def test_a_viral_hour_is_spread_over_partitions(spark):
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 6
 
 
+def test_quiet_posts_take_little_room_however_many_salts(spark, tmp_path, output_dir):
+    live = {"del_yn": "N", "reg_dt": at("2024-01-15 08:30")}
+    rows = [{"id": number, "activity_id": number, **live} for number in range(6000)]
+    data_dir = write_tables(tmp_path / "data", activity=rows, activity_like=rows)
+    counted = stream_early_likes(spark, data_dir, output_dir, salts=32)
+    assert bag(counted) == bag((row["id"], 1, row["reg_dt"]) for row in rows)
+    files = (path for path in Path(output_dir).rglob("*") if path.is_file())
+    assert sum(path.stat().st_size for path in files) < 150 * len(rows)
+
+
+def test_a_batch_matches_what_is_new_on_either_side_and_nothing_again(spark, monkeypatch):
+    monkeypatch.setattr(early_likes, "VIRAL_LIKES", 2)
+    live = {"del_yn": "N", "reg_dt": at("2024-01-15 08:30")}
+
+    def arrived(posted, liked, is_new):
+        posts = frame(spark, "activity", [{"id": post, **live} for post in posted])
+        rows = [{"id": n, "activity_id": post, **live} for post in liked for n in range(post)]
+        likes = early_likes.countable_likes(frame(spark, "activity_like", rows))
+        return stack(early_likes.first_hours(posts), likes).withColumn("is_new", F.lit(is_new))
+
+    seen = stack(arrived([2, 3], [3, 4], False), arrived([1, 4, 6], [1, 2, 5], True))
+    with temporary_scratch(spark, "trial") as scratch:
+        matches = bag(early_likes.new_matches(seen, F.col("is_new"), 8, scratch))
+    assert matches == bag((post, n, live["reg_dt"]) for post in (1, 2, 4) for n in range(post))
+
+
 def test_the_first_hour_includes_its_start_but_not_its_end(spark):
     posted = ["2024-01-15 23:30", "2024-01-15 23:40", "2024-01-16 00:50"]
     posts = frame(spark, "activity", [{"id": 1, "del_yn": "N", "reg_dt": at(t)} for t in posted])
