@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightkeep.functions.dates import day_of
 from nightkeep.functions.flags import is_live
-from nightkeep.operators.joins import lookup, stack
+from nightkeep.operators.joins import lookup, stack, unbroadcast
 
 
 def members(users: DataFrame) -> DataFrame:
@@ -93,5 +93,5 @@ def _member_follows(users: DataFrame, follow: DataFrame) -> DataFrame:
     follows = follow.where(is_live()).selectExpr("uid AS src", "following_uid AS dst")
     follows = follows.where("src != dst")
     for end in ("src", "dst"):
-        follows = lookup(follows, members(users).toDF(end), end, "left_semi")
+        follows = lookup(follows, unbroadcast(members(users).toDF(end)), end, "left_semi")
     return follows

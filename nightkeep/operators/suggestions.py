@@ -52,6 +52,12 @@ def suggest_follows(edges: DataFrame, top: int, hub_paths: int, scratch: Scratch
     return best.select("uid", "place", "suggested_uid", "n_shared")
 
 
+def count_listed_paths(edges: DataFrame, hub_paths: int) -> float:
+    """How many paths ``suggest_follows`` turns into rows: all but those through hubs."""
+    ordinary = _accounts(edges, hub_paths).where("NOT is_hub")
+    return ordinary.agg(F.sum("n_paths")).first()[0] or 0
+
+
 def _best(scores: DataFrame, key: str, length: int) -> DataFrame:
     return top_per_key(scores, key, [F.desc("n_shared"), "suggested_uid"], length)
 
@@ -62,6 +68,11 @@ def _not_followed(pairs: DataFrame, follows: DataFrame) -> DataFrame:
 
 def _busy_accounts(edges: DataFrame, hub_paths: int) -> DataFrame:
     """The hubs, and the other accounts whose paths need a grid of more than one cell."""
+    return _accounts(edges, hub_paths).where(f"is_hub OR n_paths > {CELL_SIDE**2}")
+
+
+def _accounts(edges: DataFrame, hub_paths: int) -> DataFrame:
+    """Each account with the number of paths through it, and the grid that these need."""
     return (
         edges.selectExpr("stack(2, src, true, dst, false) AS (via, outgoing)")
         .groupBy("via")
@@ -71,9 +82,8 @@ def _busy_accounts(edges: DataFrame, hub_paths: int) -> DataFrame:
             f"n_out > {SHORTLIST_MARGIN} AND double(n_in) * n_out > {hub_paths} AS is_hub",
             f"ceil(n_in / {CELL_SIDE}) AS n_rows",
             f"ceil(n_out / {CELL_SIDE}) AS n_columns",
-            f"double(n_in) * n_out > {CELL_SIDE**2} AS is_wide",
+            "double(n_in) * n_out AS n_paths",
         )
-        .where("is_hub OR is_wide")
     )
 
 

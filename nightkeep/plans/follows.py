@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightkeep.operators import follows, graph, suggestions
-from nightkeep.sources.scratch import materialize, temporary_scratch
+from nightkeep.sizing import sized_session, sized_tables
+from nightkeep.sources.scratch import Scratch, temporary_scratch
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -55,11 +56,18 @@ def friend_circles(
 def follow_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = 5
 ) -> DataFrame:
-    """Suggest to each member the accounts most followed by the accounts that they follow."""
-    live_edges = follows.edges(*_users_and_follow(spark, data_dir, output_dir))
-    with temporary_scratch(spark, "suggestions") as scratch:
-        edges, n_edges = scratch.save_counted(live_edges)
-        return materialize(suggestions.suggest_follows(edges, top, n_edges, scratch), "suggestions")
+    """Suggest to each member the accounts most followed by the accounts that they follow.
+
+    Paths far outnumber follows, so they are counted first and decide the number of tasks.
+    """
+    tables = sized_tables(Warehouse(spark, data_dir, output_dir), "users", "follow")
+    live_edges = follows.edges(*tables.values())
+    with temporary_scratch(live_edges.sparkSession, "edges") as edge_scratch:
+        edges, n_edges = edge_scratch.save_counted(live_edges)
+        session = sized_session(spark, n_edges + suggestions.count_listed_paths(edges, n_edges))
+        with temporary_scratch(session, "suggestions") as scratch:
+            best = suggestions.suggest_follows(scratch.adopt(edges), top, n_edges, scratch)
+            return Scratch(spark, "suggestions").save(best)
 
 
 def _users_and_follow(

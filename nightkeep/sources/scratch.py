@@ -58,6 +58,10 @@ class Scratch:
         saved = self.save(rows.observe(written, F.count("*").alias("n_rows")))
         return saved, written.get["n_rows"]
 
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in this object's session. Those of another session are saved by that one."""
+        return rows if rows.sparkSession is self._spark else self.save(rows)
+
 
 @contextmanager
 def temporary_scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:

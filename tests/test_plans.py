@@ -116,6 +116,10 @@ def test_suggestions_need_no_broadcast_or_product(spark, tables):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|InArrow", plan)
 
 
+def test_members_are_not_broadcast_however_well_they_compress(tables):
+    assert "Broadcast" not in plan_of(UPDATES["edges"](tables), run=True)
+
+
 def test_recommending_broadcasts_no_readers_likes_or_ranks(spark, messy_dir, monkeypatch):
     plans, table = [], type(spark.range(0))
     write, count = table.write.fget, table.count
