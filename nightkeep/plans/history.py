@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightkeep import defaults
 from nightkeep.operators import change_logs
+from nightkeep.sizing import sized_tables
+from nightkeep.sources.scratch import Scratch
 from nightkeep.sources.warehouse import Warehouse
 
 
@@ -30,6 +32,7 @@ def activity_counter_history(
 ) -> DataFrame:
     """List the like and reply counters that each night's recount had to change, and by how much."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    logs = warehouse.read_many("activity_log", "activity_like_log", "reply_log")
+    logs = sized_tables(warehouse, "activity_log", "activity_like_log", "reply_log")
     posts, likes, replies = logs.values()
-    return change_logs.counter_history(posts, {"like_cnt": likes, "reply_cnt": replies}, as_of)
+    history = change_logs.counter_history(posts, {"like_cnt": likes, "reply_cnt": replies}, as_of)
+    return Scratch(spark, "counter-history").adopt(history)

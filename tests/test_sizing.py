@@ -4,8 +4,8 @@ import pytest
 
 from nightkeep import sizing
 from nightkeep.cli import JOBS
-from nightkeep.plans import follows_sql
-from tests.support import assert_matches_sql, session_settings, write_tables
+from nightkeep.plans import follows_sql, history_sql
+from tests.support import assert_matches_sql, at, session_settings, write_tables
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -49,3 +49,19 @@ def test_suggestions_get_tasks_for_their_paths_but_not_for_those_of_a_hub(spark,
     )
     # 480 edges and 2,940 listed paths make 35 tasks. The hub's 3,600 paths would make it 71.
     assert 35 <= widest_stage(spark, "follow_suggestions", data_dir, follows_sql.SUGGESTIONS) < 71
+
+
+def test_the_counter_history_gets_tasks_for_its_writes(spark, tmp_path):
+    def write(number, **ids):
+        arrived_at = at(f"2024-01-{10 + number % 7} 08:00")
+        flag = "N" if number % 5 else "Y"
+        return {**ids, "version_num": number % 3, "del_yn": flag, "arrived_at": arrived_at}
+
+    data_dir = write_tables(
+        tmp_path,
+        activity_log=[write(n, id=n % 50) for n in range(100)],
+        activity_like_log=[write(n, id=n // 2, activity_id=n // 40) for n in range(2000)],
+        reply_log=[write(n, id=n, activity_id=1) for n in range(900)],
+    )
+    sql = history_sql.COUNTER_HISTORY
+    assert widest_stage(spark, "activity_counter_history", data_dir, sql) == 30
