@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightkeep import schemas
 from nightkeep.operators import audits, sketches
 from nightkeep.operators.joins import stack
+from nightkeep.sizing import sized_tables
+from nightkeep.sources.scratch import Scratch
 from nightkeep.sources.warehouse import Warehouse
 
 STORED_COUNTERS = {
@@ -39,10 +41,11 @@ def repeated_key_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show how far each table's apparent key is null, repeated or in conflict."""
-    tables = Warehouse(spark, data_dir, output_dir).read_many(*audits.APPARENT_KEYS)
-    return stack(
+    tables = sized_tables(Warehouse(spark, data_dir, output_dir), *audits.APPARENT_KEYS)
+    report = stack(
         *(audits.repeated_keys(name, tables[name], k) for name, k in audits.APPARENT_KEYS.items())
     )
+    return Scratch(spark, "repeated-keys").adopt(report)
 
 
 def flag_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

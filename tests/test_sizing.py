@@ -4,7 +4,7 @@ import pytest
 
 from nightkeep import sizing
 from nightkeep.cli import JOBS
-from nightkeep.plans import follows_sql, history_sql
+from nightkeep.plans import audits_sql, follows_sql, history_sql
 from tests.support import assert_matches_sql, at, session_settings, write_tables
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -65,3 +65,9 @@ def test_the_counter_history_gets_tasks_for_its_writes(spark, tmp_path):
     )
     sql = history_sql.COUNTER_HISTORY
     assert widest_stage(spark, "activity_counter_history", data_dir, sql) == 30
+
+
+def test_the_key_audit_gets_tasks_for_its_rows(spark, tmp_path):
+    likes = [{"id": n % 2500 or None, "uid": n % 2500 if n % 2 else n} for n in range(3000)]
+    data_dir = write_tables(tmp_path, activity_like=likes)
+    assert widest_stage(spark, "repeated_key_audit", data_dir, audits_sql.REPEATED_KEYS) == 30
